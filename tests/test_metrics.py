@@ -1,0 +1,24 @@
+import pytest
+
+from clickloom.plans import batch
+from clickloom.plans.reference_sql import reference_sql
+from tests.helpers import assert_same, duck_for
+
+CHECKED = [
+    "product_counts_1m",
+    "salted_product_counts",
+    "merge_salted_counts",
+    "category_counts_1h",
+    "sliding_conversion",
+    "gmv_by_minute",
+    "inventory_burn",
+    "category_funnel",
+]
+
+
+@pytest.mark.parametrize("name", CHECKED)
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_matches_reference_sql(spark, request, name, which):
+    tables = request.getfixturevalue(which)
+    df = getattr(batch, name)(spark, tables)
+    assert_same(df, duck_for(tables), reference_sql(name))
