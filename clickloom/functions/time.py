@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,17 @@ def event_time(c: str | Column = "client_timestamp") -> Column:
 
 def timestamp_to_millis(c: str | Column) -> Column:
     return F.unix_millis(F.col(c) if isinstance(c, str) else c)
+
+
+def utc_millis(iso: str) -> int:
+    """Epoch milliseconds of an ISO-8601 instant; a value without an offset is taken as UTC."""
+    t = _dt.datetime.fromisoformat(iso.replace("Z", "+00:00"))
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=_dt.timezone.utc)
+    return int(t.timestamp() * 1000)
+
+
+def utc_date(c: str | Column = "client_timestamp") -> Column:
+    """UTC calendar date of an epoch-millisecond column, independent of the session time zone."""
+    ms = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))

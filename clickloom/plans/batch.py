@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickloom.operators import metrics
+from clickloom.operators import dedup, enrich, lateness, metrics, monitoring, serving, sessions
 from clickloom.sources.tables import read_click_events, read_table
+from clickloom.functions.time import utc_millis
 
 
 def product_counts_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +56,190 @@ def inventory_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.inventory_burn(
         read_click_events(spark, tables_dir), read_table(spark, tables_dir, "product_catalog")
     )
+
+
+TRENDING_AS_OF = "2026-03-08T12:00:00Z"
+LIVE_AS_OF = "2026-03-09T00:00:00Z"
+HISTORY_BEFORE = "2026-03-05T00:00:00Z"
+
+
+def _ts(text: str):
+    """A UTC instant as a timestamp literal, independent of the session time zone."""
+    return F.timestamp_millis(F.lit(utc_millis(text)))
+
+
+def extract_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload keys of every event as typed columns."""
+    return enrich.extract_payload(read_click_events(spark, tables_dir))
+
+
+def bot_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bot rows with the agent token that flagged them."""
+    return enrich.bot_audit(read_click_events(spark, tables_dir))
+
+
+def classify_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device, OS and browser class of every event."""
+    return enrich.classify_user_agents(read_click_events(spark, tables_dir))
+
+
+def flag_private_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Private and loopback flags of every event's address."""
+    return enrich.flag_private_ips(read_click_events(spark, tables_dir))
+
+
+def geoip_range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country of every event's address from the range table."""
+    events = read_click_events(spark, tables_dir).select("event_id", "ip_address")
+    return enrich.geoip_range_join(events, read_table(spark, tables_dir, "geo_ranges"))
+
+
+# ---- duplicates ---------------------------------------------------------------------------
+
+
+def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event id."""
+    return dedup.deduplicate_events(read_click_events(spark, tables_dir))
+
+
+def deduplicate_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkouts that are not double submissions of the previous one."""
+    return dedup.deduplicate_checkouts(read_click_events(spark, tables_dir))
+
+
+def deduplicated_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute product counts with each event id counted once."""
+    return metrics.product_counts(dedup.deduplicate_events(read_click_events(spark, tables_dir)))
+
+
+# ---- sessions -------------------------------------------------------------------------
+
+
+def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per (user, session id) closed by 30 idle minutes, bots included."""
+    return sessions.sessionize(read_click_events(spark, tables_dir))
+
+
+def deduplicated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits over one row per event id."""
+    return sessions.sessionize(dedup.deduplicate_events(read_click_events(spark, tables_dir)))
+
+
+def session_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personalization features per session id."""
+    return sessions.session_features(read_click_events(spark, tables_dir))
+
+
+_SESSION_HISTORY_COLUMNS = (
+    "user_id", "rn", "session_id", "session_start_ts", "session_duration_sec", "event_count", "is_purchased"
+)
+
+
+def recent_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ten newest visits, newest first."""
+    visits = sessions.sessionize(read_click_events(spark, tables_dir))
+    return serving.recent_history(
+        visits, "user_id", "session_start_ts", 10, tiebreak=[F.col("session_id").asc_nulls_last()]
+    ).select(*_SESSION_HISTORY_COLUMNS)
+
+
+def page_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ten newest visits that started before the cursor time."""
+    visits = sessions.sessionize(read_click_events(spark, tables_dir))
+    return serving.recent_history(
+        visits, "user_id", "session_start_ts", 10, before=_ts(HISTORY_BEFORE),
+        tiebreak=[F.col("session_id").asc_nulls_last()],
+    ).select(*_SESSION_HISTORY_COLUMNS)
+
+
+def recent_product_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's five newest per-minute counts."""
+    return serving.recent_history(product_counts_1m(spark, tables_dir), "product_id", "window_start", 5)
+
+
+def recent_category_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's 24 newest hourly counts."""
+    return serving.recent_history(category_counts_1h(spark, tables_dir), "category_id", "window_start", 24)
+
+
+# ---- serving ------------------------------------------------------------------------------
+
+
+def serve_session_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached session profile for every lookup request, with serving defaults."""
+    return serving.lookup_sessions(
+        read_table(spark, tables_dir, "lookup_requests"), read_table(spark, tables_dir, "session_cache")
+    )
+
+
+def live_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached profiles still live (idle under two hours) at the reporting instant."""
+    return serving.live_sessions(read_table(spark, tables_dir, "session_cache"), _ts(LIVE_AS_OF))
+
+
+def serve_live_session_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session features as of each lookup request, while the session is live."""
+    return sessions.features_as_of_requests(
+        read_click_events(spark, tables_dir), read_table(spark, tables_dir, "lookup_requests")
+    )
+
+
+def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top three products by weighted engagement in the hour before the reporting instant."""
+    return serving.trending_products(
+        read_click_events(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"), _ts(TRENDING_AS_OF)
+    )
+
+
+def trending_from_salted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trending products read from the salted per-minute table."""
+    return serving.trending_from_counts(
+        merge_salted_counts(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"), _ts(TRENDING_AS_OF)
+    )
+
+
+def trending_products_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every active minute, the top three products over the hour ending with it."""
+    return serving.trending_by_minute(
+        read_click_events(spark, tables_dir), read_table(spark, tables_dir, "product_catalog")
+    )
+
+
+# ---- lateness -----------------------------------------------------------------------------
+
+
+def route_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event with its arrival delay and route (timely or late)."""
+    return lateness.route_late_events(read_click_events(spark, tables_dir))
+
+
+def reconcile_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live per-minute counts over timely events corrected with the diverted late ones."""
+    timely, late = lateness.split_late_events(read_click_events(spark, tables_dir))
+    live = metrics.product_counts(timely.drop("delay_ms", "route"))
+    return lateness.reconcile_late_events(live, late)
+
+
+# ---- monitoring ----------------------------------------------------------------------------
+
+
+def ingest_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events received per minute of arrival time and per second."""
+    return monitoring.ingest_throughput(read_click_events(spark, tables_dir))
+
+
+def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact P50/P95/P99 arrival delay per hour of arrival time."""
+    return monitoring.latency_percentiles(read_click_events(spark, tables_dir))
+
+
+def flag_high_rate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions with more than 30 events in a minute."""
+    return monitoring.flag_high_rate_sessions(read_click_events(spark, tables_dir), 30)
+
+
+def sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of monitored samples above an alert threshold for the rule's hold time."""
+    return monitoring.sustained_alerts(
+        read_table(spark, tables_dir, "metric_samples"), read_table(spark, tables_dir, "alert_rules")
+    )
