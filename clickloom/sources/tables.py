@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.schema import EVENT_SCHEMA
@@ -19,14 +21,22 @@ def read_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "click_events")
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a file stream; new files dropped into the table's folder are picked up."""
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, schema=None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A table read as a file stream; new files added to the table's folder are picked up.
+
+    A table stored as a single Parquet file is streamed from its folder with a
+    file-name filter, since a file stream source watches a directory.
+    """
     path = table_path(tables_dir, name)
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
