@@ -160,3 +160,15 @@ def route_late_events(events: DataFrame, timely_sink: str, late_sink: str, check
 def bot_audit(events: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
     return _append_parquet(enrich.bot_audit(events), sink, checkpoint, trigger)
 
+
+
+def track_sessions(events: DataFrame, store: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Live session features upserted into a session store keyed by (user, session, start).
+
+    Readers of the store apply the 2-hour expiry with ``serving.live_sessions``-style
+    filters on last_activity_timestamp; final rows replace the open ones of a visit.
+    """
+    from clickloom.streaming.state import track_active_sessions
+
+    rows = track_active_sessions(events, watermark=WATERMARK)
+    return serving.upsert_stream(rows, store, checkpoint, output_mode="append", trigger=trigger)
