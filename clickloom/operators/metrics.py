@@ -41,6 +41,21 @@ def _window_cols(size: str, slide: str | None = None):
     return F.window("event_time", size, slide) if slide else F.window("event_time", size)
 
 
+def tumbling_window(df: DataFrame, size: str, time_col: str = "client_timestamp", ts_col: str = "event_time"):
+    """Grouping column and (start, end) expressions of a tumbling window.
+
+    Streams group on ``window()`` over the watermarked timestamp so state is
+    evicted by window end; batch groups on the epoch-ms start of the window, a
+    plain long key that aggregates faster than the window struct.
+    """
+    if df.isStreaming:
+        return F.window(ts_col, size).alias("window"), F.col("window.start"), F.col("window.end")
+    ms = _duration_ms(size)
+    t = F.col(time_col)
+    key = (t - F.pmod(t, F.lit(ms))).alias("window_ms")
+    return key, F.timestamp_millis("window_ms"), F.timestamp_millis(F.col("window_ms") + F.lit(ms))
+
+
 def _product_count_aggs():
     return [
         F.count_if(_is(VIEW)).alias("page_views_count"),
@@ -55,13 +70,14 @@ def product_counts(events: DataFrame, size: str = "1 minute", watermark: str | N
     Rows without a sku (searches, most checkouts) form the null product, which is kept.
     """
     df = human_events(events, watermark)
+    key, start, end = tumbling_window(df, size)
     return (
-        df.groupBy(payload_value("sku").alias("product_id"), _window_cols(size).alias("window"))
+        df.groupBy(payload_value("sku").alias("product_id"), key)
         .agg(*_product_count_aggs())
         .select(
             "product_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            start.alias("window_start"),
+            end.alias("window_end"),
             "page_views_count",
             "adds_to_cart_count",
             "purchases_count",
@@ -74,18 +90,19 @@ def salted_product_counts(
 ) -> DataFrame:
     """``product_counts`` split by a salt of the event id, spreading a hot sku over ``buckets`` keys."""
     df = human_events(events, watermark)
+    key, start, end = tumbling_window(df, size)
     return (
         df.groupBy(
             payload_value("sku").alias("product_id"),
             salt_bucket("event_id", buckets).alias("salt_bucket"),
-            _window_cols(size).alias("window"),
+            key,
         )
         .agg(*_product_count_aggs())
         .select(
             "product_id",
             "salt_bucket",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            start.alias("window_start"),
+            end.alias("window_end"),
             "page_views_count",
             "adds_to_cart_count",
             "purchases_count",
@@ -234,15 +251,16 @@ def sliding_conversion(
 def gmv_by_minute(events: DataFrame, size: str = "1 minute", watermark: str | None = None) -> DataFrame:
     """Checkout count and summed cart value per window; gmv is null when no value is readable."""
     df = human_events(events, watermark).where(_is(PURCHASE))
+    key, start, end = tumbling_window(df, size)
     return (
-        df.groupBy(_window_cols(size).alias("window"))
+        df.groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum(decimal_text(payload_value("cart_value"))).alias("gmv"),
         )
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            start.alias("window_start"),
+            end.alias("window_end"),
             "order_count",
             F.col("gmv").cast("decimal(28,2)").alias("gmv"),
         )
@@ -252,8 +270,9 @@ def gmv_by_minute(events: DataFrame, size: str = "1 minute", watermark: str | No
 def carted_units(events: DataFrame, size: str = "1 minute", watermark: str | None = None) -> DataFrame:
     """Cart adds and carted units per sku and window (cart rows need a sku)."""
     df = human_events(events, watermark).where(_is(CART_ADD) & payload_value("sku").isNotNull())
+    key, start, end = tumbling_window(df, size)
     return (
-        df.groupBy(payload_value("sku").alias("product_id"), _window_cols(size).alias("window"))
+        df.groupBy(payload_value("sku").alias("product_id"), key)
         .agg(
             F.count(F.lit(1)).alias("cart_adds"),
             F.coalesce(F.sum(integer_text(payload_value("quantity"), "int")), F.lit(0)).cast("bigint").alias(
@@ -262,8 +281,8 @@ def carted_units(events: DataFrame, size: str = "1 minute", watermark: str | Non
         )
         .select(
             "product_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            start.alias("window_start"),
+            end.alias("window_end"),
             "cart_adds",
             "units_carted",
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import millis_to_timestamp
 from clickloom.operators.joins import bounded_broadcast
+from clickloom.operators.metrics import tumbling_window
 
 PERCENTILES = (0.5, 0.95, 0.99)
 
@@ -23,8 +24,14 @@ def ingest_throughput(df: DataFrame, size: str = "1 minute", watermark: str | No
     timed = df.withColumn("arrival_time", millis_to_timestamp("server_timestamp"))
     if watermark:
         timed = timed.withWatermark("arrival_time", watermark)
-    agg = timed.groupBy(F.window("arrival_time", size).alias("window")).agg(F.count(F.lit(1)).alias("events_received"))
-    return _window_select(agg, "events_received", (F.col("events_received") / F.lit(seconds)).alias("events_per_second"))
+    key, start, end = tumbling_window(timed, size, "server_timestamp", "arrival_time")
+    agg = timed.groupBy(key).agg(F.count(F.lit(1)).alias("events_received"))
+    return agg.select(
+        start.alias("window_start"),
+        end.alias("window_end"),
+        "events_received",
+        (F.col("events_received") / F.lit(seconds)).alias("events_per_second"),
+    )
 
 
 def _delays(df: DataFrame) -> DataFrame:
@@ -105,14 +112,13 @@ def flag_high_rate_sessions(
     )
     if watermark:
         timed = timed.withWatermark("event_time", watermark)
-    agg = timed.groupBy("user_id", "session_id", F.window("event_time", size).alias("window")).agg(
-        F.count(F.lit(1)).alias("event_count")
-    )
+    key, start, end = tumbling_window(timed, size)
+    agg = timed.groupBy("user_id", "session_id", key).agg(F.count(F.lit(1)).alias("event_count"))
     return agg.where(F.col("event_count") > limit).select(
         "user_id",
         "session_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        start.alias("window_start"),
+        end.alias("window_end"),
         "event_count",
     )
 
