@@ -60,3 +60,30 @@ def with_previous(
         ],
     )
     return out
+
+
+def with_running_max(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the greatest non-null ``value`` on this or any earlier row of the key.
+
+    Runs per (key, bucket) like ``with_previous``; rows whose bucket has no value
+    yet take the greatest value of the key's earlier buckets from a
+    one-row-per-bucket summary.
+    """
+    b = "__bucket"
+    df = df.withColumn(b, bucket)
+    within = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("__local", F.max(value).over(within))
+    per_bucket = df.groupBy(*keys, b).agg(F.max(value).alias("__bmax"))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(
+        *[F.col(k).alias(f"__k_{k}") for k in keys], F.col(b).alias("__kb"), F.max("__bmax").over(earlier).alias("__carry")
+    )
+    cond = reduce(
+        lambda x, y: x & y,
+        [local[k].eqNullSafe(carried[f"__k_{k}"]) for k in keys] + [local[b] == carried["__kb"]],
+    )
+    joined = local.join(carried, cond, "left")
+    return joined.select(
+        *[local[c] for c in df.columns if c != b],
+        F.coalesce(F.col("__local"), F.col("__carry")).alias(out),
+    )

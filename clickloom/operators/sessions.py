@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import event_time, payload_value
+from clickloom.operators.ordered import with_previous, with_running_max
 
 SESSION_GAP = "30 minutes"
 PURCHASE, CART_ADD, SEARCH = "checkout", "add_to_cart", "search"
@@ -34,10 +35,14 @@ def sessionize(
     watermark passes its end.
     """
     timed = df.where(F.col("client_timestamp").isNotNull()).withColumn("event_time", event_time())
-    if watermark:
-        timed = timed.withWatermark("event_time", watermark)
     page = F.when(F.col("page_url").isNotNull(), F.struct("client_timestamp", "event_id", "page_url"))
-    agg = timed.groupBy(*keys, F.session_window("event_time", gap).alias("visit")).agg(
+    if watermark or timed.isStreaming:
+        timed = timed.withWatermark("event_time", watermark) if watermark else timed
+        grouped = timed.groupBy(*keys, F.session_window("event_time", gap).alias("visit"))
+    else:
+        slim = timed.select(*keys, "event_id", "client_timestamp", "event_type", "page_url")
+        grouped = _visit_starts(slim, list(keys), _gap_ms(gap)).groupBy(*keys, "visit_start")
+    agg = grouped.agg(
         F.min("client_timestamp").alias("__first"),
         F.max("client_timestamp").alias("__last"),
         F.count(F.lit(1)).alias("__n"),
@@ -54,6 +59,34 @@ def sessionize(
     )
 
 
+def _gap_ms(gap: str) -> int:
+    n, unit = gap.split()
+    return int(n) * {"second": 1000, "minute": 60_000, "hour": 3_600_000}[unit.rstrip("s")]
+
+
+def _visit_starts(timed: DataFrame, keys: list[str], gap_ms: int, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Tag each event with the start time of its visit, without sorting a whole key in one task.
+
+    A row starts a visit when the key's previous row (by event time, event id) is
+    missing or more than ``gap_ms`` earlier; its visit start is the latest start
+    at or before it.  Both steps run per (key, hour of event time), with bucket
+    edges stitched from one-row-per-bucket summaries, so a key holding a large
+    share of all events is still spread over many tasks.
+    """
+    bucket = F.floor(F.col("client_timestamp") / F.lit(bucket_ms))
+    order = ["client_timestamp", "event_id"]
+    with_prev = with_previous(timed, keys, order, ["client_timestamp"], bucket)
+    starts = with_prev.withColumn(
+        "__start",
+        F.when(
+            F.col("prev_client_timestamp").isNull()
+            | (F.col("client_timestamp") - F.col("prev_client_timestamp") > F.lit(gap_ms)),
+            F.col("client_timestamp"),
+        ),
+    ).drop("prev_client_timestamp")
+    return with_running_max(starts, keys, order, "__start", bucket, "visit_start").drop("__start")
+
+
 def session_features(df: DataFrame) -> DataFrame:
     """Personalization features per session_id.
 
