@@ -87,3 +87,53 @@ def with_running_max(df: DataFrame, keys: list[str], order: list[str], value: st
         *[local[c] for c in df.columns if c != b],
         F.coalesce(F.col("__local"), F.col("__carry")).alias(out),
     )
+
+
+_LOCAL = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def _combine(kind: str, local: Column, carry: Column) -> Column:
+    if kind == "sum":
+        return F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
+    return F.greatest(local, carry) if kind == "max" else F.least(local, carry)
+
+
+def with_running(
+    df: DataFrame, keys: list[str], order: list[str], specs: list[tuple[str, Column, str]], bucket: Column
+) -> DataFrame:
+    """Add running aggregates over this and all earlier rows of the key.
+
+    ``specs`` are (output name, value column, kind) with kind ``sum``, ``max`` or
+    ``min``.  Each is computed per (key, bucket) and combined with the aggregate
+    of the key's earlier buckets, taken from a one-row-per-bucket summary, so no
+    task ever sorts a whole key.
+    """
+    b = "__bucket"
+    df = df.withColumn(b, bucket)
+    within = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    names = [f"__v{i}" for i in range(len(specs))]
+    valued = df.select("*", *[v.alias(n) for n, (_, v, _) in zip(names, specs)])
+    local = valued.select(
+        "*", *[_LOCAL[kind](n).over(within).alias(f"{n}_local") for n, (_, _, kind) in zip(names, specs)]
+    )
+    per_bucket = valued.groupBy(*keys, b).agg(
+        *[_LOCAL[kind](n).alias(f"{n}_bucket") for n, (_, _, kind) in zip(names, specs)]
+    )
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(
+        *[F.col(k).alias(f"__k_{k}") for k in keys],
+        F.col(b).alias("__kb"),
+        *[_LOCAL[kind](f"{n}_bucket").over(earlier).alias(f"{n}_carry") for n, (_, _, kind) in zip(names, specs)],
+    )
+    cond = reduce(
+        lambda x, y: x & y,
+        [local[k].eqNullSafe(carried[f"__k_{k}"]) for k in keys] + [local[b] == carried["__kb"]],
+    )
+    joined = local.join(carried, cond, "left")
+    return joined.select(
+        *[local[c] for c in df.columns if c != b],
+        *[
+            _combine(kind, F.col(f"{n}_local"), F.col(f"{n}_carry")).alias(out)
+            for n, (out, _, kind) in zip(names, specs)
+        ],
+    )

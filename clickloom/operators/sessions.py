@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import event_time, payload_value
-from clickloom.operators.ordered import with_previous, with_running_max
+from clickloom.operators.ordered import with_previous, with_running, with_running_max
 
 SESSION_GAP = "30 minutes"
 PURCHASE, CART_ADD, SEARCH = "checkout", "add_to_cart", "search"
@@ -144,7 +144,9 @@ def _features(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def features_as_of_requests(events: DataFrame, requests: DataFrame, ttl_ms: int = 7_200_000) -> DataFrame:
+def features_as_of_requests(
+    events: DataFrame, requests: DataFrame, ttl_ms: int = 7_200_000, bucket_ms: int = 3_600_000
+) -> DataFrame:
     """Session features for each request, over the session's events at or before its time.
 
     Requests and events of a session are merged into one time-ordered sequence and
@@ -166,10 +168,14 @@ def features_as_of_requests(events: DataFrame, requests: DataFrame, ttl_ms: int
         payload_value("category").alias("category"),
         payload_value("search_query").alias("search_query"),
     )
-    per_category = Window.partitionBy("session_id", "category").orderBy("t_us", "event_id")
-    ev = ev.withColumn(
-        "cat_count", F.when(F.col("category").isNotNull(), F.row_number().over(per_category))
-    )
+    bucket = F.floor(F.col("t_us") / F.lit(bucket_ms * 1000))
+    ev = with_running(
+        ev,
+        ["session_id", "category"],
+        ["t_us", "event_id"],
+        [("cat_count", F.when(F.col("category").isNotNull(), F.lit(1)), "sum")],
+        bucket,
+    ).withColumn("cat_count", F.when(F.col("category").isNotNull(), F.col("cat_count")))
     rq = requests.where(F.col("session_id").isNotNull()).select(
         "session_id",
         F.lit(None).cast("bigint").alias("t_ms"),
@@ -181,32 +187,29 @@ def features_as_of_requests(events: DataFrame, requests: DataFrame, ttl_ms: int
         F.lit(None).cast("string").alias("event_type"),
         F.lit(None).cast("string").alias("category"),
         F.lit(None).cast("string").alias("search_query"),
-        F.lit(None).cast("int").alias("cat_count"),
+        F.lit(None).cast("long").alias("cat_count"),
     )
     merged = ev.unionByName(rq)
-    upto = (
-        Window.partitionBy("session_id")
-        .orderBy("t_us", "kind", "event_id", "request_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     is_event = F.col("kind") == 0
-    running = merged.select(
-        "session_id",
-        "kind",
-        "request_id",
-        "t_us",
-        F.count(F.when(is_event, F.lit(1))).over(upto).alias("event_count"),
-        F.max(F.when(is_event, _is(PURCHASE))).over(upto).alias("is_purchased"),
-        F.max("t_ms").over(upto).alias("last_activity_timestamp"),
-        F.max(F.when(is_event, F.struct("t_ms", "event_id", "user_id"))).over(upto).alias("latest_user"),
-        F.max(F.when(_is(SEARCH), F.struct("t_ms", "event_id", "search_query"))).over(upto).alias("latest_search"),
-        F.max(F.when(_is(CART_ADD) | _is(PURCHASE), F.struct("t_ms", "event_id", "event_type"))).over(upto).alias(
-            "latest_cart"
-        ),
-        F.min(F.when(F.col("cat_count").isNotNull(), F.struct((-F.col("cat_count")).alias("neg"), "category")))
-        .over(upto)
-        .alias("affinity"),
-    )
+    running = with_running(
+        merged,
+        ["session_id"],
+        ["t_us", "kind", "event_id", "request_id"],
+        [
+            ("event_count", F.when(is_event, F.lit(1)), "sum"),
+            ("is_purchased", F.when(is_event, _is(PURCHASE)), "max"),
+            ("last_activity_timestamp", F.col("t_ms"), "max"),
+            ("latest_user", F.when(is_event, F.struct("t_ms", "event_id", "user_id")), "max"),
+            ("latest_search", F.when(_is(SEARCH), F.struct("t_ms", "event_id", "search_query")), "max"),
+            ("latest_cart", F.when(_is(CART_ADD) | _is(PURCHASE), F.struct("t_ms", "event_id", "event_type")), "max"),
+            (
+                "affinity",
+                F.when(F.col("cat_count").isNotNull(), F.struct((-F.col("cat_count")).alias("neg"), "category")),
+                "min",
+            ),
+        ],
+        bucket,
+    ).where(F.col("kind") == 1)
     answered = running.where(
         (F.col("kind") == 1)
         & (F.col("event_count") > 0)
