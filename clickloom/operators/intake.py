@@ -68,7 +68,7 @@ def validate_documents(df: DataFrame, value: str = "message_value", keep: tuple[
         | ~F.coalesce(payload_ok, F.lit(False))
     )
     reason = F.when(not_json, F.lit(NOT_JSON)).when(missing, F.lit(MISSING_FIELD)).when(wrong, F.lit(WRONG_TYPE))
-    judged = doc.withColumn("reason", reason).withColumn(
+    verdicts = doc.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     )
     ok = F.col("status") == F.lit(ACCEPTED)
@@ -76,7 +76,7 @@ def validate_documents(df: DataFrame, value: str = "message_value", keep: tuple[
     def text(name: str) -> Column:
         return F.when(ok, F.try_variant_get(field(name), "$", "string"))
 
-    return judged.select(
+    return verdicts.select(
         *keep,
         "status",
         "reason",
@@ -126,8 +126,8 @@ def stamp_events(df: DataFrame, position: tuple[str, ...] = ("topic", "topic_par
 
 
 def collector_intake(messages: DataFrame, position: tuple[str, ...] = ("topic", "topic_partition", "topic_offset")) -> DataFrame:
-    """Judge and stamp every message: status, reason and the ten event fields."""
+    """Check and stamp every message: status, reason and the ten event fields."""
     keep = tuple(dict.fromkeys(("topic_partition", "topic_offset") + position))
-    judged = validate_documents(messages, keep=keep)
-    stamped = stamp_events(judged, position)
+    verdicts = validate_documents(messages, keep=keep)
+    stamped = stamp_events(verdicts, position)
     return stamped.select("topic_partition", "topic_offset", "status", "reason", *EVENT_COLUMNS)

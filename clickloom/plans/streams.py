@@ -162,7 +162,7 @@ def intake_and_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collector_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every topic document judged against the request model; accepted ones stamped."""
+    """Every topic document checked against the request model; accepted ones stamped."""
     return intake.collector_intake(read_table(spark, tables_dir, "topic_records"))
 
 

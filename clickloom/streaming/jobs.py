@@ -60,24 +60,24 @@ def intake_topic(messages: DataFrame, sink: str, checkpoint: str, trigger=None)
     under that batch's id, so a retried batch replaces its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = intake.collector_intake(batch).persist()
-        accepted = judged.where(F.col("status") == intake.ACCEPTED).drop("status", "reason")
+        verdicts = intake.collector_intake(batch).persist()
+        accepted = verdicts.where(F.col("status") == intake.ACCEPTED).drop("status", "reason")
         enriched = accepted.withColumn("is_bot", enrich.is_bot("user_agent")).withColumn(
             "country_code", enrich.country_from_octet("ip_address")
         ).withColumn("ingestion_timestamp", F.current_timestamp())
         serving.write_batch(
             enriched.select(F.col("user_id").cast("binary").alias("key"), "*"), batch_id, f"{sink}/accepted"
         )
-        rejected = messages_rejected(batch, judged)
+        rejected = messages_rejected(batch, verdicts)
         serving.write_batch(rejected, batch_id, f"{sink}/rejected")
-        judged.unpersist()
+        verdicts.unpersist()
 
     w = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(w, trigger)
 
 
-def messages_rejected(batch: DataFrame, judged: DataFrame) -> DataFrame:
-    bad = judged.where(F.col("status") == intake.REJECTED).select("topic_partition", "topic_offset", "reason")
+def messages_rejected(batch: DataFrame, verdicts: DataFrame) -> DataFrame:
+    bad = verdicts.where(F.col("status") == intake.REJECTED).select("topic_partition", "topic_offset", "reason")
     return batch.join(bad, ["topic_partition", "topic_offset"])
 
 

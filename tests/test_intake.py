@@ -1,4 +1,4 @@
-"""Strict intake against a plain-Python judge of the same request model, over the topic records."""
+"""Strict intake against a plain-Python check of the same request model, over the topic records."""
 
 import json
 import re
@@ -15,7 +15,7 @@ REQUIRED = TEXT + ("client_timestamp",)
 INT64 = (-(2**63), 2**63 - 1)
 
 
-def judge(raw: bytes):
+def python_verdict(raw: bytes):
     try:
         doc = json.loads(raw.decode("utf-8"), parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except (UnicodeDecodeError, ValueError):
@@ -40,11 +40,11 @@ def judge(raw: bytes):
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_intake_matches_python_judge(spark, request, which):
+def test_intake_matches_python_check(spark, request, which):
     tables = request.getfixturevalue(which)
     records = pq.read_table(f"{tables}/topic_records.parquet", columns=["topic_partition", "topic_offset",
                                                                          "message_value"]).to_pylist()
-    want = {(r["topic_partition"], r["topic_offset"]): judge(r["message_value"]) for r in records}
+    want = {(r["topic_partition"], r["topic_offset"]): python_verdict(r["message_value"]) for r in records}
     out = collector_intake(read_table(spark, tables, "topic_records")).collect()
     assert len(out) == len(want)
     for r in out:
