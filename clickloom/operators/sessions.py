@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import event_time, payload_value
-from clickloom.operators.ordered import with_previous, with_running, with_running_max
+from clickloom.operators.ordered import BUCKET, KEY, keyed, with_previous, with_running, with_running_max
 
 SESSION_GAP = "30 minutes"
 PURCHASE, CART_ADD, SEARCH = "checkout", "add_to_cart", "search"
@@ -73,9 +73,9 @@ def _visit_starts(timed: DataFrame, keys: list[str], gap_ms: int, bucket_ms: int
     edges stitched from one-row-per-bucket summaries, so a key holding a large
     share of all events is still spread over many tasks.
     """
-    bucket = F.floor(F.col("client_timestamp") / F.lit(bucket_ms))
     order = ["client_timestamp", "event_id"]
-    with_prev = with_previous(timed, keys, order, ["client_timestamp"], bucket)
+    prepared = keyed(timed, keys, F.floor(F.col("client_timestamp") / F.lit(bucket_ms)))
+    with_prev = with_previous(prepared, None, order, ["client_timestamp"], None)
     starts = with_prev.withColumn(
         "__start",
         F.when(
@@ -84,7 +84,8 @@ def _visit_starts(timed: DataFrame, keys: list[str], gap_ms: int, bucket_ms: int
             F.col("client_timestamp"),
         ),
     ).drop("prev_client_timestamp")
-    return with_running_max(starts, keys, order, "__start", bucket, "visit_start").drop("__start")
+    tagged = with_running_max(starts, None, order, "__start", None, "visit_start")
+    return tagged.drop("__start", KEY, BUCKET)
 
 
 def session_features(df: DataFrame) -> DataFrame:
