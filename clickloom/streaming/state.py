@@ -16,9 +16,11 @@ closed ones.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +29,10 @@ from clickloom.functions import event_time, payload_value
 
 GAP_MS = 1_800_000
 
+# Ship this module's functions to the Python workers by value, so executors run the
+# state function without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = (
     "user_id string, session_id string, session_start_ts timestamp, event_count int, is_purchased boolean, "
     "last_activity_timestamp bigint, affinity_category string, last_search string, cart_status string, "
