@@ -101,3 +101,47 @@ def test_archive_stream_replay_adds_nothing(spark, scratch, sf_small):
     back = archive.read_archive(spark, path)
     assert back.count() == 500
     assert back.where(F.col("client_timestamp").isNotNull() & F.col("event_date").isNull()).count() == 0
+
+
+def _topic_files(spark, sf_small, tables):
+    records = spark.read.parquet(f"{sf_small}/topic_records.parquet").orderBy("topic_partition", "topic_offset")
+    rows = records.collect()
+    half = len(rows) // 2
+    path = os.path.join(tables, "topic_records.parquet")
+    return records.schema, [(path, rows[:half]), (path, rows[half:])], len(rows)
+
+
+def test_topic_enrichment_resumes_without_loss_or_repeats(spark, scratch, sf_small):
+    from clickloom.sources.tables import stream_table
+
+    tables, sink, ckpt = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ckpt"
+    schema, parts, total = _topic_files(spark, sf_small, tables)
+    for path, rows in parts:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        await_all(jobs.enrich_topic(stream_table(spark, tables, "topic_records", schema=schema), sink, ckpt))
+    written = spark.read.parquet(sink)
+    assert written.count() == total
+    assert written.select("topic_partition", "topic_offset").distinct().count() == total
+    # Keys are the user ids of the decoded documents.
+    doc = F.from_json(F.col("value").cast("string"), "user_id string")
+    assert written.where(~F.col("key").cast("string").eqNullSafe(doc["user_id"])).count() == 0
+
+
+def test_intake_stream_resumes_and_keeps_rejects_apart(spark, scratch, sf_small):
+    from clickloom.operators.intake import collector_intake
+    from clickloom.sources.tables import read_table, stream_table
+
+    tables, sink, ckpt = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ckpt"
+    schema, parts, total = _topic_files(spark, sf_small, tables)
+    for path, rows in parts:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        await_all(jobs.intake_topic(stream_table(spark, tables, "topic_records", schema=schema), sink, ckpt))
+    position = ["topic_partition", "topic_offset"]
+    accepted = serving.read_current(spark, f"{sink}/accepted", position)
+    rejected = serving.read_current(spark, f"{sink}/rejected", position)
+    verdicts = collector_intake(read_table(spark, sf_small, "topic_records"))
+    assert accepted.count() == verdicts.where("status = 'accepted'").count()
+    assert rejected.count() == verdicts.where("status = 'rejected'").count()
+    assert accepted.count() + rejected.count() == total
+    same_ids = accepted.join(verdicts.select(*position, F.col("event_id").alias("batch_id_event")), position)
+    assert same_ids.where(F.col("event_id") != F.col("batch_id_event")).count() == 0
