@@ -127,3 +127,22 @@ def geoip_range_join(
 
 def event_columns(df: DataFrame) -> DataFrame:
     return df.select(*EVENT_COLUMNS)
+
+
+def bot_traffic_by_token(df: DataFrame) -> DataFrame:
+    """Daily bot traffic per flagging token: events, distinct agents, users and sessions.
+
+    Distinct counts are exact: rows are first reduced to one per (day, token, user,
+    session, agent), combined map-side, before the per-day counts.
+    """
+    bots = bot_audit(df).where(F.col("client_timestamp").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("client_timestamp") / F.lit(86_400_000)).cast("int"))
+    per_visitor = bots.groupBy(
+        day.alias("event_date"), "matched_token", "user_id", "session_id", "user_agent"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_visitor.groupBy("event_date", "matched_token").agg(
+        F.sum("n").alias("events"),
+        F.count_distinct("user_agent").alias("agents"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("session_id").alias("sessions"),
+    )

@@ -45,3 +45,34 @@ def reconcile_late_events(live_counts: DataFrame, late_events: DataFrame) -> Dat
         )
         .select(*PRODUCT_COUNT_COLUMNS)
     )
+
+
+# Upper bounds (ms, inclusive) and labels of the arrival-delay bands of late events.
+DELAY_BANDS = ((3_600_000, "5m-1h"), (28_800_000, "1h-8h"))
+BEYOND_LAST_BAND = "over-8h"
+NO_EVENT_TIME = "no-event-time"
+
+
+def late_event_backlog(df: DataFrame) -> DataFrame:
+    """Late events per hour of arrival and delay band, to size the offline reconciliation."""
+    late = route_late_events(df).where(F.col("route") == LATE)
+    band = F.when(F.col("delay_ms").isNull(), F.lit(NO_EVENT_TIME))
+    for bound, label in DELAY_BANDS:
+        band = band.when(F.col("delay_ms") <= F.lit(bound), F.lit(label))
+    band = band.otherwise(F.lit(BEYOND_LAST_BAND))
+    t = F.col("server_timestamp")
+    hour = t - F.pmod(t, F.lit(3_600_000))
+    return (
+        late.groupBy(hour.alias("hour_ms"), band.alias("delay_band"))
+        .agg(
+            F.count(F.lit(1)).alias("late_events"),
+            F.max("delay_ms").alias("max_delay_ms"),
+        )
+        .select(
+            F.timestamp_millis("hour_ms").alias("window_start"),
+            F.timestamp_millis(F.col("hour_ms") + F.lit(3_600_000)).alias("window_end"),
+            "delay_band",
+            "late_events",
+            "max_delay_ms",
+        )
+    )

@@ -243,3 +243,13 @@ def sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.sustained_alerts(
         read_table(spark, tables_dir, "metric_samples"), read_table(spark, tables_dir, "alert_rules")
     )
+
+
+def late_event_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late events per hour of arrival and delay band."""
+    return lateness.late_event_backlog(read_click_events(spark, tables_dir))
+
+
+def bot_traffic_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bot traffic per flagging token."""
+    return enrich.bot_traffic_by_token(read_click_events(spark, tables_dir))
