@@ -63,3 +63,28 @@ def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -
 
 def key_condition(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def write_sessions_by_user(sessions: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Completed visits laid out as the sessions-by-user table: by user, newest visit first.
+
+    Range partitioning on (user_id, session_start_ts) keeps each user's visits
+    contiguous and ordered while splitting a user with very many visits over
+    several files, instead of hashing a whole user into one task.
+    """
+    rows = sessions.count()
+    parts = max(1, -(-rows // rows_per_file))
+    (
+        sessions.repartitionByRange(parts, F.col("user_id"), F.col("session_start_ts").desc())
+        .sortWithinPartitions(F.col("user_id"), F.col("session_start_ts").desc())
+        .write.mode("append")
+        .parquet(path)
+    )
+
+
+def read_live_store(
+    spark: SparkSession, path: str, keys: list[str], as_of, ttl_ms: int = 7_200_000, schema=None
+) -> DataFrame:
+    """Current rows of a session store whose last activity is under ``ttl_ms`` before ``as_of``."""
+    current = read_current(spark, path, keys, schema=schema)
+    return current.where(F.unix_millis(as_of) - F.col("last_activity_timestamp") < F.lit(ttl_ms))

@@ -145,3 +145,49 @@ def test_intake_stream_resumes_and_keeps_rejects_apart(spark, scratch, sf_small)
     assert accepted.count() + rejected.count() == total
     same_ids = accepted.join(verdicts.select(*position, F.col("event_id").alias("batch_id_event")), position)
     assert same_ids.where(F.col("event_id") != F.col("batch_id_event")).count() == 0
+
+
+def test_late_rows_go_to_their_own_sink(spark, scratch, sf_small):
+    tables, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+    rows = read_click_events(spark, sf_small).collect()
+    _add_file(spark, tables, rows)
+    await_all(*jobs.route_late_events(stream_click_events(spark, tables), f"{scratch}/timely", f"{scratch}/late", ckpt))
+    timely, late = spark.read.parquet(f"{scratch}/timely"), spark.read.parquet(f"{scratch}/late")
+    assert timely.count() + late.count() == len(rows)
+    assert late.where("route <> 'late'").count() == 0 and timely.where("route <> 'timely'").count() == 0
+    want_late = read_click_events(spark, sf_small).where(
+        "client_timestamp IS NULL OR server_timestamp - client_timestamp > 300000"
+    ).count()
+    assert late.count() == want_late
+
+
+def test_replay_stream_reads_the_range_once(spark, scratch, sf_small):
+    from clickloom.sources import archive
+
+    path, sink, ckpt = f"{scratch}/archive", f"{scratch}/sink", f"{scratch}/ckpt"
+    archive.write_archive(read_click_events(spark, sf_small), path)
+    start, end = "2026-03-04T00:00:00Z", "2026-03-06T12:00:00Z"
+    for _ in range(2):
+        q = (
+            archive.replay_stream(spark, path, start, end)
+            .writeStream.format("parquet")
+            .option("path", sink)
+            .option("checkpointLocation", ckpt)
+            .trigger(availableNow=True)
+            .start()
+        )
+        await_all(q)
+    assert spark.read.parquet(sink).count() == archive.replay_archive(spark, path, start, end).count()
+
+
+def test_sessions_by_user_are_newest_first(spark, scratch, sf_small):
+    from clickloom.operators.sessions import sessionize
+
+    visits = sessionize(read_click_events(spark, sf_small))
+    serving.write_sessions_by_user(visits, f"{scratch}/by_user", rows_per_file=500)
+    back = spark.read.parquet(f"{scratch}/by_user")
+    assert back.count() == visits.count()
+    first_file = sorted(f for f in os.listdir(f"{scratch}/by_user") if f.endswith(".parquet"))[0]
+    rows = spark.read.parquet(f"{scratch}/by_user/{first_file}").collect()
+    keys = [(r.user_id, -r.session_start_ts.timestamp()) for r in rows]
+    assert keys == sorted(keys)
