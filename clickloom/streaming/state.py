@@ -41,25 +41,32 @@ OUTPUT_SCHEMA = (
 STATE_SCHEMA = "open_sessions string"
 
 
+def _text(v):
+    return None if v is None or v != v else str(v)
+
+
 def _summaries(pdf: pd.DataFrame) -> list[dict]:
     """One summary per event of a batch (merged later)."""
     out = []
     for ts, eid, etype, cat, query in zip(
-        pdf["client_timestamp"], pdf["event_id"], pdf["event_type"], pdf["category"], pdf["search_query"]
+        pdf["client_timestamp"].tolist(),
+        pdf["event_id"].tolist(),
+        pdf["event_type"].tolist(),
+        pdf["category"].tolist(),
+        pdf["search_query"].tolist(),
     ):
-        ts = int(ts)
-        eid = None if pd.isna(eid) else str(eid)
-        etype = None if pd.isna(etype) else str(etype)
-        s = {
-            "start": ts,
-            "end": ts,
-            "n": 1,
-            "purchased": etype == "checkout",
-            "cats": {} if pd.isna(cat) else {str(cat): 1},
-            "search": [ts, eid, None if pd.isna(query) else str(query)] if etype == "search" else None,
-            "cart": [ts, eid, etype] if etype in ("add_to_cart", "checkout") else None,
-        }
-        out.append(s)
+        ts, eid, etype, cat = int(ts), _text(eid), _text(etype), _text(cat)
+        out.append(
+            {
+                "start": ts,
+                "end": ts,
+                "n": 1,
+                "purchased": etype == "checkout",
+                "cats": {} if cat is None else {cat: 1},
+                "search": [ts, eid, _text(query)] if etype == "search" else None,
+                "cart": [ts, eid, etype] if etype in ("add_to_cart", "checkout") else None,
+            }
+        )
     return out
 
 
@@ -97,21 +104,39 @@ def merge_sessions(summaries: list[dict], gap_ms: int = GAP_MS) -> list[dict]:
     return merged
 
 
-def _row(key, s: dict, final: bool) -> dict:
-    affinity = min(s["cats"].items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0] if s["cats"] else None
-    cart = s["cart"][2] if s["cart"] else None
-    return {
-        "user_id": key[0],
-        "session_id": key[1],
-        "session_start_ts": pd.Timestamp(s["start"], unit="ms", tz="UTC"),
-        "event_count": s["n"],
-        "is_purchased": s["purchased"],
-        "last_activity_timestamp": s["end"],
-        "affinity_category": affinity,
-        "last_search": s["search"][2] if s["search"] else None,
-        "cart_status": "checked_out" if cart == "checkout" else "active" if cart == "add_to_cart" else "empty",
-        "is_final": final,
-    }
+_COLUMNS = (
+    "user_id",
+    "session_id",
+    "session_start_ts",
+    "event_count",
+    "is_purchased",
+    "last_activity_timestamp",
+    "affinity_category",
+    "last_search",
+    "cart_status",
+    "is_final",
+)
+
+
+def _rows(key, sessions: list[tuple[dict, bool]]) -> pd.DataFrame:
+    """Output rows for (summary, is_final) pairs of one key, built column by column."""
+    cols: dict[str, list] = {c: [] for c in _COLUMNS}
+    for s, final in sessions:
+        cats = s["cats"]
+        affinity = min(cats.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0] if cats else None
+        cart = s["cart"][2] if s["cart"] else None
+        cols["user_id"].append(key[0])
+        cols["session_id"].append(key[1])
+        cols["session_start_ts"].append(s["start"])
+        cols["event_count"].append(s["n"])
+        cols["is_purchased"].append(s["purchased"])
+        cols["last_activity_timestamp"].append(s["end"])
+        cols["affinity_category"].append(affinity)
+        cols["last_search"].append(s["search"][2] if s["search"] else None)
+        cols["cart_status"].append("checked_out" if cart == "checkout" else "active" if cart == "add_to_cart" else "empty")
+        cols["is_final"].append(final)
+    cols["session_start_ts"] = pd.to_datetime(cols["session_start_ts"], unit="ms", utc=True)
+    return pd.DataFrame(cols)
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, gap_ms: int = GAP_MS) -> Iterator[pd.DataFrame]:
@@ -126,16 +151,16 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, gap_ms: int
     watermark = state.getCurrentWatermarkMs()
     closed = [s for s in open_sessions if s["end"] + gap_ms < watermark]
     still_open = [s for s in open_sessions if s["end"] + gap_ms >= watermark]
-    rows = [_row(key, s, True) for s in closed]
+    rows = [(s, True) for s in closed]
     if changed:
-        rows += [_row(key, s, False) for s in still_open]
+        rows += [(s, False) for s in still_open]
     if still_open:
         state.update((json.dumps(still_open),))
         state.setTimeoutTimestamp(max(min(s["end"] for s in still_open) + gap_ms + 1, watermark + 1))
     else:
         state.remove()
     if rows:
-        yield pd.DataFrame(rows)
+        yield _rows(key, rows)
 
 
 def track_active_sessions(events: DataFrame, watermark: str = "5 minutes", gap_ms: int = GAP_MS) -> DataFrame:
