@@ -15,6 +15,7 @@ from clickloom.functions import (
     agent_os,
     country_from_octet,
     decimal_text,
+    event_time,
     integer_text,
     ipv4_number,
     is_bot,
@@ -24,7 +25,7 @@ from clickloom.functions import (
     payload_value,
 )
 from clickloom.functions.addresses import UNKNOWN_COUNTRY
-from clickloom.operators.joins import bounded_broadcast
+from clickloom.operators.joins import bounded_broadcast, catalog_categories
 from clickloom.schema import EVENT_COLUMNS
 
 
@@ -32,6 +33,20 @@ def flag_bots(df: DataFrame, col: str = "is_bot") -> DataFrame:
     return df.withColumn(col, is_bot("user_agent"))
 
 
+def with_event_time(df: DataFrame, col: str = "event_time") -> DataFrame:
+    """Add the event time (client clock) as an exact timestamp."""
+    return df.withColumn(col, event_time("client_timestamp"))
+
+
+def attach_category(df: DataFrame, catalog: DataFrame, out: str = "category_id") -> DataFrame:
+    """Category of each event: the payload category, else the catalog category of the exact
+    payload sku, else null.  The catalog is broadcast after a size check."""
+    cat = catalog_categories(catalog)
+    joined = df.join(cat, payload_value("sku") == F.col("lookup_sku"), "left")
+    keep = [c for c in df.columns if c != out]
+    return joined.select(*keep, F.coalesce(payload_value("category"), F.col("catalog_category")).alias(out))
+
+
 def exclude_bots(df: DataFrame) -> DataFrame:
     """Keep rows whose bot flag is false; a null flag is dropped too."""
     if "is_bot" in df.columns:

@@ -131,3 +131,10 @@ def collector_intake(messages: DataFrame, position: tuple[str, ...] = ("topic",
     verdicts = validate_documents(messages, keep=keep)
     stamped = stamp_events(verdicts, position)
     return stamped.select("topic_partition", "topic_offset", "status", "reason", *EVENT_COLUMNS)
+
+
+def split_intake(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted events, rejected documents with their reason) from ``collector_intake`` output."""
+    accepted = verdicts.where(F.col("status") == F.lit(ACCEPTED)).drop("status", "reason")
+    rejected = verdicts.where(F.col("status") == F.lit(REJECTED)).select("topic_partition", "topic_offset", "reason")
+    return accepted, rejected

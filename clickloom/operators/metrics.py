@@ -125,10 +125,9 @@ def merge_salted_counts(salted: DataFrame) -> DataFrame:
 
 
 def _with_category_streaming(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    cat = catalog_categories(catalog)
-    sku = payload_value("sku")
-    joined = df.join(cat, sku == F.col("lookup_sku"), "left")
-    return joined.withColumn("category_id", F.coalesce(payload_value("category"), F.col("catalog_category")))
+    from clickloom.operators.enrich import attach_category
+
+    return attach_category(df, catalog)
 
 
 def _category_slots(df: DataFrame, catalog: DataFrame, slot_ms: int) -> DataFrame:

@@ -61,3 +61,45 @@ def encode_events(df: DataFrame, key: str = "user_id") -> DataFrame:
 def decode_encoded(df: DataFrame, schema: T.StructType, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Read back documents written by ``encode_events`` under ``schema``."""
     return df.select(*keep, F.from_json(F.col(value).cast("string"), schema).alias("__doc")).select(*keep, "__doc.*")
+
+
+# Kafka source columns and the message-table names the jobs use.
+_KAFKA_TO_MESSAGE = {
+    "key": "message_key",
+    "value": "message_value",
+    "topic": "topic",
+    "partition": "topic_partition",
+    "offset": "topic_offset",
+    "timestamp": "append_time",
+    "timestampType": "append_time_type",
+}
+
+
+def read_event_stream(spark, fmt: str = "kafka", options: dict | None = None, schema=None) -> DataFrame:
+    """Subscribe to a topic (``kafka``) or a folder of message files, as message rows.
+
+    Kafka records are renamed to the message-table columns (message_key,
+    message_value, topic, topic_partition, topic_offset, append_time,
+    append_time_type), so the same decoders serve both.  File formats need ``schema``.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load()
+    if fmt == "kafka":
+        df = df.select(*[F.col(k).alias(v) for k, v in _KAFKA_TO_MESSAGE.items()])
+    return df
+
+
+def write_event_stream(
+    df: DataFrame, fmt: str, checkpoint: str, options: dict | None = None, key: str = "user_id", trigger=None
+):
+    """Append events to a topic (``kafka``) or a file sink as keyed JSON messages; resumes from ``checkpoint``."""
+    messages = encode_events(df, key) if "value" not in df.columns else df
+    writer = (
+        messages.writeStream.format(fmt)
+        .options(**(options or {}))
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

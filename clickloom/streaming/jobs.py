@@ -172,3 +172,11 @@ def track_sessions(events: DataFrame, store: str, checkpoint: str, trigger=None)
 
     rows = track_active_sessions(events, watermark=WATERMARK)
     return serving.upsert_stream(rows, store, checkpoint, output_mode="append", trigger=trigger)
+
+
+def write_updates(df: DataFrame, checkpoint: str, fmt: str = "console", query_name: str | None = None, trigger=None):
+    """Emit each changed aggregate row with its cumulative totals (update mode) to ``console`` or ``memory``."""
+    writer = df.writeStream.outputMode("update").format(fmt).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return _start(writer, trigger)
