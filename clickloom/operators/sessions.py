@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import event_time, payload_value
-from clickloom.operators.ordered import BUCKET, KEY, keyed, with_previous, with_running, with_running_max
+from clickloom.operators.ordered import BUCKET, KEY, keyed, with_running
 
 SESSION_GAP = "30 minutes"
 PURCHASE, CART_ADD, SEARCH = "checkout", "add_to_cart", "search"
@@ -27,12 +27,14 @@ def sessionize(
     gap: str = SESSION_GAP,
     keys: tuple[str, ...] = ("user_id", "session_id"),
     watermark: str | None = None,
+    bucket_ms: int = 3_600_000,
 ) -> DataFrame:
     """One row per visit: start, whole-second duration, event count, purchase flag, page history.
 
     Page history lists non-null page_url values ordered by (event time, event_id).
     In a stream (``watermark`` given) each visit is emitted once, after the
-    watermark passes its end.
+    watermark passes its end.  ``bucket_ms`` is the slice of event time a batch
+    task orders at once; any value gives the same visits.
     """
     timed = df.where(F.col("client_timestamp").isNotNull()).withColumn("event_time", event_time())
     page = F.when(F.col("page_url").isNotNull(), F.struct("client_timestamp", "event_id", "page_url"))
@@ -41,7 +43,7 @@ def sessionize(
         grouped = timed.groupBy(*keys, F.session_window("event_time", gap).alias("visit"))
     else:
         slim = timed.select(*keys, "event_id", "client_timestamp", "event_type", "page_url")
-        grouped = _visit_starts(slim, list(keys), _gap_ms(gap)).groupBy(*keys, "visit_start")
+        grouped = _visit_starts(slim, list(keys), _gap_ms(gap), bucket_ms).groupBy(*keys, "visit_start")
     agg = grouped.agg(
         F.min("client_timestamp").alias("__first"),
         F.max("client_timestamp").alias("__last"),
@@ -61,31 +63,56 @@ def sessionize(
 
 def _gap_ms(gap: str) -> int:
     n, unit = gap.split()
-    return int(n) * {"second": 1000, "minute": 60_000, "hour": 3_600_000}[unit.rstrip("s")]
+    return int(n) * {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}[unit.rstrip("s")]
 
 
 def _visit_starts(timed: DataFrame, keys: list[str], gap_ms: int, bucket_ms: int = 3_600_000) -> DataFrame:
     """Tag each event with the start time of its visit, without sorting a whole key in one task.
 
     A row starts a visit when the key's previous row (by event time, event id) is
-    missing or more than ``gap_ms`` earlier; its visit start is the latest start
-    at or before it.  Both steps run per (key, hour of event time), with bucket
-    edges stitched from one-row-per-bucket summaries, so a key holding a large
-    share of all events is still spread over many tasks.
+    missing or more than ``gap_ms`` earlier; its visit start is the latest start at
+    or before it.  Rows are ordered per (key, hour of event time): within an hour,
+    every row but the first knows its previous row, so its own start flag and the
+    latest start so far are local.  Each hour's first row, and rows before any
+    local start, need the key's earlier hours; those come from a one-row-per-hour
+    summary (first and last time, latest local start), where a lag decides whether
+    the hour's first row starts a visit and a running max carries the latest
+    start forward.  A key holding a large share of all events is therefore spread
+    over as many tasks as it has hours.
     """
-    order = ["client_timestamp", "event_id"]
-    prepared = keyed(timed, keys, F.floor(F.col("client_timestamp") / F.lit(bucket_ms)))
-    with_prev = with_previous(prepared, None, order, ["client_timestamp"], None)
-    starts = with_prev.withColumn(
-        "__start",
+    t = F.col("client_timestamp")
+    rows = keyed(timed, keys, F.floor(t / F.lit(bucket_ms)))
+    within = Window.partitionBy(KEY, BUCKET).orderBy("client_timestamp", "event_id")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("client_timestamp").over(within)
+    local = rows.withColumn("__prev", prev).withColumn(
+        "__local_start",
+        F.when(F.col("__prev").isNotNull() & (t - F.col("__prev") > F.lit(gap_ms)), t),
+    ).withColumn("__latest_local", F.max("__local_start").over(so_far))
+    summary = local.groupBy(KEY, BUCKET).agg(
+        F.min("client_timestamp").alias("__first"),
+        F.max("client_timestamp").alias("__last"),
+        F.max("__local_start").alias("__bucket_local"),
+    )
+    by_bucket = Window.partitionBy(KEY).orderBy(BUCKET)
+    first_starts = summary.withColumn("__prev_last", F.lag("__last").over(by_bucket)).withColumn(
+        "__first_start",
         F.when(
-            F.col("prev_client_timestamp").isNull()
-            | (F.col("client_timestamp") - F.col("prev_client_timestamp") > F.lit(gap_ms)),
-            F.col("client_timestamp"),
+            F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") > F.lit(gap_ms)),
+            F.col("__first"),
         ),
-    ).drop("prev_client_timestamp")
-    tagged = with_running_max(starts, None, order, "__start", None, "visit_start")
-    return tagged.drop("__start", KEY, BUCKET)
+    )
+    carried = first_starts.select(
+        KEY,
+        BUCKET,
+        "__first_start",
+        F.max(F.coalesce("__bucket_local", "__first_start"))
+        .over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__carry"),
+    )
+    joined = local.join(carried, [KEY, BUCKET], "left")
+    visit_start = F.coalesce("__latest_local", "__first_start", "__carry")
+    return joined.select(*timed.columns, visit_start.alias("visit_start"))
 
 
 def session_features(df: DataFrame) -> DataFrame:

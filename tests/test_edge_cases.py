@@ -148,3 +148,38 @@ def test_previous_row_crosses_time_buckets(spark):
 def test_high_rate_limit_is_strict(spark, limit, expected):
     rows = [{"event_id": str(i), "user_id": "u", "session_id": "s", "client_timestamp": i} for i in range(3)]
     assert monitoring.flag_high_rate_sessions(_events(spark, rows), limit).count() == expected
+
+
+@pytest.mark.parametrize("bucket_ms", [50, 170, 10_000])
+def test_sessionize_matches_brute_force_for_any_bucket(spark, bucket_ms):
+    import random
+
+    rng = random.Random(bucket_ms)
+    rows = []
+    for i in range(600):
+        user = rng.choice(["u1", "u2", "u3"])
+        session = rng.choice(["a", "b", None])
+        t = rng.choice([rng.randrange(0, 4000), rng.randrange(0, 400) * 10])
+        rows.append({"event_id": f"e{i:04d}", "user_id": user, "session_id": session, "client_timestamp": t,
+                     "event_type": rng.choice(["page_view", "checkout"]), "page_url": rng.choice(["/x", None])})
+    rows += rows[:40]
+    got = sorted(
+        (r.user_id, r.session_id or "", r.session_start_ts, r.event_count, r.is_purchased, tuple(r.page_history))
+        for r in sessions.sessionize(_events(spark, rows), gap="100 milliseconds", bucket_ms=bucket_ms).collect()
+    )
+    want = []
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r["user_id"], r["session_id"]), []).append(r)
+    for (user, session), items in by_key.items():
+        items.sort(key=lambda r: (r["client_timestamp"], r["event_id"]))
+        visits = [[items[0]]]
+        for prev, cur in zip(items, items[1:]):
+            if cur["client_timestamp"] - prev["client_timestamp"] > 100:
+                visits.append([])
+            visits[-1].append(cur)
+        for v in visits:
+            want.append((user, session or "", dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=v[0]["client_timestamp"]),
+                         len(v), any(r["event_type"] == "checkout" for r in v),
+                         tuple(r["page_url"] for r in v if r["page_url"] is not None)))
+    assert got == sorted(want)
