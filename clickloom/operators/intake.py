@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.schema import EVENT_COLUMNS, REQUIRED_REQUEST_FIELDS
+from clickloom.sources.topic import parse_once
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 NOT_JSON, MISSING_FIELD, WRONG_TYPE = "not_json", "missing_field", "wrong_type"
@@ -31,10 +32,10 @@ def _any(conds) -> Column:
 def validate_documents(df: DataFrame, value: str = "message_value", keep: tuple[str, ...] = ()) -> DataFrame:
     """status, reason and the typed request fields of every document (null fields when rejected)."""
     raw = F.col(value)
-    doc = df.select(
-        *keep,
-        F.is_valid_utf8(raw).alias("__utf8"),
-        F.try_parse_json(raw.cast("string")).alias("__v"),
+    doc = parse_once(
+        df,
+        keep,
+        F.struct(F.is_valid_utf8(raw).alias("__utf8"), F.try_parse_json(raw.cast("string")).alias("__v")),
     )
     v = F.col("__v")
 

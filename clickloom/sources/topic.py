@@ -35,13 +35,24 @@ def _json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
+def parse_once(df: DataFrame, keep, parsed: Column) -> DataFrame:
+    """``keep`` plus the fields of the struct ``parsed``, computed once per row.
+
+    Spark pushes later filters below a projection and rewrites each field
+    reference into its own copy of the expression, so a JSON parse would run once
+    per referenced field.  A one-element generator is a boundary filters do not
+    cross, so each message is parsed exactly once.
+    """
+    return df.select(*keep, F.inline(F.array(parsed)))
+
+
 def decode_events(df: DataFrame, value: str = "message_value", keep: tuple[str, ...] = ()) -> DataFrame:
     """The ten event fields parsed from each message value, plus the ``keep`` columns."""
-    doc = F.from_json(F.col(value).cast("string"), WIRE_SCHEMA).alias("__doc")
-    parsed = df.select(*keep, doc)
+    doc = F.from_json(F.col(value).cast("string"), WIRE_SCHEMA)
+    parsed = parse_once(df, keep, doc)
     cols = []
     for f in EVENT_SCHEMA.fields:
-        c = F.col(f"__doc.{f.name}")
+        c = F.col(f.name)
         cols.append((_json_string(c) if isinstance(f.dataType, T.StringType) else c).alias(f.name))
     return parsed.select(*keep, *cols)
 

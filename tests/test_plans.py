@@ -41,3 +41,12 @@ def test_no_python_outside_the_session_tracker(spark, sf_small):
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf_small):
     plan = _plan(batch.recent_user_sessions(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_topic_messages_are_parsed_once(spark, sf_small):
+    plan = _plan(streams.topic_to_product_counts(spark, sf_small))
+    physical = plan[plan.index("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
+    assert physical.count("from_json(") == 1
+    plan = _plan(streams.collector_intake(spark, sf_small))
+    physical = plan[plan.index("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
+    assert physical.count("parseJson(") == 1
