@@ -34,26 +34,42 @@ def ipv4_number(address: str | Column = "ip_address") -> Column:
     return F.when(addr.rlike(_DOTTED_QUAD) & in_range, number)
 
 
-def _in_block(number: Column, first: int, prefix_len: int) -> Column:
-    size = 1 << (32 - prefix_len)
-    return (number >= F.lit(first)) & (number < F.lit(first + size))
+# Private IPv4 blocks (10/8, 172.16/12, 192.168/16) and the loopback block (127/8) as (network, prefix length).
+PRIVATE_BLOCKS = ((10 << 24, 8), ((172 << 24) | (16 << 16), 12), ((192 << 24) | (168 << 16), 16))
+LOOPBACK_BLOCK = (127 << 24, 8)
+
+
+def _in_block(number: Column, block: tuple[int, int]) -> Column:
+    network, prefix_len = block
+    return F.shiftright(number, 32 - prefix_len) == F.lit(network >> (32 - prefix_len))
+
+
+def private_from_number(number: str | Column) -> Column:
+    """Private-range flag of an IPv4 number column (null stays null)."""
+    n = _col(number)
+    hit = _in_block(n, PRIVATE_BLOCKS[0])
+    for block in PRIVATE_BLOCKS[1:]:
+        hit = hit | _in_block(n, block)
+    return hit
+
+
+def loopback_from_number(number: str | Column) -> Column:
+    """Loopback flag of an IPv4 number column (null stays null)."""
+    return _in_block(_col(number), LOOPBACK_BLOCK)
 
 
 def is_private_ip(address: str | Column = "ip_address") -> Column:
-    """10/8, 172.16/12 or 192.168/16 for a valid IPv4 address; null when not valid."""
-    n = ipv4_number(address)
-    private = (
-        _in_block(n, 10 << 24, 8)
-        | _in_block(n, (172 << 24) | (16 << 16), 12)
-        | _in_block(n, (192 << 24) | (168 << 16), 16)
-    )
-    return F.when(n.isNotNull(), private)
+    """10/8, 172.16/12 or 192.168/16 for a valid IPv4 address; null when not valid.
+
+    For both flags over large tables, compute ``ipv4_number`` once as a column and
+    use ``private_from_number`` / ``loopback_from_number`` on it.
+    """
+    return private_from_number(ipv4_number(address))
 
 
 def is_loopback_ip(address: str | Column = "ip_address") -> Column:
     """127/8 for a valid IPv4 address; null when not valid."""
-    n = ipv4_number(address)
-    return F.when(n.isNotNull(), _in_block(n, 127 << 24, 8))
+    return loopback_from_number(ipv4_number(address))
 
 
 def country_from_octet(address: str | Column = "ip_address") -> Column:

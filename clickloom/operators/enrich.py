@@ -19,11 +19,10 @@ from clickloom.functions import (
     integer_text,
     ipv4_number,
     is_bot,
-    is_loopback_ip,
-    is_private_ip,
     matched_bot_token,
     payload_value,
 )
+from clickloom.functions.addresses import loopback_from_number, private_from_number
 from clickloom.functions.addresses import UNKNOWN_COUNTRY
 from clickloom.operators.joins import bounded_broadcast, catalog_categories
 from clickloom.schema import EVENT_COLUMNS
@@ -85,11 +84,17 @@ def classify_user_agents(df: DataFrame) -> DataFrame:
 
 
 def flag_private_ips(df: DataFrame) -> DataFrame:
-    return df.select(
+    """Private and loopback flags; null for addresses that are not valid IPv4.
+
+    The address is parsed once into its number, in its own projection, and both
+    flags are read off that column.
+    """
+    numbered = df.select("event_id", "ip_address", ipv4_number("ip_address").alias("__ip"))
+    return numbered.select(
         "event_id",
         "ip_address",
-        is_private_ip("ip_address").alias("is_private"),
-        is_loopback_ip("ip_address").alias("is_loopback"),
+        private_from_number("__ip").alias("is_private"),
+        loopback_from_number("__ip").alias("is_loopback"),
     )
 
 
