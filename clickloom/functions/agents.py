@@ -36,11 +36,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bot_in_lowered(lowered: str | Column) -> Column:
+    """``is_bot`` on an agent that is already lower-cased."""
+    low = _col(lowered)
+    hit = reduce(lambda a, b: a | b, [low.contains(t) for t in BOT_TOKENS])
+    return F.coalesce(hit, F.lit(False))
+
+
 def is_bot(agent: str | Column = "user_agent") -> Column:
     """True when the lower-cased agent contains a bot token; null or empty agents are human."""
-    lowered = F.lower(_col(agent))
-    hit = reduce(lambda a, b: a | b, [lowered.contains(t) for t in BOT_TOKENS])
-    return F.coalesce(hit, F.lit(False))
+    return bot_in_lowered(F.lower(_col(agent)))
 
 
 def is_human(agent: str | Column = "user_agent") -> Column:

@@ -23,6 +23,8 @@ from clickloom.functions import (
     payload_value,
 )
 from clickloom.functions.addresses import loopback_from_number, private_from_number
+from clickloom.functions.agents import bot_in_lowered
+from clickloom.operators.frames import compute_once
 from clickloom.functions.addresses import UNKNOWN_COUNTRY
 from clickloom.operators.joins import bounded_broadcast, catalog_categories
 from clickloom.schema import EVENT_COLUMNS
@@ -46,11 +48,20 @@ def attach_category(df: DataFrame, catalog: DataFrame, out: str = "category_id")
     return joined.select(*keep, F.coalesce(payload_value("category"), F.col("catalog_category")).alias(out))
 
 
+def human_only(df: DataFrame) -> DataFrame:
+    """Rows whose agent carries no bot token (null and empty agents are human).
+
+    Each agent is lower-cased once, not once per token.
+    """
+    lowered = compute_once(df, F.struct(F.lower("user_agent").alias("__agent_lower")))
+    return lowered.where(~bot_in_lowered("__agent_lower")).drop("__agent_lower")
+
+
 def exclude_bots(df: DataFrame) -> DataFrame:
     """Keep rows whose bot flag is false; a null flag is dropped too."""
     if "is_bot" in df.columns:
         return df.where(F.col("is_bot") == F.lit(False))
-    return df.where(~is_bot("user_agent"))
+    return human_only(df)
 
 
 def country_by_octet(df: DataFrame, col: str = "country_code") -> DataFrame:

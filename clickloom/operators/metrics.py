@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions import decimal_text, event_time, integer_text, is_human, payload_value, salt_bucket
+from clickloom.functions import decimal_text, event_time, integer_text, payload_value, salt_bucket
+from clickloom.operators.enrich import attach_category, human_only
 from clickloom.operators.joins import bounded_broadcast, catalog_categories
 from clickloom.schema import PRODUCT_COUNT_COLUMNS
 
@@ -27,7 +28,7 @@ def human_events(events: DataFrame, watermark: str | None = None) -> DataFrame:
 
     Bots are removed before the watermark so their clocks cannot advance it.
     """
-    df = events.where(is_human("user_agent") & F.col("client_timestamp").isNotNull()).withColumn(
+    df = human_only(events.where(F.col("client_timestamp").isNotNull())).withColumn(
         "event_time", event_time("client_timestamp")
     )
     return df.withWatermark("event_time", watermark) if watermark else df
@@ -125,8 +126,6 @@ def merge_salted_counts(salted: DataFrame) -> DataFrame:
 
 
 def _with_category_streaming(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    from clickloom.operators.enrich import attach_category
-
     return attach_category(df, catalog)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions import cache_flag, cache_integer, is_human, payload_value
+from clickloom.functions import cache_flag, cache_integer, payload_value
+from clickloom.operators.enrich import human_only
 from clickloom.operators.joins import catalog_categories
 
 CACHE_PREFIX = "session:"
@@ -87,11 +88,12 @@ def trending_products(
 ) -> DataFrame:
     """Top ``k`` human-engaged products over [as_of - lookback, as_of)."""
     end = F.unix_millis(as_of)
-    counted = events.where(
-        is_human("user_agent")
-        & payload_value("sku").isNotNull()
-        & (F.col("client_timestamp") >= end - F.lit(lookback_ms))
-        & (F.col("client_timestamp") < end)
+    counted = human_only(
+        events.where(
+            payload_value("sku").isNotNull()
+            & (F.col("client_timestamp") >= end - F.lit(lookback_ms))
+            & (F.col("client_timestamp") < end)
+        )
     )
     scored = counted.groupBy(payload_value("sku").alias("product_id")).agg(
         F.sum(_score(F.col("event_type"))).alias("score")
@@ -128,7 +130,7 @@ def trending_by_minute(
     set of active minutes, one row per minute of the time span).
     """
     t = F.col("client_timestamp")
-    counted = events.where(is_human("user_agent") & payload_value("sku").isNotNull() & t.isNotNull())
+    counted = human_only(events.where(payload_value("sku").isNotNull() & t.isNotNull()))
     per_minute = counted.groupBy(
         payload_value("sku").alias("product_id"), F.floor(t / F.lit(60_000)).alias("minute")
     ).agg(F.sum(_score(F.col("event_type"))).alias("score"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickloom.operators.frames import compute_once
 from clickloom.schema import EVENT_SCHEMA
 
 _LONG = T.LongType()
@@ -36,14 +37,8 @@ def _json_string(v: Column) -> Column:
 
 
 def parse_once(df: DataFrame, keep, parsed: Column) -> DataFrame:
-    """``keep`` plus the fields of the struct ``parsed``, computed once per row.
-
-    Spark pushes later filters below a projection and rewrites each field
-    reference into its own copy of the expression, so a JSON parse would run once
-    per referenced field.  A one-element generator is a boundary filters do not
-    cross, so each message is parsed exactly once.
-    """
-    return df.select(*keep, F.inline(F.array(parsed)))
+    """``keep`` plus the fields of the parsed struct, with each message parsed exactly once."""
+    return compute_once(df, parsed, keep)
 
 
 def decode_events(df: DataFrame, value: str = "message_value", keep: tuple[str, ...] = ()) -> DataFrame:
