@@ -33,6 +33,13 @@ GAP_MS = 1_800_000
 # state function without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What the state function emits; the visit start leaves Python as epoch ms and becomes a
+# timestamp in Spark, which keeps the per-key pandas frames cheap to build.
+STATE_OUTPUT_SCHEMA = (
+    "user_id string, session_id string, session_start_ms bigint, event_count int, is_purchased boolean, "
+    "last_activity_timestamp bigint, affinity_category string, last_search string, cart_status string, "
+    "is_final boolean"
+)
 OUTPUT_SCHEMA = (
     "user_id string, session_id string, session_start_ts timestamp, event_count int, is_purchased boolean, "
     "last_activity_timestamp bigint, affinity_category string, last_search string, cart_status string, "
@@ -107,7 +114,7 @@ def merge_sessions(summaries: list[dict], gap_ms: int = GAP_MS) -> list[dict]:
 _COLUMNS = (
     "user_id",
     "session_id",
-    "session_start_ts",
+    "session_start_ms",
     "event_count",
     "is_purchased",
     "last_activity_timestamp",
@@ -127,7 +134,7 @@ def _rows(key, sessions: list[tuple[dict, bool]]) -> pd.DataFrame:
         cart = s["cart"][2] if s["cart"] else None
         cols["user_id"].append(key[0])
         cols["session_id"].append(key[1])
-        cols["session_start_ts"].append(s["start"])
+        cols["session_start_ms"].append(s["start"])
         cols["event_count"].append(s["n"])
         cols["is_purchased"].append(s["purchased"])
         cols["last_activity_timestamp"].append(s["end"])
@@ -135,7 +142,6 @@ def _rows(key, sessions: list[tuple[dict, bool]]) -> pd.DataFrame:
         cols["last_search"].append(s["search"][2] if s["search"] else None)
         cols["cart_status"].append("checked_out" if cart == "checkout" else "active" if cart == "add_to_cart" else "empty")
         cols["is_final"].append(final)
-    cols["session_start_ts"] = pd.to_datetime(cols["session_start_ts"], unit="ms", utc=True)
     return pd.DataFrame(cols)
 
 
@@ -187,8 +193,20 @@ def track_active_sessions(events: DataFrame, watermark: str = "5 minutes", gap_m
     def update(key, batches, state):
         return _update(key, batches, state, gap_ms)
 
-    return rows.groupBy("user_id", "session_id").applyInPandasWithState(
-        update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    out = rows.groupBy("user_id", "session_id").applyInPandasWithState(
+        update, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return out.select(
+        "user_id",
+        "session_id",
+        F.timestamp_millis("session_start_ms").alias("session_start_ts"),
+        "event_count",
+        "is_purchased",
+        "last_activity_timestamp",
+        "affinity_category",
+        "last_search",
+        "cart_status",
+        "is_final",
     )
 
 
