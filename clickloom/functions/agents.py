@@ -52,10 +52,15 @@ def is_human(agent: str | Column = "user_agent") -> Column:
     return ~is_bot(agent)
 
 
+def matched_token_in_lowered(lowered: str | Column) -> Column:
+    """``matched_bot_token`` on an agent that is already lower-cased."""
+    low = _col(lowered)
+    return F.coalesce(*[F.when(low.contains(t), F.lit(t)) for t in BOT_TOKENS])
+
+
 def matched_bot_token(agent: str | Column = "user_agent") -> Column:
     """The first token of BOT_TOKENS that the lower-cased agent contains, else null."""
-    lowered = F.lower(_col(agent))
-    return F.coalesce(*[F.when(lowered.contains(t), F.lit(t)) for t in BOT_TOKENS])
+    return matched_token_in_lowered(F.lower(_col(agent)))
 
 
 def _first_match(agent: Column, rules) -> Column:

@@ -23,7 +23,7 @@ from clickloom.functions import (
     payload_value,
 )
 from clickloom.functions.addresses import loopback_from_number, private_from_number
-from clickloom.functions.agents import bot_in_lowered
+from clickloom.functions.agents import bot_in_lowered, matched_token_in_lowered
 from clickloom.operators.frames import compute_once
 from clickloom.functions.addresses import UNKNOWN_COUNTRY
 from clickloom.operators.joins import bounded_broadcast, catalog_categories
@@ -80,8 +80,13 @@ def enrich_events(df: DataFrame, geo_ranges: DataFrame | None = None) -> DataFra
 
 
 def bot_audit(df: DataFrame) -> DataFrame:
-    """Bot rows with the first bot token their agent contains."""
-    return df.where(is_bot("user_agent")).withColumn("matched_token", matched_bot_token("user_agent"))
+    """Bot rows with the first bot token their agent contains (each agent lower-cased once)."""
+    lowered = compute_once(df, F.struct(F.lower("user_agent").alias("__agent_lower")))
+    return (
+        lowered.where(bot_in_lowered("__agent_lower"))
+        .withColumn("matched_token", matched_token_in_lowered("__agent_lower"))
+        .drop("__agent_lower")
+    )
 
 
 def classify_user_agents(df: DataFrame) -> DataFrame:
