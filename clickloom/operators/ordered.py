@@ -122,9 +122,3 @@ def with_running(
     )
     return _finish(out, added)
 
-
-def with_running_max(
-    df: DataFrame, keys: list[str] | None, order: list[str], value: str, bucket: Column | None, out: str
-) -> DataFrame:
-    """Add ``out``: the greatest non-null ``value`` on this or any earlier row of the key."""
-    return with_running(df, keys, order, [(out, F.col(value), "max")], bucket)

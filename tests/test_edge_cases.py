@@ -183,3 +183,25 @@ def test_sessionize_matches_brute_force_for_any_bucket(spark, bucket_ms):
                          len(v), any(r["event_type"] == "checkout" for r in v),
                          tuple(r["page_url"] for r in v if r["page_url"] is not None)))
     assert got == sorted(want)
+
+
+def test_running_aggregates_match_prefix_brute_force(spark):
+    import random
+
+    from clickloom.operators.ordered import with_running
+
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b", None]), rng.randrange(0, 1000), f"r{i:03d}", rng.randrange(-50, 50))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, t long, id string, v long")
+    out = with_running(
+        df, ["k"], ["t", "id"],
+        [("total", F.col("v"), "sum"), ("top", F.col("v"), "max"), ("low", F.col("v"), "min")],
+        F.floor(F.col("t") / 37),
+    )
+    got = {r.id: (r.total, r.top, r.low) for r in out.collect()}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            prefix = [x[3] for x in seq[: i + 1]]
+            assert got[r[2]] == (sum(prefix), max(prefix), min(prefix))
