@@ -108,8 +108,17 @@ def deduplicate_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicated_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute product counts with each event id counted once."""
-    return metrics.product_counts(dedup.deduplicate_events(read_click_events(spark, tables_dir)))
+    """Per-minute product counts with each event id counted once.
+
+    Copies of an event are identical rows, so the human and event-time filters and
+    the column choice run before the duplicate removal, which then shuffles only
+    the counted rows' event id, type, time and sku.
+    """
+    sku_only = F.create_map(F.lit("sku"), F.col("payload")["sku"]).alias("payload")
+    counted = metrics.human_events(read_click_events(spark, tables_dir)).select(
+        "event_id", "event_type", "client_timestamp", "user_agent", sku_only
+    )
+    return metrics.product_counts(dedup.deduplicate_events(counted))
 
 
 # ---- sessions -------------------------------------------------------------------------
