@@ -50,3 +50,10 @@ def test_topic_messages_are_parsed_once(spark, sf_small):
     plan = _plan(streams.collector_intake(spark, sf_small))
     physical = plan[plan.index("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
     assert physical.count("parseJson(") == 1
+
+
+def test_hot_key_paths_partition_by_key_and_hour(spark, sf_small):
+    for name in ("sessionize_events", "deduplicate_checkouts", "serve_live_session_features"):
+        plan = _plan(getattr(batch, name)(spark, sf_small))
+        assert "hashpartitioning(__key" in plan and "__bucket" in plan, name
+        assert "Window" in plan, name
