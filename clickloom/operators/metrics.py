@@ -227,7 +227,11 @@ def sliding_conversion(
         if size_ms % slide_ms:
             raise ValueError("window size must be a multiple of the slide")
         per_slot = size_ms // slide_ms
-        slots = _category_slots(df, catalog, slide_ms)
+        # Slots of one category sit together before the fan-out, so the map-side
+        # aggregate after it emits one row per (category, window) and partition.  The
+        # width is explicit so adaptive coalescing does not pack the fan-out into few tasks.
+        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = _category_slots(df, catalog, slide_ms).repartition(width, "category_id")
         fanned = slots.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(per_slot - 1)))).withColumn(
             "start_ms", F.col("slot_ms") - F.col("k") * F.lit(slide_ms)
         )

@@ -127,7 +127,8 @@ def trending_by_minute(
     Scores are first summed per (sku, minute); each of those rows then contributes
     to the ``lookback_minutes`` ranking instants whose hour covers it, and only
     instants that are the end of an active minute are kept (a semi-join with the
-    set of active minutes, one row per minute of the time span).
+    set of active minutes, one row per minute of the time span).  The fan-out runs
+    on rows grouped by sku, so only one row per (instant, sku) is shuffled.
     """
     t = F.col("client_timestamp")
     counted = human_only(events.where(payload_value("sku").isNotNull() & t.isNotNull()))
@@ -135,7 +136,13 @@ def trending_by_minute(
         payload_value("sku").alias("product_id"), F.floor(t / F.lit(60_000)).alias("minute")
     ).agg(F.sum(_score(F.col("event_type"))).alias("score"))
     active = per_minute.select(F.col("minute").alias("as_of_minute")).distinct()
-    fanned = per_minute.withColumn(
+    # Co-locate each sku's minutes (a small, already aggregated table) before the fan-out,
+    # so the map-side aggregate right after it folds a sku's contributions to one instant
+    # into one row; raw events are never partitioned by sku, which a hot sku would skew.
+    # The width is explicit: adaptive coalescing would pack the small input into a few
+    # tasks right before the fan-out multiplies it.
+    width = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fanned = per_minute.repartition(width, "product_id").withColumn(
         "as_of_minute", F.explode(F.sequence(F.col("minute"), F.col("minute") + F.lit(lookback_minutes - 1)))
     )
     hourly = (
