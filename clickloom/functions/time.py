@@ -34,3 +34,12 @@ def utc_date(c: str | Column = "client_timestamp") -> Column:
     """UTC calendar date of an epoch-millisecond column, independent of the session time zone."""
     ms = F.col(c) if isinstance(c, str) else c
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+
+
+_UNIT_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+
+
+def duration_ms(text: str) -> int:
+    """Milliseconds of a duration string such as ``"30 minutes"`` or ``"1 hour"``."""
+    n, unit = text.split()
+    return int(n) * _UNIT_MS[unit.rstrip("s")]

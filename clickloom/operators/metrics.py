@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import decimal_text, event_time, integer_text, payload_value, salt_bucket
+from clickloom.functions.time import duration_ms
 from clickloom.operators.enrich import attach_category, human_only
 from clickloom.operators.joins import bounded_broadcast, catalog_categories
 from clickloom.schema import PRODUCT_COUNT_COLUMNS
@@ -51,7 +52,7 @@ def tumbling_window(df: DataFrame, size: str, time_col: str = "client_timestamp"
     """
     if df.isStreaming:
         return F.window(ts_col, size).alias("window"), F.col("window.start"), F.col("window.end")
-    ms = _duration_ms(size)
+    ms = duration_ms(size)
     t = F.col(time_col)
     key = (t - F.pmod(t, F.lit(ms))).alias("window_ms")
     return key, F.timestamp_millis("window_ms"), F.timestamp_millis(F.col("window_ms") + F.lit(ms))
@@ -174,7 +175,7 @@ def category_counts(
             "page_views_count",
             "purchases_count",
         )
-    size_ms = _duration_ms(size)
+    size_ms = duration_ms(size)
     slots = _category_slots(df, catalog, size_ms)
     return (
         slots.groupBy("category_id", "slot_ms")
@@ -189,12 +190,6 @@ def category_counts(
     )
 
 
-def _duration_ms(text: str) -> int:
-    n, unit = text.split()
-    scale = {"second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit.rstrip("s")]
-    return int(n) * scale
-
-
 def sliding_conversion(
     events: DataFrame,
     catalog: DataFrame,
@@ -223,7 +218,7 @@ def sliding_conversion(
             )
         )
     else:
-        size_ms, slide_ms = _duration_ms(size), _duration_ms(slide)
+        size_ms, slide_ms = duration_ms(size), duration_ms(slide)
         if size_ms % slide_ms:
             raise ValueError("window size must be a multiple of the slide")
         per_slot = size_ms // slide_ms

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import event_time, payload_value
+from clickloom.functions.time import duration_ms
 from clickloom.operators.ordered import BUCKET, KEY, keyed, with_running
 
 SESSION_GAP = "30 minutes"
@@ -43,7 +44,7 @@ def sessionize(
         grouped = timed.groupBy(*keys, F.session_window("event_time", gap).alias("visit"))
     else:
         slim = timed.select(*keys, "event_id", "client_timestamp", "event_type", "page_url")
-        grouped = _visit_starts(slim, list(keys), _gap_ms(gap), bucket_ms).groupBy(*keys, "visit_start")
+        grouped = _visit_starts(slim, list(keys), duration_ms(gap), bucket_ms).groupBy(*keys, "visit_start")
     agg = grouped.agg(
         F.min("client_timestamp").alias("__first"),
         F.max("client_timestamp").alias("__last"),
@@ -61,11 +62,6 @@ def sessionize(
     )
 
 
-def _gap_ms(gap: str) -> int:
-    n, unit = gap.split()
-    return int(n) * {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}[unit.rstrip("s")]
-
-
 def _visit_starts(timed: DataFrame, keys: list[str], gap_ms: int, bucket_ms: int = 3_600_000) -> DataFrame:
     """Tag each event with the start time of its visit, without sorting a whole key in one task.
 
