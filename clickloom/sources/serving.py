@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,19 +49,57 @@ def upsert_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str):
+    """Batch id covered by the newest finished snapshot, or None."""
+    try:
+        done = spark.read.parquet(f"{_snapshots(path)}/_done")
+    except AnalysisException:
+        return None
+    row = done.agg(F.max("upto").alias("upto")).first()
+    return None if row is None else row["upto"]
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """Current table contents: per key, the row of the highest committed batch."""
+    """Current table contents: per key, the row of the highest committed batch.
+
+    When a snapshot exists, only the snapshot and the batches after it are read.
+    """
     committed = spark.read.parquet(_commits(path)).select("batch_id").distinct()
+    upto = _latest_snapshot(spark, path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
     rows = reader.option("basePath", _data(path)).parquet(_data(path))
     rows = rows.join(bounded_broadcast(committed), "batch_id", "left_semi")
+    if upto is not None:
+        base = spark.read.parquet(f"{_snapshots(path)}/upto={upto}")
+        rows = rows.where(F.col("batch_id") > F.lit(upto)).unionByName(
+            base.withColumn("batch_id", F.lit(upto).cast("long")), allowMissingColumns=True
+        )
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
     return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
 
+def snapshot(spark: SparkSession, path: str, keys: list[str], schema=None) -> int | None:
+    """Fold the committed batches into a snapshot so later reads skip them.
+
+    The snapshot is written to its own folder, then marked finished; readers use
+    only finished snapshots.  Returns the last batch id it covers.
+    """
+    upto = spark.read.parquet(_commits(path)).agg(F.max("batch_id").alias("m")).first()["m"]
+    if upto is None:
+        return None
+    current = read_current(spark, path, keys, schema)
+    current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
+    spark.createDataFrame([(int(upto),)], "upto long").write.mode("append").parquet(f"{_snapshots(path)}/_done")
+    return int(upto)
+
+
 def key_condition(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 

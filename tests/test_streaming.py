@@ -191,3 +191,23 @@ def test_sessions_by_user_are_newest_first(spark, scratch, sf_small):
     rows = spark.read.parquet(f"{scratch}/by_user/{first_file}").collect()
     keys = [(r.user_id, -r.session_start_ts.timestamp()) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_snapshot_keeps_reads_equal(spark, scratch, sf_small):
+    table = f"{scratch}/table"
+    counts = metrics.product_counts(read_click_events(spark, sf_small))
+    first = counts.where(F.col("page_views_count") > 0)
+    serving.write_batch(first, 0, table)
+    serving.write_batch(counts.where(F.col("purchases_count") > 0), 1, table)
+    before = sorted(serving.read_current(spark, table, KEYS).collect(), key=repr)
+    assert serving.snapshot(spark, table, KEYS) == 1
+    assert sorted(serving.read_current(spark, table, KEYS).collect(), key=repr) == before
+    changed = counts.where(F.col("adds_to_cart_count") > 0).withColumn("page_views_count", F.lit(-1).cast("long"))
+    serving.write_batch(changed, 2, table)
+    after = {(r.product_id, r.window_start): r.page_views_count for r in serving.read_current(spark, table, KEYS).collect()}
+    for r in changed.collect():
+        assert after[(r.product_id, r.window_start)] == -1
+    written = counts.where(
+        (F.col("page_views_count") > 0) | (F.col("purchases_count") > 0) | (F.col("adds_to_cart_count") > 0)
+    )
+    assert len(after) == written.count()
