@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, sharding
+from clickloom.llm import chat, decontamination, language, ngram_model, sharding
 from clickloom.sources.tables import read_table
 
 
@@ -49,3 +49,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         sharding.shard_of(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"),
     )
     return sharding.assign_shards(docs, "doc_id", [1.0] * SHARDS).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+    model = ngram_model.train(docs.where("not held_out"))
+    scored = ngram_model.score(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
