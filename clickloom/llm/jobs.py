@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, ngram_model, sharding
+from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, sharding
 from clickloom.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ngram_model.train(docs.where("not held_out"))
     scored = ngram_model.score(docs, model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of four words."""
+    return near_copies.group_near_copies(read_table(spark, tables_dir, "documents"), width=4, percent=85)
