@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, sharding
+from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, sharding, vectors
 from clickloom.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their runs of four words."""
     return near_copies.group_near_copies(read_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that are nearly the same."""
+    return vectors.link_vectors(read_table(spark, tables_dir, "embeddings"))
