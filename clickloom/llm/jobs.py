@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, sharding, vectors
+from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, sharding, vectors
 from clickloom.sources.tables import read_table
 
 
@@ -67,3 +67,16 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings that are nearly the same."""
     return vectors.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def _digest(spans):
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and where each span lies."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train_classifier(docs))
+    of = lambda kind: F.size(F.filter("pii_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("pii_spans", lambda s: s["kind"] != "secret")
+    return found.select("doc_id", *map(of, personal_data.KINDS), F.sha2(_digest(base), 256).alias("base_sha256"), _digest("pii_spans").alias("spans"))
