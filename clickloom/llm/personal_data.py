@@ -161,9 +161,9 @@ def train_classifier(docs: DataFrame, text: str = "text") -> SpanClassifier:
 
 
 def all_spans(text: str, classifier: SpanClassifier) -> list[tuple[str, int, int]]:
-    """Spans told by form, and accepted candidates that touch none of them."""
+    """Spans told by form, and accepted candidates that lie in none of them."""
     base = base_spans(text)
-    more = [("secret", a, b) for a, b, _, f in candidates(text) if classifier.accepts(f) and all(b <= s or e <= a for _, s, e in base)]
+    more = [("secret", a, b) for a, b, _, f in candidates(text) if classifier.accepts(f) and not any(s <= a and b <= e for _, s, e in base)]
     return sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else base
 
 
