@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, sharding, vectors
+from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, pieces, sharding, vectors
 from clickloom.sources.tables import read_table
 
 
@@ -80,3 +80,13 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     of = lambda kind: F.size(F.filter("pii_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("pii_spans", lambda s: s["kind"] != "secret")
     return found.select("doc_id", *map(of, personal_data.KINDS), F.sha2(_digest(base), 256).alias("base_sha256"), _digest("pii_spans").alias("spans"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into pieces, decode it again and report both."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    back = pieces.decode(pieces.encode(docs))
+    return back.select(
+        "doc_id", F.size(F.coalesce("pieces", F.array())).cast("long").alias("n_pieces"), F.sha2(F.array_join("pieces", ","), 256).alias("pieces_sha256"),
+        "piece_score", F.get("nbest", F.lit(0))["score"].alias("second_score"), F.col("text").eqNullSafe(F.col("decoded")).alias("restored"),
+    )
