@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, pieces, sharding, vectors
+from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, pieces, repeats, sharding, vectors
 from clickloom.sources.tables import read_table
 
 
@@ -90,3 +90,9 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size(F.coalesce("pieces", F.array())).cast("long").alias("n_pieces"), F.sha2(F.array_join("pieces", ","), 256).alias("pieces_sha256"),
         "piece_score", F.get("nbest", F.lit(0))["score"].alias("second_score"), F.col("text").eqNullSafe(F.col("decoded")).alias("restored"),
     )
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without passages of 400 bytes that occur twice."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.components import connected_components
 from clickloom.llm.frames import saved
+from clickloom.llm.hashtables import count_hashes
 from clickloom.llm.words import LOWER, NOT_BLANK, RangeHash, mixed, shingle_hashes, text_slices, word_spans
 
 SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
 #: Token orders that must all give a shared prefix token.
 ORDERS = 3
-#: Size of the table of shingle counts, as a power of two, and the parts it is summed in.
-COUNTER_BITS, COUNTER_PARTS = 22, 64
+#: Size of the table of shingle counts, as a power of two.
+COUNTER_BITS = 22
 
 
 def sets_of(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -41,29 +42,12 @@ def frequency_classes(docs: DataFrame, text: str, width: int) -> np.ndarray:
     All shingles of all documents are counted in one table of fixed size, where some share a
     counter; the orders only need the same answer everywhere, not an exact one.
     """
-    size = 1 << COUNTER_BITS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.uint32)
-        for batch in batches:
-            for _, data, offsets in text_slices(batch, text):
-                sets = sets_of(data, offsets, width)
-                total += np.bincount(np.concatenate(sets) & np.uint64(size - 1), minlength=size).astype(np.uint32)
-        parts = np.split(total, COUNTER_PARTS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
-
-    def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, part = np.zeros(size // COUNTER_PARTS, dtype=np.uint64), 0
-        for table in tables:
-            part = table["part"][0].as_py()
-            for x in table["counts"]:
-                total += np.frombuffer(x.as_buffer(), np.uint32)
-        classes = np.ceil(np.log2(total + 1.0)).astype(np.uint8)
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([classes.tobytes()], pa.binary())], ["part", "counts"])
-
-    counted = docs.select(f"`{text}`").mapInArrow(count, "part int, counts binary")
-    summed = counted.groupBy("part").applyInArrow(lambda t: pa.Table.from_batches(add(t.to_batches())), "part int, counts binary").orderBy("part").collect()
-    return np.frombuffer(b"".join(r["counts"] for r in summed) or bytes(size), dtype=np.uint8)
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, data, offsets in text_slices(batch, text):
+            yield np.concatenate(sets_of(data, offsets, width))
+
+    return count_hashes(docs.select(f"`{text}`"), hashes, COUNTER_BITS, lambda n: np.ceil(np.log2(n + 1.0)).astype(np.uint8))
 
 
 def prefix(shingles: np.ndarray, classes: np.ndarray, order: int, percent: int) -> np.ndarray:
