@@ -23,7 +23,8 @@ def count_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.n
         total = np.zeros(size, dtype=np.uint32)
         for batch in batches:
             for own in hashes(batch):
-                total += np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint32)
+                places, n = np.unique(own & np.uint64(size - 1), return_counts=True)
+                total[places] += n.astype(np.uint32)
         parts = np.split(total, PARTS)
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
 
@@ -34,7 +35,37 @@ def count_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.n
         return pa.table({"part": table["part"][:1], "counts": pa.array([finish(total).tobytes()], pa.binary())})
 
     rows = df.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    kind = finish(np.zeros(8, dtype=np.uint64)).dtype
     if not rows:
         return finish(np.zeros(size, dtype=np.uint64))
-    return np.frombuffer(b"".join(r["counts"] for r in sorted(rows, key=lambda r: r["part"])), dtype=kind)
+    return np.frombuffer(b"".join(r["counts"] for r in sorted(rows, key=lambda r: r["part"])), dtype=finish(np.zeros(1)).dtype)
+
+
+def mark_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
+    """A table with one bit for each value of the lowest ``bits`` of the hashes: does it occur?"""
+    size = 1 << bits
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size // 8, dtype=np.uint8)
+        for batch in batches:
+            own = np.unique(hashes(batch) & np.uint64(size - 1))
+            if len(own):
+                place = own >> np.uint64(3)
+                first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+                table[place[first]] |= np.add.reduceat(np.uint8(1) << (own & np.uint64(7)).astype(np.uint8), first)
+        parts = np.split(table, PARTS)
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "marks"])
+
+    def join(table: pa.Table) -> pa.Table:
+        total = np.zeros(size // 8 // PARTS, dtype=np.uint8)
+        for x in table["marks"]:
+            total |= np.frombuffer(x.as_buffer(), np.uint8)
+        return pa.table({"part": table["part"][:1], "marks": pa.array([total.tobytes()], pa.binary())})
+
+    rows = df.mapInArrow(mark, "part int, marks binary").groupBy("part").applyInArrow(join, "part int, marks binary").collect()
+    return np.frombuffer(b"".join(r["marks"] for r in sorted(rows, key=lambda r: r["part"])) or bytes(size // 8), dtype=np.uint8)
+
+
+def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit in the table; a few others may have it too."""
+    place = hashes & np.uint64(8 * len(table) - 1)
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1

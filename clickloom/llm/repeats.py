@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from clickloom.llm.frames import saved, without
-from clickloom.llm.hashtables import count_hashes
+from clickloom.llm.hashtables import mark_hashes, marked
 from clickloom.llm.words import RangeHash, mixed, text_slices
 
 REPEAT_BYTES = 400
@@ -31,7 +31,7 @@ GRAM_BYTES = 32
 #: Bytes in one symbol of the sorted collections; REPEAT_BYTES is a multiple of it.
 SYMBOL_BYTES = 100
 #: Size of the table that marks the segments to sort, as a power of two.
-MARK_BITS = 26
+MARK_BITS = 27
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, hashed: RangeHash) -> tuple[np.ndarray, ...]:
@@ -157,7 +157,7 @@ def _mark(gram: np.ndarray, content: np.ndarray, text_id: np.ndarray) -> np.ndar
     return mixed(mixed(gram.view(np.uint64), 1) + mixed(content.view(np.uint64), 2) + text_id.view(np.uint64))
 
 
-def _read_marked(text: str, marked):
+def _read_marked(text: str, table):
     """Task function: the bytes of the segments that the table marks."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +165,7 @@ def _read_marked(text: str, marked):
             for _, data, offsets in text_slices(batch, text):
                 hashed = RangeHash(data)
                 row, start, size, gram, content = segments(data, offsets, hashed)
-                mark = _mark(gram, content, text_ids(offsets, hashed)[row]) & np.uint64((1 << MARK_BITS) - 1)
-                some = np.flatnonzero(marked.value[mark.astype(np.int64)])
+                some = np.flatnonzero(marked(table.value, _mark(gram, content, text_ids(offsets, hashed)[row])))
                 whole, begin = data.tobytes(), offsets[row[some]] + start[some]
                 own = [whole[a:b] for a, b in zip(begin.tolist(), (begin + size[some] + REPEAT_BYTES - 1).tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(gram[some]), pa.array(content[some]), pa.array(own, pa.binary())], ["gram", "content", "bytes"])
@@ -203,11 +202,11 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     mixed_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
     partly = kinds.join(mixed_grams, "gram")
 
-    def marks(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield _mark(*(batch[c].to_numpy(zero_copy_only=False) for c in ("gram", "content", "text_id")))
+    def marks(batch: pa.RecordBatch) -> np.ndarray:
+        return _mark(*(batch[c].to_numpy(zero_copy_only=False) for c in ("gram", "content", "text_id")))
 
-    marked = spark.sparkContext.broadcast(count_hashes(partly.select("gram", "content", "text_id"), marks, MARK_BITS, lambda n: n > 0))
-    pieces = own.mapInArrow(_read_marked("text", marked), "gram long, content long, bytes binary")
+    table = spark.sparkContext.broadcast(mark_hashes(partly.select("gram", "content", "text_id"), marks, MARK_BITS))
+    pieces = own.mapInArrow(_read_marked("text", table), "gram long, content long, bytes binary")
     ranges = saved(pieces.groupBy(F.pmod(F.xxhash64("gram"), F.lit(8 * parts)).alias("part")).applyInArrow(_sorted_together, "gram long, content long, first long, end long"), "repeats")
 
     whole = kinds.where("times > 1").select("gram", "content", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("end"))
