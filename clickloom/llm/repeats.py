@@ -6,7 +6,7 @@ Segments that are equal as a whole are repeats; different segments of one gram a
 together.  For that a Burrows-Wheeler transform of all of them is built column by column:
 each round puts one more symbol in front of every document and inserts the new suffixes into
 the sorted collection, whose order and common prefixes lie in files that are read and
-written from front to back.  A symbol is a block of 100 bytes, so four common symbols are a
+written from front to back.  A symbol is a block of 200 bytes, so two common symbols are a
 common window.
 """
 
@@ -29,34 +29,37 @@ from clickloom.llm.words import RangeHash, mixed, text_slices
 REPEAT_BYTES = 400
 GRAM_BYTES = 32
 #: Bytes in one symbol of the sorted collections; REPEAT_BYTES is a multiple of it.
-SYMBOL_BYTES = 100
+SYMBOL_BYTES = 200
 #: Size of the table that marks the segments to sort, as a power of two.
 MARK_BITS = 27
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, hashed: RangeHash) -> tuple[np.ndarray, ...]:
     """Row, start, number of windows, gram and content hash of every segment of the rows."""
-    grams = max(0, len(data) - GRAM_BYTES + 1)
-    width = REPEAT_BYTES - GRAM_BYTES + 1
-    windows = np.maximum(0, np.diff(offsets) - REPEAT_BYTES + 1)
-    if not windows.sum():
+    width, windows = REPEAT_BYTES - GRAM_BYTES + 1, len(data) - REPEAT_BYTES + 1
+    if windows <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    at = np.arange(grams)
-    gram = hashed(at, at + GRAM_BYTES)
+    gram = hashed.grams(GRAM_BYTES)
     # The first place of the least gram: hash above, position below.
-    bits = np.uint64(max(22, int(len(data)).bit_length()))
-    ranked = np.full(-(-grams // width) * width + width, np.iinfo(np.uint64).max, dtype=np.uint64)
-    ranked[:grams] = (gram >> bits << bits) | at.astype(np.uint64)
+    bits = np.uint64(max(20, int(len(data)).bit_length()))
+    below = (np.uint64(1) << bits) - np.uint64(1)
+    ranked = np.full(-(-len(gram) // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
+    np.bitwise_or(gram & ~below, np.arange(len(gram), dtype=np.uint64), out=ranked[: len(gram)])
     blocks = ranked.reshape(-1, width)
     before = np.minimum.accumulate(blocks, axis=1).ravel()
     after = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    row = np.repeat(np.arange(len(windows)), windows)
-    start = np.repeat(offsets[:-1] - np.cumsum(windows) + windows, windows) + np.arange(len(row))
-    least = (np.minimum(after[start], before[start + width - 1]) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    first = np.flatnonzero(np.diff(least, prepend=-1) | np.diff(row, prepend=-1))
-    size = np.diff(first, append=len(row))
-    begin = start[first]
-    return row[first], begin - offsets[row[first]], size, gram[least[first]].view(np.int64), hashed(begin, begin + size + REPEAT_BYTES - 1).view(np.int64)
+    least = np.minimum(after[:windows], before[width - 1 : width - 1 + windows])
+    edge = np.ones(windows, dtype=bool)
+    np.not_equal(least[1:], least[:-1], out=edge[1:])
+    # Windows that reach into the next row belong to none.
+    stops = np.concatenate([offsets[:-1], offsets[1:] - REPEAT_BYTES + 1])
+    edge[stops[(stops >= 0) & (stops < windows)]] = True
+    begin = np.flatnonzero(edge)
+    size = np.diff(begin, append=windows)
+    row = np.searchsorted(offsets, begin, side="right") - 1
+    own = begin + REPEAT_BYTES <= offsets[row + 1]
+    begin, size, row = begin[own], size[own], row[own]
+    return row, begin - offsets[row], size, mixed(gram[(least[begin] & below).astype(np.int64)]).view(np.int64), hashed(begin, begin + size + REPEAT_BYTES - 1).view(np.int64)
 
 
 def text_ids(offsets: np.ndarray, hashed: RangeHash) -> np.ndarray:

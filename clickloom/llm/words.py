@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: ASCII capitals to small letters; every other byte stays.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -90,6 +90,11 @@ class RangeHash:
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE[data] * RangeHash._up[: len(data)], out=self.sums[1:])
 
+    def grams(self, width: int) -> np.ndarray:
+        """Unmixed hashes of all runs of ``width`` bytes: even in their upper bits only."""
+        n = max(0, len(self.sums) - width)
+        return (self.sums[width:] - self.sums[:n]) * RangeHash._down[:n]
+
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * RangeHash._down[starts])
 
