@@ -94,19 +94,22 @@ class Levels:
     def after(self, level: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Node (or -1), stored probability and backoff weight of words after contexts."""
         node, p, weight = np.full(len(words), -1, dtype=np.int64), np.zeros(len(words)), np.ones(len(words))
-        known = np.flatnonzero(contexts >= 0)
-        order = known[np.lexsort((words[known], contexts[known]))]
+        order = np.argsort(contexts)
+        order = order[np.searchsorted(contexts, 0, sorter=order) :]
         for part, at in self._by_part(level, contexts[order].astype(np.uint64)):
             at = order[at]
             own = contexts[at] - part.begin
-            weight[at] = part.backoff[own] / 65535
-            start, stop = part.starts.get(own).astype(np.int64), part.starts.get(own + 1).astype(np.int64)
-            some = (words[at] >= 0) & (start < stop)
-            at, start, stop = at[some], start[some], stop[some]
-            base = np.where(start > 0, part.nodes.get(np.maximum(start - 1, 0)), np.uint64(0))
-            wanted = base + words[at].astype(np.uint64) + np.uint64(1)
+            # Pointers are read once for each context.
+            new = np.diff(own, prepend=-1) > 0
+            each, which = own[new], np.cumsum(new) - 1
+            start, stop = part.starts.get(each).astype(np.int64), part.starts.get(each + 1).astype(np.int64)
+            base = np.where(start > 0, part.nodes.get(np.maximum(start - 1, 0)), np.uint64(0)) if part.nodes.n else start.astype(np.uint64)
+            weight[at] = (part.backoff[each] / 65535)[which]
+            some = (words[at] >= 0) & (start < stop)[which]
+            at, which = at[some], which[some]
+            wanted = base[which] + words[at].astype(np.uint64) + np.uint64(1)
             found = part.nodes.successor(wanted)
-            inside = found < stop
+            inside = found < stop[which]
             at, found, wanted = at[inside], found[inside], wanted[inside]
             same = part.nodes.get(found) == wanted
             node[at[same]] = found[same] + part.first
@@ -173,10 +176,9 @@ def _grow(docs: DataFrame, text: str, model: Model, parts: int) -> Model:
         if trie is None:
             part = tokens // np.uint64(width)
             return part, tokens - part * np.uint64(width)
-        context, word = _places(trie, tokens, rows, depth)
-        if depth > 1:
-            shorter, _, _ = trie.after(depth - 1, *_places(trie, tokens, rows, depth - 1))
-            word = np.where(shorter >= 0, word, n_words)
+        context, word, shorter = _places(trie, tokens, rows, depth)
+        # An n-gram is only seen twice if its last words are; the others are counted as one.
+        word = np.where(shorter >= 0, word, n_words)
         there = context >= 0
         part = (context[there] // width).astype(np.uint64)
         return part, (context[there] % width).astype(np.uint64) * np.uint64(n_words + 1) + word[there].astype(np.uint64)
@@ -241,17 +243,25 @@ def _grow(docs: DataFrame, text: str, model: Model, parts: int) -> Model:
     return Model([*levels, (width, first, own)], model.tokens if depth else sum(r["total"] for r in sizes))
 
 
-def _places(trie: Levels, tokens: np.ndarray, rows: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every token its context at this depth (a node, or -1) and its word number."""
+def _places(trie: Levels, tokens: np.ndarray, rows: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token its context of ``depth`` words and its word number, and the node (or -1)
+    of the ``depth`` words that end with it."""
     words, _ = trie.words(tokens)
     end, _ = trie.words(np.array([END]))
-    context = np.concatenate([end, words[:-1]])[: len(words)]
-    context[rows[:-1]] = end[0]
+    node = words
+    context = _moved(node, rows, end[0])
     for level in range(1, depth):
         node, _, _ = trie.after(level, context, words)
-        context = np.concatenate([[-1], node[:-1]])[: len(words)]
-        context[rows[:-1]] = -1
-    return context, words
+        context = _moved(node, rows, -1)
+    return context, words, node
+
+
+def _moved(nodes: np.ndarray, rows: np.ndarray, first: int) -> np.ndarray:
+    """For every token the node of the token before it, and ``first`` where a row begins."""
+    out = np.empty_like(nodes)
+    out[1:] = nodes[:-1]
+    out[rows[:-1]] = first
+    return out
 
 
 def train(docs: DataFrame, text: str = "text", order: int = ORDER, parts: int | None = None) -> Model:
@@ -284,13 +294,11 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             p = (counts + 1) / total
             base = np.add.reduceat(np.log10(p), rows[:-1])
             end, _ = trie.words(np.array([END]))
-            context = np.concatenate([end, words[:-1]])
-            context[rows[:-1]] = end[0]
+            context = _moved(words, rows, end[0])
             for level in range(1, len(levels)):
                 node, seen, weight = trie.after(level, context, words)
                 p = seen + weight * p
-                context = np.concatenate([[-1], node[:-1]])
-                context[rows[:-1]] = -1
+                context = _moved(node, rows, -1)
             return [
                 pa.array(np.diff(rows).astype(np.int64)), pa.array(np.add.reduceat((counts > 0).astype(np.int64), rows[:-1])),
                 pa.array(base), pa.array(np.add.reduceat(np.log10(p), rows[:-1])),
