@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from clickloom.llm.words import text_slices
+from clickloom.llm.words import SLICE_BYTES, text_slices
 from clickloom.session import run_folder
 
 
@@ -20,13 +20,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def with_text_columns(
-    df: DataFrame, text: str, added: str, make: Callable[[], Callable[..., list[pa.Array]]], drop: tuple[str, ...] = ()
+    df: DataFrame, text: str, added: str, make: Callable[[], Callable[..., list[pa.Array]]], drop: tuple[str, ...] = (), most: int = SLICE_BYTES,
 ) -> DataFrame:
     """Append columns computed from a text column, many rows at a time.
 
     ``added`` is a DDL list of the new columns; input columns of those names, or named in
     ``drop``, are replaced.  ``make`` runs once in each task and returns the function that
-    takes (rows, their UTF-8 bytes, row offsets) and returns one array per new column.
+    takes (rows, their UTF-8 bytes, row offsets) and returns one array per new column; it gets about
+    ``most`` bytes of text at once.
     """
     fields = _parse_datatype_string(added)
     names = [f.name for f in fields]
@@ -37,7 +38,7 @@ def with_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, text):
+            for rows, data, offsets in text_slices(batch, text, most):
                 arrays = [rows.column(rows.schema.get_field_index(f.name)) for f in kept]
                 yield pa.RecordBatch.from_arrays([*arrays, *step(rows, data, offsets)], [f.name for f in kept] + names)
 

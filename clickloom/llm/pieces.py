@@ -24,6 +24,8 @@ from clickloom.llm.words import RangeHash
 
 #: Words of more bytes are segmented one by one.
 TOGETHER_BYTES = 64
+#: Text segmented at once; words that repeat in it are segmented once.
+ENCODED_BYTES = 3 << 20
 ENCODED = "pieces array<int>, piece_score double, nbest array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>"
 
 
@@ -74,8 +76,11 @@ class Encoder:
         hashes = RangeHash(np.frombuffer(b"".join(vocabulary.pieces), np.uint8))(np.concatenate([[0], ends[:-1]]), ends)
         order = np.argsort(hashes)
         self.hashes, self.number = hashes[order], order
+        slots = self.hashes >> np.uint64(44)
         self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[hashes >> np.uint64(44)] = True
+        self.maybe[slots] = True
+        self.slot = np.searchsorted(slots, np.arange(1 << 20)).astype(np.int32)
+        self.crowd = int(np.unique(slots, return_counts=True)[1].max())
 
     def lattice(self, word: bytes) -> list[list[tuple[int, tuple[int, ...], float]]]:
         """For each end position the pieces that end there: start, ids and score, longest first."""
@@ -124,7 +129,9 @@ class Encoder:
             h = hashed(at, at + length)
             some = self.maybe[h >> np.uint64(44)]
             here, h = at[some], h[some]
-            place = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
+            place = self.slot[h >> np.uint64(44)]
+            for _ in range(self.crowd - 1):
+                place = np.minimum(place + (self.hashes[place] < h), len(self.hashes) - 1)
             same = self.hashes[place] == h
             here, number = here[same], self.number[place[same]]
             single[here[size[here] == length]] = True
@@ -276,7 +283,7 @@ def encode(docs: DataFrame, model_file: str | None = None, text: str = "text", n
         encoder = Encoder(vocabulary.value, nbest)
         return lambda rows, data, offsets: encoder.encode(rows, text, data, offsets)
 
-    return with_text_columns(docs, text, ENCODED, start)
+    return with_text_columns(docs, text, ENCODED, start, most=ENCODED_BYTES)
 
 
 def default_model() -> str:
