@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 OCTET_COUNTRIES = ("US", "GB", "IN", "DE", "CA")
 UNKNOWN_COUNTRY = "Unknown"
 
-_DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
-_SIGNED_INT = r"^\s*([+-]?)[0-9]*([0-9])\s*$"
+_DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
+_SIGNED_INT = r"^\s*([+-]?)[0-9]*([0-9])\s*\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
-_INTEGER_BLANKS = r"^\s*([+-]?[0-9]+)\s*$"
-_INTEGER_STRICT = r"^([+-]?[0-9]+)$"
+_DECIMAL = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*\z"
+_INTEGER_BLANKS = r"^\s*([+-]?[0-9]+)\s*\z"
+_INTEGER_STRICT = r"^([+-]?[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -15,11 +15,9 @@ from clickloom.functions import (
     agent_os,
     country_from_octet,
     decimal_text,
-    event_time,
     integer_text,
     ipv4_number,
     is_bot,
-    matched_bot_token,
     payload_value,
 )
 from clickloom.functions.addresses import loopback_from_number, private_from_number
@@ -27,18 +25,12 @@ from clickloom.functions.agents import bot_in_lowered, matched_token_in_lowered
 from clickloom.operators.frames import compute_once
 from clickloom.functions.addresses import UNKNOWN_COUNTRY
 from clickloom.operators.joins import bounded_broadcast, catalog_categories
-from clickloom.schema import EVENT_COLUMNS
 
 
 def flag_bots(df: DataFrame, col: str = "is_bot") -> DataFrame:
     return df.withColumn(col, is_bot("user_agent"))
 
 
-def with_event_time(df: DataFrame, col: str = "event_time") -> DataFrame:
-    """Add the event time (client clock) as an exact timestamp."""
-    return df.withColumn(col, event_time("client_timestamp"))
-
-
 def attach_category(df: DataFrame, catalog: DataFrame, out: str = "category_id") -> DataFrame:
     """Category of each event: the payload category, else the catalog category of the exact
     payload sku, else null.  The catalog is broadcast after a size check."""
@@ -150,7 +142,7 @@ def geoip_range_join(
     df: DataFrame, ranges: DataFrame, address: str = "ip_address", out: str = "country_code"
 ) -> DataFrame:
     """Country of each valid IPv4 address from disjoint inclusive ranges; Unknown otherwise."""
-    blocks = bounded_broadcast(range_blocks(ranges), max_rows=_MAX_RANGE_BLOCKS + ranges.count())
+    blocks = bounded_broadcast(range_blocks(ranges), max_rows=_MAX_RANGE_BLOCKS)
     ev = df.withColumn("__ip", ipv4_number(address)).withColumn("__ev_block", F.shiftright("__ip", _BLOCK_SHIFT))
     joined = ev.join(
         blocks,
@@ -161,10 +153,6 @@ def geoip_range_join(
     return joined.select(*keep, F.coalesce(F.col("__cc"), F.lit(UNKNOWN_COUNTRY)).alias(out))
 
 
-def event_columns(df: DataFrame) -> DataFrame:
-    return df.select(*EVENT_COLUMNS)
-
-
 def bot_traffic_by_token(df: DataFrame) -> DataFrame:
     """Daily bot traffic per flagging token: events, distinct agents, users and sessions.
 

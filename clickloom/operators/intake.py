@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.schema import EVENT_COLUMNS, REQUIRED_REQUEST_FIELDS
-from clickloom.sources.topic import parse_once
+from clickloom.sources.topic import as_only_element, parse_once
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 NOT_JSON, MISSING_FIELD, WRONG_TYPE = "not_json", "missing_field", "wrong_type"
@@ -32,12 +32,15 @@ def _any(conds) -> Column:
 def validate_documents(df: DataFrame, value: str = "message_value", keep: tuple[str, ...] = ()) -> DataFrame:
     """status, reason and the typed request fields of every document (null fields when rejected)."""
     raw = F.col(value)
+    # An object that repeats a field name is still an object; its last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = parse_once(
         df,
         keep,
-        F.struct(F.is_valid_utf8(raw).alias("__utf8"), F.try_parse_json(raw.cast("string")).alias("__v")),
+        F.struct(F.is_valid_utf8(raw).alias("__utf8"), F.try_parse_json(as_only_element(raw)).alias("__list")),
     )
-    v = F.col("__v")
+    # Text after the document would make a second element or no list at all.
+    v = F.when(F.try_variant_get("__list", "$[1]", "variant").isNull(), F.try_variant_get("__list", "$[0]", "variant"))
 
     def field(name: str) -> Column:
         return F.try_variant_get(v, f"$.{name}", "variant")
@@ -54,7 +57,7 @@ def validate_documents(df: DataFrame, value: str = "message_value", keep: tuple[
     ts_text = F.try_variant_get(field("client_timestamp"), "$", "string")
     ts_value = (
         F.when(ts_kind.isin(*_INTEGER_TYPES), F.try_variant_get(field("client_timestamp"), "$", "bigint"))
-        .when((ts_kind == "STRING") & ts_text.rlike(r"^[0-9]+$"), ts_text.try_cast("bigint"))
+        .when((ts_kind == "STRING") & ts_text.rlike(r"^[0-9]+\z"), ts_text.try_cast("bigint"))
     )
     payload_map = F.try_variant_get(field("payload"), "$", "map<string,variant>")
     payload_ok = field("payload").isNull() | (
@@ -126,16 +129,11 @@ def stamp_events(df: DataFrame, position: tuple[str, ...] = ("topic", "topic_par
     )
 
 
-def collector_intake(messages: DataFrame, position: tuple[str, ...] = ("topic", "topic_partition", "topic_offset")) -> DataFrame:
-    """Check and stamp every message: status, reason and the ten event fields."""
-    keep = tuple(dict.fromkeys(("topic_partition", "topic_offset") + position))
+def collector_intake(
+    messages: DataFrame, position: tuple[str, ...] = ("topic", "topic_partition", "topic_offset"), also: tuple[str, ...] = ()
+) -> DataFrame:
+    """Check and stamp every message: status, reason and the ten event fields, plus the ``also`` columns."""
+    keep = tuple(dict.fromkeys(("topic_partition", "topic_offset") + position + also))
     verdicts = validate_documents(messages, keep=keep)
     stamped = stamp_events(verdicts, position)
-    return stamped.select("topic_partition", "topic_offset", "status", "reason", *EVENT_COLUMNS)
-
-
-def split_intake(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted events, rejected documents with their reason) from ``collector_intake`` output."""
-    accepted = verdicts.where(F.col("status") == F.lit(ACCEPTED)).drop("status", "reason")
-    rejected = verdicts.where(F.col("status") == F.lit(REJECTED)).select("topic_partition", "topic_offset", "reason")
-    return accepted, rejected
+    return stamped.select("topic_partition", "topic_offset", "status", "reason", *EVENT_COLUMNS, *also)

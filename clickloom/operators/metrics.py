@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import decimal_text, event_time, integer_text, payload_value, salt_bucket
 from clickloom.functions.time import duration_ms
-from clickloom.operators.enrich import attach_category, human_only
+from clickloom.operators.enrich import attach_category, exclude_bots
 from clickloom.operators.joins import bounded_broadcast, catalog_categories
 from clickloom.schema import PRODUCT_COUNT_COLUMNS
 
@@ -29,7 +29,7 @@ def human_events(events: DataFrame, watermark: str | None = None) -> DataFrame:
 
     Bots are removed before the watermark so their clocks cannot advance it.
     """
-    df = human_only(events.where(F.col("client_timestamp").isNotNull())).withColumn(
+    df = exclude_bots(events.where(F.col("client_timestamp").isNotNull())).withColumn(
         "event_time", event_time("client_timestamp")
     )
     return df.withWatermark("event_time", watermark) if watermark else df
@@ -253,7 +253,7 @@ def gmv_by_minute(events: DataFrame, size: str = "1 minute", watermark: str | No
         df.groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.sum(decimal_text(payload_value("cart_value"))).alias("gmv"),
+            F.sum(decimal_text(payload_value("cart_value"), 28)).alias("gmv"),
         )
         .select(
             start.alias("window_start"),
@@ -272,7 +272,7 @@ def carted_units(events: DataFrame, size: str = "1 minute", watermark: str | Non
         df.groupBy(payload_value("sku").alias("product_id"), key)
         .agg(
             F.count(F.lit(1)).alias("cart_adds"),
-            F.coalesce(F.sum(integer_text(payload_value("quantity"), "int")), F.lit(0)).cast("bigint").alias(
+            F.coalesce(F.sum(integer_text(payload_value("quantity"), "bigint")), F.lit(0)).cast("bigint").alias(
                 "units_carted"
             ),
         )

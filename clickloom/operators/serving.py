@@ -30,7 +30,7 @@ def cache_profiles(cache: DataFrame) -> DataFrame:
         cache_integer(fields.getItem("event_count"), "int").alias("event_count"),
         cache_flag(fields.getItem("is_purchased")).alias("is_purchased"),
         cache_integer(last, "bigint").alias("last_active"),
-        F.when(last.rlike(r"^[+-]?[0-9]+$"), last.try_cast("bigint")).alias("last_activity_raw"),
+        F.when(last.rlike(r"^[+-]?[0-9]+\z"), last.try_cast("bigint")).alias("last_activity_raw"),
         fields.getItem("affinity_category").alias("affinity_category"),
     )
 

@@ -180,7 +180,8 @@ def features_as_of_requests(
     row with the largest running count so far (ties to the smallest category).
     Requests whose session was idle ``ttl_ms`` or more give no row.
     """
-    ev = events.where(F.col("session_id").isNotNull() & F.col("client_timestamp").isNotNull()).select(
+    asked = requests.where(F.col("session_id").isNotNull()).select("session_id").distinct()
+    ev = events.where(F.col("client_timestamp").isNotNull()).join(asked, "session_id", "left_semi").select(
         "session_id",
         F.col("client_timestamp").cast("bigint").alias("t_ms"),
         (F.col("client_timestamp") * F.lit(1000)).alias("t_us"),

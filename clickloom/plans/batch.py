@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import dedup, enrich, lateness, metrics, monitoring, serving, sessions
-from clickloom.sources.tables import read_click_events, read_table
+from clickloom.sources.tables import read_click_events, read_table, store
 from clickloom.functions.time import utc_millis
+from clickloom.session import run_folder
+from clickloom.sources.serving import write_sessions_by_user
 
 
 def product_counts_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def extract_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bot_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot rows with the agent token that flagged them."""
-    return enrich.bot_audit(read_click_events(spark, tables_dir))
+    return store(enrich.bot_audit(read_click_events(spark, tables_dir)), "bot_audit")
 
 
 def classify_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +128,10 @@ def deduplicated_product_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per (user, session id) closed by 30 idle minutes, bots included."""
-    return sessions.sessionize(read_click_events(spark, tables_dir))
+    completed = store(sessions.sessionize(read_click_events(spark, tables_dir)), "sessionize_events", "completed")
+    by_user = f"{run_folder(spark, 'sessionize_events')}/sessions_by_user"
+    write_sessions_by_user(completed, by_user)
+    return spark.read.schema(completed.schema).parquet(by_user)
 
 
 def deduplicated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,8 +207,12 @@ def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trending_from_salted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trending products read from the salted per-minute table."""
+    end = F.unix_millis(_ts(TRENDING_AS_OF))
+    t = F.col("client_timestamp")
+    # Every minute that starts in the hour lies in this range, so older dates are not read.
+    recent = read_click_events(spark, tables_dir).where((t >= end - 3_600_000) & (t < end + 60_000))
     return serving.trending_from_counts(
-        merge_salted_counts(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"), _ts(TRENDING_AS_OF)
+        metrics.merge_salted_counts(metrics.salted_product_counts(recent, 16)), read_table(spark, tables_dir, "product_catalog"), _ts(TRENDING_AS_OF)
     )
 
 
@@ -219,14 +228,14 @@ def trending_products_by_minute(spark: SparkSession, tables_dir: str) -> DataFra
 
 def route_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event with its arrival delay and route (timely or late)."""
-    return lateness.route_late_events(read_click_events(spark, tables_dir))
+    return store(lateness.route_late_events(read_click_events(spark, tables_dir)), "route_late_events", partition_by=("route",))
 
 
 def reconcile_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live per-minute counts over timely events corrected with the diverted late ones."""
     timely, late = lateness.split_late_events(read_click_events(spark, tables_dir))
     live = metrics.product_counts(timely.drop("delay_ms", "route"))
-    return lateness.reconcile_late_events(live, late)
+    return store(lateness.reconcile_late_events(live, late), "reconcile_late_events", "corrected")
 
 
 # ---- monitoring ----------------------------------------------------------------------------

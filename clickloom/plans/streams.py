@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickloom.functions.time import utc_millis
 from clickloom.operators import enrich, intake, metrics, monitoring
 from clickloom.schema import ENRICHED_SCHEMA, EVENT_COLUMNS, PRODUCT_COUNT_COLUMNS
 from clickloom.sources import archive, avro, serving
-from clickloom.sources.tables import read_click_events, read_table, stream_click_events, stream_table
-from clickloom.sources.topic import decode_events
-from clickloom.streaming import jobs
+from clickloom.sources.tables import read_click_events, read_table, store, stream_click_events, stream_table
+from clickloom.sources.topic import decode_encoded, decode_events, read_event_stream
+from clickloom.streaming import jobs, state
 from clickloom.streaming.runner import StreamFolders, await_all
 
 REPLAY_START = "2026-03-04T00:00:00Z"
 REPLAY_END = "2026-03-06T12:00:00Z"
 
+STORE_AS_OF = "2026-03-09T00:00:00Z"
+
+# Event fields that product counts read; the others are not parsed.
+COUNTED_FIELDS = ("event_type", "client_timestamp", "user_agent", "payload")
+
 _TOPIC_POSITION = ("topic_partition", "topic_offset")
 
 
@@ -157,21 +163,68 @@ def intake_and_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [
         "topic_partition", "topic_offset", *EVENT_COLUMNS, "is_bot", "country_code", "ingestion_timestamp",
     ]
-    accepted = serving.read_current(spark, f"{folders.sink()}/accepted", ["topic_partition", "topic_offset"])
+    accepted = serving.read_current(spark, f"{folders.sink()}/accepted", ["topic", "topic_partition", "topic_offset"])
     return accepted.select(*cols)
 
 
 def collector_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic document checked against the request model; accepted ones stamped."""
-    return intake.collector_intake(read_table(spark, tables_dir, "topic_records"))
+    verdicts = intake.collector_intake(read_table(spark, tables_dir, "topic_records"))
+    keyed = verdicts.withColumn("message_key", F.col("user_id").cast("binary"))
+    return store(keyed, "collector_intake", partition_by=("status",)).drop("message_key")
 
 
 def topic_to_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute human product counts straight from the raw topic messages."""
-    decoded = decode_events(read_table(spark, tables_dir, "topic_records"))
+    decoded = decode_events(read_table(spark, tables_dir, "topic_records"), fields=COUNTED_FIELDS)
     return metrics.product_counts(decoded)
 
 
+def _enriched_topic(spark: SparkSession, tables_dir: str, name: str) -> StreamFolders:
+    """Write the enriched topic from the raw one."""
+    folders = StreamFolders.fresh(spark, name)
+    messages = stream_table(spark, tables_dir, "topic_records", schema=_topic_schema(spark, tables_dir))
+    await_all(jobs.enrich_topic(messages, folders.sink(), folders.checkpoint()))
+    return folders
+
+
+def enriched_topic_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute human product counts from the enriched topic, by the bot flag stored in it."""
+    folders = _enriched_topic(spark, tables_dir, "enriched_topic_product_counts")
+    schema = spark.read.parquet(folders.sink()).schema
+    stored = read_event_stream(spark, "parquet", {"path": folders.sink()}, schema)
+    events = enrich.exclude_bots(decode_encoded(stored, _ENRICHED_OUT))
+    counts = metrics.product_counts(events, watermark=jobs.WATERMARK)
+    await_all(serving.upsert_stream(counts, folders.sink("counts"), folders.checkpoint("counts")))
+    return serving.read_current(spark, folders.sink("counts"), ["product_id", "window_start"], schema=counts.schema).select(*counts.columns)
+
+
+def enriched_topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched topic decoded again; fails unless it equals the enrichment of the raw topic."""
+    folders = _enriched_topic(spark, tables_dir, "enriched_topic_roundtrip")
+    written = spark.read.parquet(folders.sink()).withColumn("message_key", F.col("key").cast("string"))
+    decoded = store(decode_encoded(written, _ENRICHED_OUT, keep=("message_key",)), "enriched_topic_roundtrip", "decoded")
+    raw = enrich.enrich_events(decode_events(read_table(spark, tables_dir, "topic_records")))
+    # Maps cannot be compared as rows, so payloads are as sorted entries.
+    compared = [c for c in _ENRICHED_OUT.names if c not in ("ingestion_timestamp", "payload")]
+    rows = lambda df, key: df.groupBy(F.col(key).alias("message_key"), *compared, F.sort_array(F.map_entries("payload")).alias("payload")).count()
+    left, right = rows(decoded, "message_key"), rows(raw, "user_id")
+    if not (left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()):
+        raise ValueError("the enriched topic differs from the enrichment of the raw topic")
+    return decoded
+
+
+def session_store_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits in the live session store that were active in the two hours before an instant."""
+    folders = StreamFolders.fresh(spark, "session_store_expiry")
+    await_all(jobs.track_sessions(stream_click_events(spark, tables_dir), folders.sink(), folders.checkpoint()))
+    live = serving.read_live_store(
+        spark, folders.sink(), ["user_id", "session_id", "session_start_ts"], F.timestamp_millis(F.lit(utc_millis(STORE_AS_OF))),
+        schema=T._parse_datatype_string(state.OUTPUT_SCHEMA),
+    )
+    return live.drop("is_final")
+
+
 # ---- archive ----------------------------------------------------------------------------
 
 
@@ -207,8 +260,3 @@ def avro_events_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = StreamFolders.fresh(spark, "avro_events_roundtrip")
     avro.store_events(read_click_events(spark, tables_dir), folders.sink("avro"), folders.sink("quarantine"))
     return avro.read_avro(spark, folders.sink("avro")).select(*EVENT_COLUMNS)
-
-
-def bot_audit_to_sink(spark: SparkSession, tables_dir: str, path: str) -> None:
-    """Write the bot rows to their own audit table."""
-    enrich.bot_audit(read_click_events(spark, tables_dir)).write.mode("append").parquet(path)

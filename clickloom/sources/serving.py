@@ -9,8 +9,6 @@ batch therefore changes nothing, and a half-written batch is never read.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,10 +98,6 @@ def snapshot(spark: SparkSession, path: str, keys: list[str], schema=None) -> in
     return int(upto)
 
 
-def key_condition(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def write_sessions_by_user(sessions: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Completed visits laid out as the sessions-by-user table: by user, newest visit first.
 
@@ -124,6 +118,9 @@ def write_sessions_by_user(sessions: DataFrame, path: str, rows_per_file: int =
 def read_live_store(
     spark: SparkSession, path: str, keys: list[str], as_of, ttl_ms: int = 7_200_000, schema=None
 ) -> DataFrame:
-    """Current rows of a session store whose last activity is under ``ttl_ms`` before ``as_of``."""
+    """Current rows of a session store whose last activity is under ``ttl_ms`` before ``as_of``.
+
+    Entries without events are retired: their visit has another start by now.
+    """
     current = read_current(spark, path, keys, schema=schema)
-    return current.where(F.unix_millis(as_of) - F.col("last_activity_timestamp") < F.lit(ttl_ms))
+    return current.where("event_count > 0").where(F.unix_millis(as_of) - F.col("last_activity_timestamp") < F.lit(ttl_ms))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.schema import EVENT_SCHEMA
+from clickloom.session import run_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,6 +18,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def store(df: DataFrame, job: str, name: str = "rows", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a job's output under a fresh run folder of the shared storage and read it back."""
+    path = f"{run_folder(df.sparkSession, job)}/{name}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "click_events")
 

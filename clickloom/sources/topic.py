@@ -41,12 +41,28 @@ def parse_once(df: DataFrame, keep, parsed: Column) -> DataFrame:
     return compute_once(df, parsed, keep)
 
 
-def decode_events(df: DataFrame, value: str = "message_value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The ten event fields parsed from each message value, plus the ``keep`` columns."""
-    doc = F.from_json(F.col(value).cast("string"), WIRE_SCHEMA)
-    parsed = parse_once(df, keep, doc)
+def as_only_element(value: str | Column) -> Column:
+    """The text of a JSON document inside a list, so that text after the document shows."""
+    return F.concat(F.lit("["), (F.col(value) if isinstance(value, str) else value).cast("string"), F.lit("]"))
+
+
+def decode_events(
+    df: DataFrame, value: str = "message_value", keep: tuple[str, ...] = (), fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The event fields parsed from each message value, plus the ``keep`` columns.
+
+    ``fields`` names the event fields to parse (default: all ten).  Only a value that is one
+    JSON object in valid UTF-8 is an event; anything else gives nulls.
+    """
+    wire = T.StructType([f for f in WIRE_SCHEMA.fields if fields is None or f.name in fields])
+    docs = F.from_json(as_only_element(value), T.ArrayType(wire), {"allowSingleQuotes": "false"})
+    listed = compute_once(df, F.struct(F.when(F.is_valid_utf8(F.col(value)), docs).alias("__docs")), keep)
+    only = F.when(F.size("__docs") == 1, F.get("__docs", F.lit(0)))
+    parsed = parse_once(listed, keep, F.coalesce(only, F.from_json(F.lit("{}"), wire)))
     cols = []
     for f in EVENT_SCHEMA.fields:
+        if f.name not in wire.names:
+            continue
         c = F.col(f.name)
         cols.append((_json_string(c) if isinstance(f.dataType, T.StringType) else c).alias(f.name))
     return parsed.select(*keep, *cols)

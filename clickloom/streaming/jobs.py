@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.operators import dedup, enrich, intake, lateness, metrics, monitoring, sessions
+from clickloom.operators import dedup, enrich, intake, lateness, sessions
 from clickloom.sources import serving
 from clickloom.sources.topic import decode_events
 from clickloom.schema import ENRICHED_COLUMNS
@@ -60,15 +60,17 @@ def intake_topic(messages: DataFrame, sink: str, checkpoint: str, trigger=None)
     under that batch's id, so a retried batch replaces its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        verdicts = intake.collector_intake(batch).persist()
-        accepted = verdicts.where(F.col("status") == intake.ACCEPTED).drop("status", "reason")
+        verdicts = intake.collector_intake(batch, also=("topic", "message_key", "message_value", "append_time")).persist()
+        accepted = verdicts.where(F.col("status") == intake.ACCEPTED).drop("status", "reason", "message_key", "message_value", "append_time")
         enriched = accepted.withColumn("is_bot", enrich.is_bot("user_agent")).withColumn(
             "country_code", enrich.country_from_octet("ip_address")
         ).withColumn("ingestion_timestamp", F.current_timestamp())
         serving.write_batch(
             enriched.select(F.col("user_id").cast("binary").alias("key"), "*"), batch_id, f"{sink}/accepted"
         )
-        rejected = messages_rejected(batch, verdicts)
+        rejected = verdicts.where(F.col("status") == intake.REJECTED).select(
+            "topic", "topic_partition", "topic_offset", "message_key", "message_value", "append_time", "reason"
+        )
         serving.write_batch(rejected, batch_id, f"{sink}/rejected")
         verdicts.unpersist()
 
@@ -76,65 +78,6 @@ def intake_topic(messages: DataFrame, sink: str, checkpoint: str, trigger=None)
     return _start(w, trigger)
 
 
-def messages_rejected(batch: DataFrame, verdicts: DataFrame) -> DataFrame:
-    bad = verdicts.where(F.col("status") == intake.REJECTED).select("topic_partition", "topic_offset", "reason")
-    return batch.join(bad, ["topic_partition", "topic_offset"])
-
-
-# ---- windowed counters into serving tables ------------------------------------------
-
-
-def product_counts(events: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return serving.upsert_stream(metrics.product_counts(events, watermark=WATERMARK), table, checkpoint, trigger=trigger)
-
-
-def salted_product_counts(events: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return serving.upsert_stream(
-        metrics.salted_product_counts(events, watermark=WATERMARK), table, checkpoint, trigger=trigger
-    )
-
-
-def category_counts(events: DataFrame, catalog: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return serving.upsert_stream(
-        metrics.category_counts(events, catalog, watermark=WATERMARK), table, checkpoint, trigger=trigger
-    )
-
-
-def sliding_conversion(
-    events: DataFrame, catalog: DataFrame, table: str, checkpoint: str, trigger=None
-) -> StreamingQuery:
-    return serving.upsert_stream(
-        metrics.sliding_conversion(events, catalog, watermark=WATERMARK), table, checkpoint, trigger=trigger
-    )
-
-
-def gmv_by_minute(events: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return serving.upsert_stream(metrics.gmv_by_minute(events, watermark=WATERMARK), table, checkpoint, trigger=trigger)
-
-
-def carted_units(events: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return serving.upsert_stream(metrics.carted_units(events, watermark=WATERMARK), table, checkpoint, trigger=trigger)
-
-
-def ingest_throughput(events: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return serving.upsert_stream(
-        monitoring.ingest_throughput(events, watermark=WATERMARK), table, checkpoint, trigger=trigger
-    )
-
-
-def latency_percentiles(events: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return serving.upsert_stream(
-        monitoring.latency_percentiles_approx(events, watermark=WATERMARK), table, checkpoint, trigger=trigger
-    )
-
-
-def high_rate_sessions(events: DataFrame, table: str, checkpoint: str, limit: int = 30, trigger=None) -> StreamingQuery:
-    """Sessions over ``limit`` events a minute, upserted into an alert table as their count grows."""
-    return serving.upsert_stream(
-        monitoring.flag_high_rate_sessions(events, limit, watermark=WATERMARK), table, checkpoint, trigger=trigger
-    )
-
-
 # ---- row streams ------------------------------------------------------------------------
 
 
@@ -157,11 +100,6 @@ def route_late_events(events: DataFrame, timely_sink: str, late_sink: str, check
     return timely, late
 
 
-def bot_audit(events: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return _append_parquet(enrich.bot_audit(events), sink, checkpoint, trigger)
-
-
-
 def track_sessions(events: DataFrame, store: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Live session features upserted into a session store keyed by (user, session, start).
 

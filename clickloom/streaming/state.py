@@ -77,6 +77,11 @@ def _summaries(pdf: pd.DataFrame) -> list[dict]:
     return out
 
 
+def _retired(start: int) -> dict:
+    """A row without events, which takes the place of an entry that no visit has any more."""
+    return {"start": start, "end": start, "n": 0, "purchased": False, "cats": {}, "search": None, "cart": None}
+
+
 def _later(a, b):
     if a is None:
         return b
@@ -147,6 +152,7 @@ def _rows(key, sessions: list[tuple[dict, bool]]) -> pd.DataFrame:
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, gap_ms: int = GAP_MS) -> Iterator[pd.DataFrame]:
     open_sessions = json.loads(state.get[0]) if state.exists else []
+    told = {s["start"] for s in open_sessions}
     changed = False
     if not state.hasTimedOut:
         for pdf in batches:
@@ -158,6 +164,8 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, gap_ms: int
     closed = [s for s in open_sessions if s["end"] + gap_ms < watermark]
     still_open = [s for s in open_sessions if s["end"] + gap_ms >= watermark]
     rows = [(s, True) for s in closed]
+    # A visit that starts earlier now, or was joined to another, leaves its old entry behind.
+    rows += [(_retired(start), False) for start in sorted(told - {s["start"] for s in open_sessions})]
     if changed:
         rows += [(s, False) for s in still_open]
     if still_open:

@@ -3,7 +3,9 @@
 import contextlib
 import io
 
+from clickloom.operators.intake import collector_intake
 from clickloom.plans import batch, streams
+from clickloom.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -32,7 +34,7 @@ def test_replay_prunes_date_partitions(spark, sf_small):
 
 
 def test_no_python_outside_the_session_tracker(spark, sf_small):
-    for name in ("sessionize_events", "session_features", "serve_live_session_features", "category_funnel",
+    for name in ("deduplicated_sessions", "session_features", "serve_live_session_features", "category_funnel",
                  "trending_products_by_minute", "latency_percentiles", "deduplicate_checkouts"):
         plan = _plan(getattr(batch, name)(spark, sf_small))
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
@@ -47,13 +49,18 @@ def test_topic_messages_are_parsed_once(spark, sf_small):
     plan = _plan(streams.topic_to_product_counts(spark, sf_small))
     physical = plan[plan.index("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
     assert physical.count("from_json(") == 1
-    plan = _plan(streams.collector_intake(spark, sf_small))
+    plan = _plan(collector_intake(read_table(spark, sf_small, "topic_records")))
     physical = plan[plan.index("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
     assert physical.count("parseJson(") == 1
 
 
 def test_hot_key_paths_partition_by_key_and_hour(spark, sf_small):
-    for name in ("sessionize_events", "deduplicate_checkouts", "serve_live_session_features"):
+    for name in ("deduplicated_sessions", "deduplicate_checkouts", "serve_live_session_features"):
         plan = _plan(getattr(batch, name)(spark, sf_small))
         assert "hashpartitioning(__key" in plan and "__bucket" in plan, name
         assert "Window" in plan, name
+
+
+def test_trending_read_skips_older_dates(spark, sf_small):
+    plan = _plan(batch.trending_from_salted_counts(spark, sf_small))
+    assert "GreaterThanOrEqual(client_timestamp" in plan and "LessThan(client_timestamp" in plan

@@ -19,6 +19,10 @@ def _row(eid, seconds, sku="S", etype="page_view", user="u", session="s"):
     return (eid, user, session, etype, ms, ms, "1.2.3.4", "Mozilla/5.0", None, {"sku": sku})
 
 
+def counted(events):
+    return metrics.product_counts(events, watermark=jobs.WATERMARK)
+
+
 def _add_file(spark, tables, rows):
     spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(
         os.path.join(tables, "click_events.parquet")
@@ -36,7 +40,7 @@ def test_late_rows_follow_the_previous_watermark(spark, scratch):
     for rows in batches:
         _add_file(spark, tables, rows)
     # One file per micro-batch, in one run.
-    await_all(jobs.product_counts(stream_click_events(spark, tables, max_files_per_trigger=1), table, ckpt))
+    await_all(serving.upsert_stream(counted(stream_click_events(spark, tables, max_files_per_trigger=1)), table, ckpt))
     # 3630 and the first 60 count; in the last batch 60 and 3290 are behind the watermark, 3310 is not.
     assert _counts(spark, table) == {3600.0: 1, 60.0: 1, 3300.0: 1}
 
@@ -54,7 +58,7 @@ def test_restart_equals_uninterrupted_run(spark, scratch, sf_small):
         for i, part in enumerate(parts):
             _add_file(spark, tables, part)
             if stop_between or i == len(parts) - 1:
-                await_all(jobs.product_counts(stream_click_events(spark, tables), table, ckpt))
+                await_all(serving.upsert_stream(counted(stream_click_events(spark, tables)), table, ckpt))
         return sorted(serving.read_current(spark, table, KEYS).collect(), key=repr)
 
     restarted = run("restarted", True)
