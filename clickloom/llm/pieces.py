@@ -25,7 +25,7 @@ from clickloom.llm.words import RangeHash
 #: Words of more bytes are segmented one by one.
 TOGETHER_BYTES = 64
 #: Text segmented at once; words that repeat in it are segmented once.
-ENCODED_BYTES = 3 << 20
+ENCODED_BYTES = 1 << 20
 ENCODED = "pieces array<int>, piece_score double, nbest array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>"
 
 
