@@ -20,9 +20,9 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Format all conversations and report what a reader gets back from the output."""
-    read = chat.parse_conversations(chat.format_conversations(read_table(spark, tables_dir, "conversations")))
+def chat_texts(conversations: DataFrame) -> DataFrame:
+    """Format conversations and report what a reader gets back from the output."""
+    read = chat.parse_conversations(chat.format_conversations(conversations))
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
