@@ -50,7 +50,10 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
     drawn = rows.select("lang", draw.alias("draw"), F.substring("text", start, F.lit(chars)).alias("piece")).distinct()
-    ranked = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "piece"))).where(F.col("place") <= texts)
+    # First within parts of each language, so that no task gets a share of every other task's rows.
+    part, first = F.pmod("draw", F.lit(64)), lambda *by: F.row_number().over(Window.partitionBy(*by).orderBy("draw", "piece"))
+    some = drawn.withColumn("part", part).withColumn("place", first("lang", "part")).where(F.col("place") <= texts)
+    ranked = some.withColumn("place", first("lang")).where(F.col("place") <= texts)
     found: dict[str, list[str]] = {}
     for r in ranked.orderBy("lang", "place").collect():
         found.setdefault(r["lang"], []).append(r["piece"])
