@@ -3,7 +3,8 @@
 Every window of 400 bytes lies in one segment: a run of windows that share their least
 32-byte gram.  Equal windows have equal grams, so only segments of one gram can hold them.
 Segments that are equal as a whole are repeats; different segments of one gram are sorted
-together.  For that a Burrows-Wheeler transform of all of them is built column by column:
+together, or, where a passage stands in very many surroundings, their windows are counted
+by hash, which spreads over all tasks.  For sorting a Burrows-Wheeler transform of all of them is built column by column:
 each round puts one more symbol in front of every document and inserts the new suffixes into
 the sorted collection, whose order and common prefixes lie in files that are read and
 written from front to back.  A symbol is a block of 200 bytes, so two common symbols are a
@@ -32,6 +33,8 @@ GRAM_BYTES = 32
 SYMBOL_BYTES = 200
 #: Size of the table that marks the segments to sort, as a power of two.
 MARK_BITS = 27
+#: Most different segments of one gram that are sorted together.
+CROWD = 5_000
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, hashed: RangeHash) -> tuple[np.ndarray, ...]:
@@ -160,22 +163,60 @@ def _mark(gram: np.ndarray, content: np.ndarray, text_id: np.ndarray) -> np.ndar
     return mixed(mixed(gram.view(np.uint64), 1) + mixed(content.view(np.uint64), 2) + text_id.view(np.uint64))
 
 
+def _marked_segments(batch: pa.RecordBatch, text: str, table, crowded: bool) -> Iterator[tuple]:
+    """Bytes, their hashes, and start, windows, gram and content of the segments that the table marks.
+
+    ``crowded`` chooses between segments of the grams listed with the table and all others.
+    """
+    marks, crowds = table.value
+    for _, data, offsets in text_slices(batch, text):
+        hashed = RangeHash(data)
+        row, start, size, gram, content = segments(data, offsets, hashed)
+        names = _mark(gram, content, text_ids(offsets, hashed)[row])
+        some = np.flatnonzero(marked(marks, names) & (np.isin(gram, crowds) == crowded))
+        # Copies of one text mark the same segments; one of each is enough.
+        some = some[np.unique(names[some], return_index=True)[1]]
+        yield data, hashed, offsets[row[some]] + start[some], size[some], gram[some], content[some]
+
+
 def _read_marked(text: str, table):
-    """Task function: the bytes of the segments that the table marks."""
+    """Task function: the bytes of the segments to sort."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_slices(batch, text):
-                hashed = RangeHash(data)
-                row, start, size, gram, content = segments(data, offsets, hashed)
-                some = np.flatnonzero(marked(table.value, _mark(gram, content, text_ids(offsets, hashed)[row])))
-                whole, begin = data.tobytes(), offsets[row[some]] + start[some]
-                own = [whole[a:b] for a, b in zip(begin.tolist(), (begin + size[some] + REPEAT_BYTES - 1).tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(gram[some]), pa.array(content[some]), pa.array(own, pa.binary())], ["gram", "content", "bytes"])
+            for data, _, begin, size, gram, content in _marked_segments(batch, text, table, False):
+                whole = data.tobytes()
+                own = [whole[a:b] for a, b in zip(begin.tolist(), (begin + size + REPEAT_BYTES - 1).tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(content), pa.array(own, pa.binary())], ["gram", "content", "bytes"])
 
     return read
 
 
+def _read_windows(text: str, table):
+    """Task function: the hash of every window of the segments that are too many to sort."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashed, begin, size, gram, content in _marked_segments(batch, text, table, True):
+                first = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                at = np.repeat(begin, size) + first
+                columns = [np.repeat(gram, size), np.repeat(content, size), first, hashed(at, at + REPEAT_BYTES).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["gram", "content", "first", "window"])
+
+    return read
+
+
+def _counted_windows(windows: DataFrame) -> DataFrame:
+    """Repeated windows by their hashes: ranges of window numbers, as from sorting."""
+    # Tasks add up their own counts first, so a window that is everywhere is a few rows.
+    repeated = windows.groupBy("window").agg(F.count("*").alias("times")).where("times > 1").select("window")
+    own = windows.join(repeated, "window").groupBy("gram", "content").agg(F.sort_array(F.collect_set("first")).alias("firsts"))
+    # Numbers that follow each other differ from their places by the same amount.
+    each = own.select("gram", "content", F.posexplode("firsts").alias("place", "first"))
+    runs = each.groupBy("gram", "content", F.col("first") - F.col("place")).agg(F.min("first").alias("first"), (F.max("first") + 1).alias("end"))
+    return runs.select("gram", "content", "first", "end")
+
+
 def _sorted_together(table: pa.Table) -> pa.Table:
     """Repeated windows of the different segments of many grams: ranges of window numbers."""
     gram, content, first, end = [], [], [], []
@@ -202,15 +243,19 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     # The same segment may be counted for many copies of a text; tasks add up their own first.
     kinds = saved(found.groupBy("gram", "content").agg(F.count("*").alias("times"), F.min("text_id").alias("text_id")), "repeats")
-    mixed_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    partly = kinds.join(mixed_grams, "gram")
+    mixed_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    partly = kinds.join(mixed_grams.select("gram"), "gram")
+    crowds = np.array([r["gram"] for r in mixed_grams.where(F.col("kinds") > CROWD).select("gram").collect()], dtype=np.int64)
 
     def marks(batch: pa.RecordBatch) -> np.ndarray:
         return _mark(*(batch[c].to_numpy(zero_copy_only=False) for c in ("gram", "content", "text_id")))
 
-    table = spark.sparkContext.broadcast(mark_hashes(partly.select("gram", "content", "text_id"), marks, MARK_BITS))
+    table = spark.sparkContext.broadcast((mark_hashes(partly.select("gram", "content", "text_id"), marks, MARK_BITS), crowds))
     pieces = own.mapInArrow(_read_marked("text", table), "gram long, content long, bytes binary")
     ranges = saved(pieces.groupBy(F.pmod(F.xxhash64("gram"), F.lit(8 * parts)).alias("part")).applyInArrow(_sorted_together, "gram long, content long, first long, end long"), "repeats")
+    if len(crowds):
+        windows = own.mapInArrow(_read_windows("text", table), "gram long, content long, first long, window long")
+        ranges = ranges.union(saved(_counted_windows(windows), "repeats"))
 
     whole = kinds.where("times > 1").select("gram", "content", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("end"))
     hits = found.join(whole.union(ranges), ["gram", "content"]).select("text_id", (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.coalesce("end", "windows") + REPEAT_BYTES - 1).alias("b"))

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from clickloom.llm import repeats
 from clickloom.llm.repeats import REPEAT_BYTES, remove_repeats, repeated_windows
 
 
@@ -39,8 +40,7 @@ def test_sorted_collection_marks_all_repeated_windows():
         assert marks[: len(want)].tolist() == want and not marks[len(want) :].any()
 
 
-def test_removed_bytes_equal_brute_force(spark):
-    texts = made_texts(2, 90) + made_texts(3, 5) * 2 + [None, "a long tail " * 9000]
+def check_removal(spark, texts):
     raw = [(t or "").encode() for t in texts]
     seen = windows(raw)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("kept", F.lit("mine")).repartition(5)
@@ -55,5 +55,24 @@ def test_removed_bytes_equal_brute_force(spark):
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"]) == (len(t), sum(hit), len(bytes(hit).replace(b"\x00", b" ").split()))
 
 
+def test_removed_bytes_equal_brute_force(spark):
+    check_removal(spark, made_texts(2, 90) + made_texts(3, 5) * 2 + [None, "a long tail " * 9000])
+
+
+def test_passage_in_many_surroundings_is_not_sorted_in_one_task(spark, monkeypatch):
+    together = repeats._sorted_together
+
+    def few_together(table):
+        assert max(Counter(table["gram"].to_pylist()).values()) <= 12
+        return together(table)
+
+    monkeypatch.setattr(repeats, "CROWD", 12, raising=False)
+    monkeypatch.setattr(repeats, "_sorted_together", few_together)
+    rng = random.Random(6)
+    common = passages(rng, 1)[0] + passages(rng, 1)[0]
+    around = [passages(rng, 1)[0] + common + passages(rng, 1)[0] for _ in range(60)]
+    check_removal(spark, around + around[:3] * 20 + made_texts(7, 40))
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
