@@ -1,9 +1,9 @@
 """An n-gram language model as a trie of Elias-Fano levels, trained and read in parallel.
 
 Level 1 holds the hashes of all training words with their counts.  Each further level holds,
-for every n-gram of the level before, the words seen after it at least twice, as numbers
-that grow along the level; a word is looked up by successor search relative to its context.
-Probabilities are discounted and interpolated with shorter contexts, and kept in two bytes.
+for every n-gram of the level before, all words seen after it, as numbers that grow along the
+level; a word is looked up by successor search relative to its context.  Probabilities are
+discounted and interpolated with shorter contexts, and kept in two bytes.
 
 A level is built in parts, one for each range of contexts.  Parts are files in the shared
 folder of the cluster; executors fetch them once and map them into memory.
@@ -29,11 +29,12 @@ from clickloom.llm.words import LOWER, NOT_BLANK, RangeHash, text_slices, word_s
 ORDER = 3
 #: An n-gram of two or more words is kept from this count on; this much of each count is
 #: left to words not seen after the context.
-KEPT_COUNT, DISCOUNT = 2, 0.75
+KEPT_COUNT, DISCOUNT = 1, 0.75
 #: Tokens counted in a task before it passes its counts on.
 HELD_TOKENS = 6_000_000
-#: Steps of a stored log10 probability.
-STEPS = 8192
+#: Steps of a stored log10 probability; two bytes reach down to 1e-16, enough for a word seen
+#: once after a context seen 10^15 times.
+STEPS = 4096
 #: The token after the last word of each text, which also stands before the first.
 END = np.uint64(0x5E0F7E875E0F7E87 >> 1)
 
@@ -177,7 +178,7 @@ def _grow(docs: DataFrame, text: str, model: Model, parts: int) -> Model:
             part = tokens // np.uint64(width)
             return part, tokens - part * np.uint64(width)
         context, word, shorter = _places(trie, tokens, rows, depth)
-        # An n-gram is only seen twice if its last words are; the others are counted as one.
+        # An n-gram is seen no more often than its last words; if those are not kept, it is counted as one with others.
         word = np.where(shorter >= 0, word, n_words)
         there = context >= 0
         part = (context[there] // width).astype(np.uint64)

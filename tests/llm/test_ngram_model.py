@@ -68,6 +68,14 @@ def test_scores_equal_plain_counting(spark, order, parts):
         assert got[i]["score"] == pytest.approx(total, abs=0.01 * n)
 
 
+def test_word_pairs_and_triples_seen_once_count(spark):
+    frame = lambda texts: spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string")
+    # All words are seen once, so only longer n-grams can tell the texts apart.
+    held = frame(["a b c", "a b f", "a e c"])
+    triple, pair, none = (r["score"] for r in score(held, train(frame(["a b c", "d e f"]))).orderBy("i").collect())
+    assert triple > pair + 0.1 and pair > none + 0.1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "text string")
     one = spark.createDataFrame([("some text", "mine")], "text string, score string")
