@@ -5,13 +5,15 @@ Anything else that looks like an identifier is a candidate on which simple label
 regular expression, a gazetteer of words that announce credentials, and the punctuation
 around it.  Expectation-maximisation estimates how far each labeler can be trusted from how
 they agree over the whole corpus, and a logistic classifier trained on the outcome decides.
+Whatever follows a word that announces a credential or personal number is a candidate too,
+however short; such values vary too much to learn their looks, so the weighed votes decide.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,19 @@ _KEY_FORM = re.compile(r"(?:[0-9a-fA-F]{32,}|[A-Za-z]{2,6}[_-][A-Za-z0-9_-]{16,}
 #: Words that announce a credential or a personal number.
 ANNOUNCING = frozenset("token secret password passwd pwd apikey api_key key auth bearer credential login account iban passport ssn".split())
 _WORD = re.compile(r"[A-Za-z_]+")
+_GAP = r"""[\s"'`:=#(]{1,8}"""
+#: An announcing word, what may stand between, and the value: groups of digits, an IBAN in groups, or anything up to a blank.
+_ANNOUNCED = re.compile(
+    rf"(?<![a-z0-9])({'|'.join(sorted(ANNOUNCING, key=len, reverse=True))})((?:{_GAP}(?:number|no\.?|nr\.?|id|is|was)(?![a-z0-9])){{0,2}}{_GAP})"
+    r"""([0-9]{2,}+(?:[ -][0-9]{2,}+)+(?![a-z0-9])|(?-i:[A-Z]{2}[0-9]{2}(?:[ -][A-Z0-9]{4}){2,7}(?:[ -][A-Z0-9]{1,3})?(?![A-Za-z0-9]))|[^\s"'`<>(),;]++)""",
+    re.ASCII | re.IGNORECASE,
+)
+#: Usual values of announced numbers, without blanks and hyphens, and of all other credentials.
+_USUAL = {
+    "ssn": re.compile(r"[0-9]{9}"), "account": re.compile(r"[0-9]{6,18}"), "passport": re.compile(r"(?=.*[0-9]{2})[A-Za-z0-9]{6,9}"),
+    "iban": re.compile(r"[A-Za-z]{2}[0-9]{2}[A-Za-z0-9]{11,30}"), **dict.fromkeys(("password", "passwd", "pwd"), re.compile(r".{4,}")),
+}
+_USUAL_KEY = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z]).{8,}")
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -99,12 +114,36 @@ def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int
         yield start, end, (form, announced, around), features
 
 
+def announced_values(text: str) -> Iterator[tuple[int, int, tuple[int, ...]]]:
+    """Start, end and votes (1 for, 0 against) of each value that follows an announcing word."""
+    m = _ANNOUNCED.search(text)
+    while m:
+        value = m[3].rstrip(".:?")
+        if value:
+            plain = value.replace(" ", "").replace("-", "")
+            digits = sum("0" <= c <= "9" for c in plain)
+            form = int(digits >= 6 or 0 < digits < len(plain))
+            usual = int(bool(_USUAL.get(m[1].lower(), _USUAL_KEY).fullmatch(plain)))
+            around = int(any(c in m[2] for c in ":=\"'`"))
+            yield m.start(3), m.start(3) + len(value), (form, usual, around)
+        # A plain word may announce a value itself.
+        m = _ANNOUNCED.search(text, m.start(3) if value.isalpha() else m.end())
+
+
 @dataclass
 class SpanClassifier:
-    """Weights of the final decision; without weights nothing is added."""
+    """Weights of the final decision; without weights no long run is accepted.
+
+    ``announced`` holds the reliabilities of the votes on announced values.
+    """
 
     weights: np.ndarray | None
     reliability: np.ndarray | None = None
+    announced: np.ndarray = field(default_factory=lambda: np.full((3, 2), 0.8))
+
+    def accepts_announced(self, votes: tuple[int, ...]) -> bool:
+        """Whether the votes speak for a credential, taking both answers as equally likely before."""
+        return sum(np.log(yes / (1 - no)) if v else np.log((1 - yes) / no) for v, (no, yes) in zip(votes, self.announced)) > 0
 
     def accepts(self, features: tuple[int, ...]) -> bool:
         return self.weights is not None and float(_design(np.array([features])) @ self.weights) > 0
@@ -114,11 +153,12 @@ def _design(features: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), features / np.array([4, 4, 4, 1, 1])])
 
 
-def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 200, assumed: float = 5) -> tuple[np.ndarray, np.ndarray]:
     """Chance that each vote pattern means a credential, and the labelers' reliabilities.
 
     reliability[labeler, truth] is the chance of a right vote.  Labelers start as better than
-    chance, which settles which of the two classes is which.
+    chance, which settles which of the two classes is which; ``assumed`` votes, four of five of
+    them right, are counted in with each.
     """
     right, prior = np.full((votes.shape[1], 2), 0.8), 0.5
     for _ in range(rounds):
@@ -128,8 +168,8 @@ def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[
         chance = 1 / (1 + np.exp(np.clip(no - yes, -500, 500)))
         prior = (chance @ counts + 1) / (counts.sum() + 2)
         for truth, weight in ((1, chance * counts), (0, (1 - chance) * counts)):
-            # A few counted-in right votes keep the estimates off 0 and 1.
-            right[:, truth] = np.clip((weight @ (votes == truth) + 4) / (weight @ (votes >= 0) + 5), 0.05, 0.999)
+            # The assumed votes keep the estimates off 0 and 1.
+            right[:, truth] = np.clip((weight @ (votes == truth) + 0.8 * assumed) / (weight @ (votes >= 0) + assumed), 0.05, 0.999)
     return chance, right
 
 
@@ -144,26 +184,39 @@ def train_classifier(docs: DataFrame, text: str = "text") -> SpanClassifier:
             for _, data, offsets in text_slices(batch, text):
                 whole = data.tobytes()
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                    seen.update((*v, *f) for _, _, v, f in candidates(whole[a:b].decode()))
+                    own = whole[a:b].decode()
+                    seen.update((*v, *f) for _, _, v, f in candidates(own))
+                    seen.update(v for _, _, v in announced_values(own))
         yield pa.RecordBatch.from_arrays([pa.array([list(k) for k in seen], pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())], ["pattern", "n"])
 
     # Votes and features have few values each, so there are few patterns however many texts.
     rows = docs.select(f"`{text}`").mapInArrow(count, "pattern array<int>, n long").groupBy("pattern").agg(F.sum("n").alias("n")).orderBy("pattern").collect()
+    named, rows = [r for r in rows if len(r["pattern"]) == 3], [r for r in rows if len(r["pattern"]) > 3]
+    classifier = SpanClassifier(None)
+    if named:
+        # Most announcing words precede plain words, so real values are too few to judge the votes by alone.
+        counts = np.array([r["n"] for r in named], dtype=float)
+        classifier.announced = estimate(np.array([r["pattern"] for r in named]), counts, assumed=max(5, counts.sum()))[1]
     if not rows:
-        return SpanClassifier(None)
+        return classifier
     patterns, counts = np.array([r["pattern"] for r in rows]), np.array([r["n"] for r in rows], dtype=float)
     chance, right = estimate(patterns[:, :3], counts)
     x, share, weights = _design(patterns[:, 3:]), counts / counts.sum(), np.zeros(6)
     for _ in range(3000):
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= 0.6 * (x.T @ (share * (p - chance)) + 1e-3 * weights)
-    return SpanClassifier(weights, right)
+    return SpanClassifier(weights, right, classifier.announced)
 
 
 def all_spans(text: str, classifier: SpanClassifier) -> list[tuple[str, int, int]]:
     """Spans told by form, and accepted candidates that lie in none of them."""
     base = base_spans(text)
-    more = [("secret", a, b) for a, b, _, f in candidates(text) if classifier.accepts(f) and not any(s <= a and b <= e for _, s, e in base)]
+    found = {(a, b) for a, b, _, f in candidates(text) if classifier.accepts(f)} | {(a, b) for a, b, v in announced_values(text) if classifier.accepts_announced(v)}
+    more, done = [], 0
+    for a, b in sorted(found, key=lambda s: (s[0], -s[1])):
+        if b > done and not any(s <= a and b <= e for _, s, e in base):
+            more.append(("secret", a, b))
+            done = b
     return sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else base
 
 

@@ -54,6 +54,26 @@ def test_credentials_are_learned_without_labels(spark):
     assert masked[200]["text"] is None and masked[203]["text"] == "no data here"
 
 
+def test_short_values_after_announcing_words_are_masked(spark):
+    # Made-up values; the first five are of the usual forms.
+    cases = [
+        ("my password: hunter2 ok", "my password: [SECRET] ok"),
+        ("SSN 123-45-6789, born", "SSN [SECRET], born"),
+        ("passport no. C01X00T47.", "passport no. [SECRET]."),
+        ("from account 12345678 to", "from account [SECRET] to"),
+        ("IBAN DE89 3704 0044 0532 0130 00 please", "IBAN [SECRET] please"),
+        ('{"password": "swordfish"}', '{"password": "[SECRET]"}'),
+        ("login password is hunter2", "login password is [SECRET]"),
+    ]
+    plain = ["the key role of the account", "a password is required", "Key: points", "in his account 3 people", "passport control", "token " * 9, "key=" * 50_000]
+    docs = [(i, t) for i, (t, _) in enumerate(cases)] + [(100 + i, t) for i, t in enumerate(plain[:-1] * 200 + plain[-1:])]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for learned in (frame, frame.where("doc_id >= 100"), frame.limit(0)):
+        got = {r["doc_id"]: r["text"] for r in mask_personal_data(frame, train_classifier(learned)).collect()}
+        assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+        assert all(got[i] == t for i, t in docs[len(cases) : -1])
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(none, train_classifier(none)).count() == 0
