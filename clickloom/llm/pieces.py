@@ -12,7 +12,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,10 @@ from clickloom.llm.words import RangeHash
 
 #: Words of more bytes are segmented one by one.
 TOGETHER_BYTES = 64
+#: Segmentations found for each text, the best one included.
+NBEST = 5
+#: Words whose segmentations a task remembers.
+HELD_WORDS = 100_000
 #: Text segmented at once; words that repeat in it are segmented once.
 ENCODED_BYTES = 1 << 20
 ENCODED = "pieces array<int>, piece_score double, nbest array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>"
@@ -68,6 +72,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, nbest: int):
         self.v, self.nbest = vocabulary, nbest
+        self.held: dict[bytes, list[tuple[float, tuple[int, ...]]]] = {}
         self.known = {p: (int(i), float(s)) for p, i, s in zip(vocabulary.pieces, vocabulary.ids, vocabulary.scores)}
         self.longest = max(map(len, vocabulary.pieces))
         # Without this every text is one word.
@@ -117,6 +122,17 @@ class Encoder:
             for start, ids, x in edges[at]:
                 heapq.heappush(heap, (-(forward[start] + x + behind), next(tick), start, x + behind, (ids, tail)))
 
+    def _first_segmentations(self, word: bytes) -> list[tuple[float, tuple[int, ...]]]:
+        """One more than ``nbest`` segmentations; the same words are close calls in many texts."""
+        found = self.held.get(word)
+        if found is None:
+            found = list(islice(self.segmentations(word), self.nbest + 1))
+            if len(word) <= TOGETHER_BYTES:
+                if len(self.held) >= HELD_WORDS:
+                    self.held.clear()
+                self.held[word] = found
+        return found
+
     def _edges(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Start, length, id (-1 for plain bytes) and score of every piece in many words."""
         hashed = RangeHash(data)
@@ -249,11 +265,7 @@ class Encoder:
         """The segmentations after the best one, each as its changes to the best one."""
         choices = []
         for _, _, word, own in words:
-            found = []
-            for score, ids in self.segmentations(word):
-                found.append((score, ids))
-                if len(found) > self.nbest:
-                    break
+            found = self._first_segmentations(word)
             top = found[0][0]
             choices.append([(0.0, own), *((top - s, ids) for s, ids in found if ids != own)][: self.nbest])
         out, heap = [], [(0.0, (0,) * len(words), 0)]
@@ -267,7 +279,7 @@ class Encoder:
         return out[1:]
 
 
-def encode(docs: DataFrame, model_file: str | None = None, text: str = "text", nbest: int = 2) -> DataFrame:
+def encode(docs: DataFrame, model_file: str | None = None, text: str = "text", nbest: int = NBEST) -> DataFrame:
     """Add pieces, piece_score and nbest to each document.
 
     pieces are the ids of the most probable segmentation and piece_score is its log

@@ -37,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with the pieces of their texts and the next best segmentation."""
+    """All documents with the pieces of their texts and the next best segmentations."""
     return pieces.encode(docs)
 
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.llm.pieces import Encoder, Vocabulary, decode, default_model, encode
+from clickloom.llm.jobs import document_pieces
+from clickloom.llm.pieces import NBEST, Encoder, Vocabulary, decode, default_model, encode
 
 SMALL = Vocabulary([b" ", b"a", b"b", b"ab", b" a", b" ab", b"ba", b"  ", "é".encode(), "éa".encode()], np.arange(300, 310), -np.array([2.0, 2.5, 2.6, 3.1, 3.3, 3.9, 4.2, 3.0, 5.0, 5.5]), np.arange(256), -12.0)
 
@@ -61,6 +62,12 @@ def test_round_trip(spark):
     assert decode(encode(docs.limit(0))).count() == 0
 
 
+def test_documents_come_with_several_segmentations(spark, tmp_path):
+    spark.createDataFrame([(1, "several segmentations of one text"), (2, "")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    several, none = (r["scores"] for r in document_pieces(spark, str(tmp_path)).orderBy("doc_id").collect())
+    assert len(several) == NBEST > 2 and several == sorted(several, reverse=True) and none == [0.0]
+
+
 def test_known_pieces_of_the_default_model():
     import sentencepiece
 
