@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import decimal_text, event_time, integer_text, payload_value, salt_bucket
 from clickloom.functions.time import duration_ms
+from clickloom.functions.totals import exact_units, money
 from clickloom.operators.enrich import attach_category, exclude_bots
 from clickloom.operators.joins import bounded_broadcast, catalog_categories
 from clickloom.schema import PRODUCT_COUNT_COLUMNS
@@ -246,35 +247,38 @@ def sliding_conversion(
 
 
 def gmv_by_minute(events: DataFrame, size: str = "1 minute", watermark: str | None = None) -> DataFrame:
-    """Checkout count and summed cart value per window; gmv is null when no value is readable."""
+    """Checkout count and summed cart value per window.
+
+    gmv is null when no value is readable, or when the sum has more than 26 whole digits.
+    """
     df = human_events(events, watermark).where(_is(PURCHASE))
     key, start, end = tumbling_window(df, size)
     return (
         df.groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.sum(decimal_text(payload_value("cart_value"), 28)).alias("gmv"),
-        )
-        .select(
-            start.alias("window_start"),
-            end.alias("window_end"),
-            "order_count",
-            F.col("gmv").cast("decimal(28,2)").alias("gmv"),
+            money(decimal_text(payload_value("cart_value"), 28)).alias("gmv"),
         )
+        .select(start.alias("window_start"), end.alias("window_end"), "order_count", "gmv")
     )
 
 
 def carted_units(events: DataFrame, size: str = "1 minute", watermark: str | None = None) -> DataFrame:
-    """Cart adds and carted units per sku and window (cart rows need a sku)."""
+    """Cart adds and carted units per sku and window (cart rows need a sku).
+
+    units_carted is null when the sum is beyond a bigint.
+    """
+    return _exact_carted_units(events, size, watermark).withColumn("units_carted", F.col("units_carted").try_cast("bigint"))
+
+
+def _exact_carted_units(events: DataFrame, size: str, watermark: str | None = None) -> DataFrame:
     df = human_events(events, watermark).where(_is(CART_ADD) & payload_value("sku").isNotNull())
     key, start, end = tumbling_window(df, size)
     return (
         df.groupBy(payload_value("sku").alias("product_id"), key)
         .agg(
             F.count(F.lit(1)).alias("cart_adds"),
-            F.coalesce(F.sum(integer_text(payload_value("quantity"), "bigint")), F.lit(0)).cast("bigint").alias(
-                "units_carted"
-            ),
+            exact_units(integer_text(payload_value("quantity"), "bigint")).alias("units_carted"),
         )
         .select(
             "product_id",
@@ -290,9 +294,10 @@ def inventory_burn(events: DataFrame, catalog: DataFrame, size: str = "1 minute"
     """Carted units per product and minute with a running total and the stock left.
 
     The running total is a window over one product's minutes, whose count is bounded
-    by the time span, not by the event volume.
+    by the time span, not by the event volume.  Totals are kept exact and given as null
+    where they are beyond a bigint.
     """
-    per_minute = carted_units(events, size)
+    per_minute = _exact_carted_units(events, size)
     running = Window.partitionBy("product_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     stock = bounded_broadcast(
         catalog.select(F.col("product_id").alias("stock_sku"), F.col("units_in_stock"))
@@ -305,9 +310,9 @@ def inventory_burn(events: DataFrame, catalog: DataFrame, size: str = "1 minute"
             "window_start",
             "window_end",
             "cart_adds",
-            "units_carted",
-            "running_units",
-            (F.col("units_in_stock") - F.col("running_units")).alias("remaining_units"),
+            F.col("units_carted").try_cast("bigint").alias("units_carted"),
+            F.col("running_units").try_cast("bigint").alias("running_units"),
+            (F.col("units_in_stock") - F.col("running_units")).try_cast("bigint").alias("remaining_units"),
         )
     )
 

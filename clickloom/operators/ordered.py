@@ -88,8 +88,9 @@ def with_running(
     order: list[str],
     specs: list[tuple[str, Column, str]],
     bucket: Column | None,
+    backward: bool = False,
 ) -> DataFrame:
-    """Add running aggregates over this and all earlier rows of the key.
+    """Add running aggregates over this and all earlier rows of the key, or all later ones if ``backward``.
 
     ``specs`` are (output name, value column, kind) with kind ``sum``, ``max`` or
     ``min``.  Each is computed per (key, bucket) and combined with the aggregate
@@ -97,7 +98,9 @@ def with_running(
     task ever sorts a whole key.
     """
     df, added = _ensure(df, keys, bucket)
-    within = Window.partitionBy(KEY, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A frame that ends at the last row is evaluated anew for each row, so later rows are made earlier ones.
+    sorted_by = [F.col(c).desc() if backward else F.col(c).asc() for c in (*order, BUCKET)]
+    within = Window.partitionBy(KEY, BUCKET).orderBy(*sorted_by[:-1]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     names = [f"__v{i}" for i in range(len(specs))]
     valued = df.select("*", *[v.alias(n) for n, (_, v, _) in zip(names, specs)])
     local = valued.select(
@@ -106,7 +109,7 @@ def with_running(
     per_bucket = valued.groupBy(KEY, BUCKET).agg(
         *[_LOCAL[kind](n).alias(f"{n}_bucket") for n, (_, _, kind) in zip(names, specs)]
     )
-    earlier = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(KEY).orderBy(sorted_by[-1]).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
         KEY,
         BUCKET,

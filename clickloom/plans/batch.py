@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators import dedup, enrich, lateness, metrics, monitoring, serving, sessions
+from clickloom.operators import audience, carts, dedup, enrich, lateness, metrics, monitoring, searches, serving, sessions
 from clickloom.sources.tables import read_click_events, read_table, store
 from clickloom.functions.time import utc_millis
 from clickloom.session import run_folder
@@ -271,3 +271,41 @@ def late_event_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bot_traffic_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bot traffic per flagging token."""
     return enrich.bot_traffic_by_token(read_click_events(spark, tables_dir))
+
+
+# ---- shoppers ------------------------------------------------------------------------------
+
+
+def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each checkout bought, from the cart adds before it."""
+    return carts.order_lines(read_click_events(spark, tables_dir))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in the carts of sessions that went idle without checking out."""
+    return carts.abandoned_carts(read_click_events(spark, tables_dir), _ts(LIVE_AS_OF))
+
+
+def carted_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the ten products most often carted in the same sessions."""
+    return carts.carted_together(read_click_events(spark, tables_dir))
+
+
+def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search term, how often a product view or cart add followed."""
+    return searches.search_click_through(read_click_events(spark, tables_dir))
+
+
+def _daily_visitors(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    events, ranges = read_click_events(spark, tables_dir), read_table(spark, tables_dir, "geo_ranges")
+    return store(audience.daily_visitors(events, ranges), job, "visitors")
+
+
+def daily_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, sessions, page views and purchases per day, country and device."""
+    return audience.daily_audience(_daily_visitors(spark, tables_dir, "daily_audience"))
+
+
+def audience_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per country over one, three and seven days up to each day."""
+    return audience.audience_reach(_daily_visitors(spark, tables_dir, "audience_reach"))
