@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, pieces, repeats, sharding, vectors
+from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, pieces, repeats, sharding, turn_repair, vectors
 from clickloom.sources.tables import read_table
 
 
@@ -97,3 +97,16 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without passages of 400 bytes that occur twice."""
     left = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults of every conversation in ``ids`` and the edits that repair it; one without turns needs none."""
+    found = turn_repair.repair_conversations(turns)
+    numbers = [c for c in found.columns if c not in ("conv_id", "audit", "turns")]
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    told = found.select(F.col("conv_id").alias("found_id"), *numbers, "audit", said.alias("said"))
+    every = ids.select("conv_id").distinct().join(told, F.col("conv_id").eqNullSafe(F.col("found_id")), "left")
+    return every.select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("said", F.lit("")), 256).alias("repaired_sha256"),
+    )
