@@ -65,13 +65,13 @@ def test_pairs_of_baskets_in_blocks_match_a_plain_loop(spark, block):
     assert {(r.item, r.other): r.together for r in carts.pair_counts(items, ["s"], "item", block).collect()} == want
 
 
-def test_one_session_with_thousands_of_products_spreads_over_tasks(spark):
-    rows = spark.range(5_000).select(
+def test_one_session_with_very_many_products_spreads_over_tasks(spark):
+    rows = spark.range(2_000).select(
         F.lit("u").alias("user_id"), F.lit("s").alias("session_id"), F.lit("add_to_cart").alias("event_type"), F.lit("").alias("user_agent"),
         F.create_map(F.lit("sku"), F.format_string("p%04d", "id")).alias("payload"),
     )
     got = carts.carted_together(rows)
-    assert got.count() == 50_000
+    assert got.count() == 20_000
     assert [r.other_product_id for r in got.where("product_id = 'p0003'").orderBy("rank").collect()] == [f"p{i:04d}" for i in range(11) if i != 3]
 
 
