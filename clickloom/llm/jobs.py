@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, pieces, repeats, sharding, turn_repair, vectors
+from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, pieces, repeats, sharding, spellings, turn_repair, vectors
 from clickloom.sources.tables import read_table
 
 
@@ -110,3 +110,8 @@ def conversation_repairs(turns: DataFrame, ids: DataFrame) -> DataFrame:
         "conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers], F.coalesce("audit", F.lit("")).alias("audit"),
         F.sha2(F.coalesce("said", F.lit("")), 256).alias("repaired_sha256"),
     )
+
+
+def document_spellings(docs: DataFrame) -> DataFrame:
+    """Spelling variants among all longer words of the documents, each with its usual form."""
+    return spellings.group_spellings(spellings.count_words(docs))
