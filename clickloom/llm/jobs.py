@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, personal_data, pieces, repeats, sharding, spellings, turn_repair, vectors
+from clickloom.llm import chat, decontamination, language, near_copies, ngram_model, packing, personal_data, pieces, repeats, sharding, spellings, turn_repair, vectors
 from clickloom.sources.tables import read_table
 
 
@@ -115,3 +115,9 @@ def conversation_repairs(turns: DataFrame, ids: DataFrame) -> DataFrame:
 def document_spellings(docs: DataFrame) -> DataFrame:
     """Spelling variants among all longer words of the documents, each with its usual form."""
     return spellings.group_spellings(spellings.count_words(docs))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as tokens in as few sequences of 1024 as the search finds."""
+    pieces = packing.cut_documents(read_table(spark, tables_dir, "documents"))
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
