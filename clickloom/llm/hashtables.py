@@ -14,8 +14,9 @@ PARTS = 64
 def count_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """How often each value of the lowest ``bits`` of the hashes occurs, as ``finish`` puts it.
 
-    Each task counts its rows in one table; the tables are added up in parts.  The result has
-    the same size whatever the input, so it can be sent to every executor.
+    Each task counts its rows in one table, up to 255 of a value, so that the table is short to
+    send; the tables are added up in parts.  The result has the same size whatever the input, so
+    it can be sent to every executor.
     """
     size = 1 << bits
 
@@ -25,13 +26,13 @@ def count_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.n
             for own in hashes(batch):
                 places, n = np.unique(own & np.uint64(size - 1), return_counts=True)
                 total[places] += n.astype(np.uint32)
-        parts = np.split(total, PARTS)
+        parts = np.split(np.minimum(total, 255).astype(np.uint8), PARTS)
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(size // PARTS, dtype=np.uint64)
         for x in table["counts"]:
-            total += np.frombuffer(x.as_buffer(), np.uint32)
+            total += np.frombuffer(x.as_buffer(), np.uint8)
         return pa.table({"part": table["part"][:1], "counts": pa.array([finish(total).tobytes()], pa.binary())})
 
     rows = df.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()

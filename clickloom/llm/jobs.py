@@ -85,10 +85,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document into pieces, decode it again and report both, with the scores of the best segmentations."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    back = pieces.decode(pieces.encode(docs))
+    scores = F.concat(F.array("piece_score"), F.transform("nbest", lambda b: b["score"]))
+    back = pieces.decode(pieces.encode(docs).select("doc_id", "text", "pieces", "piece_score", scores.alias("scores")))
     return back.select(
         "doc_id", F.size(F.coalesce("pieces", F.array())).cast("long").alias("n_pieces"), F.sha2(F.array_join("pieces", ","), 256).alias("pieces_sha256"),
-        "piece_score", F.get("nbest", F.lit(0))["score"].alias("second_score"), F.concat(F.array("piece_score"), F.col("nbest")["score"]).alias("scores"),
+        "piece_score", F.get("scores", F.lit(1)).alias("second_score"), "scores",
         F.col("text").eqNullSafe(F.col("decoded")).alias("restored"),
     )
 

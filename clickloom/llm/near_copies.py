@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.components import connected_components
@@ -26,6 +27,10 @@ SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
 ORDERS = 3
 #: Size of the table of shingle counts, as a power of two.
 COUNTER_BITS = 22
+#: Nodes whose sets a task remembers, so that copies beside each other are looked up once.
+SEEN_NODES = 1_000_000
+#: Bytes of text whose sets are compared at once.
+COMPARED_BYTES = 1 << 21
 
 
 def sets_of(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -69,17 +74,26 @@ def node_of(shingles: np.ndarray, classes: np.ndarray) -> int:
 
 
 def _marked(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, classes) -> DataFrame:
-    """(doc_id, node, n, tokens): the set's name, size and prefix under the first order."""
+    """(doc_id, node, n, tokens): the set's name, size and prefix under the first order.
+
+    Copies of a text in the same task have no tokens, as those of one stand for all.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = classes.value
+        table, seen = classes.value, set()
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = sets_of(data, offsets, width)
-                tokens = [prefix(s, table, 0, percent).view(np.int64) for s in sets]
+                nodes = [node_of(s, table) for s in sets]
+                tokens = []
+                for node, own in zip(nodes, sets):
+                    tokens.append(prefix(own[:0] if node in seen else own, table, 0, percent).view(np.int64))
+                    seen.add(node)
+                if len(seen) > SEEN_NODES:
+                    seen.clear()
                 ends = np.cumsum([0, *map(len, tokens)])
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(rows.schema.get_field_index("doc_id")), pa.array([node_of(s, table) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    rows.column(rows.schema.get_field_index("doc_id")), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens))),
                 ], ["doc_id", "node", "n", "tokens"])
 
@@ -87,22 +101,29 @@ def _marked(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, c
     return own.mapInArrow(mark, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, node long, n long, tokens array<long>")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int, classes) -> DataFrame:
-    """Each pair of nodes with the size of what their sets share, or 0 if an order rules it out."""
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, classes) -> DataFrame:
+    """Each pair of nodes with the sizes of their sets and of what these share, or 0 if an order rules it out."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = classes.value
+        table, unpack = classes.value, zstandard.ZstdDecompressor().decompress
+        meets = lambda one, other: all(np.isin(prefix(one, table, k, percent), prefix(other, table, k, percent)).any() for k in range(1, ORDERS))
         for batch in batches:
-            shared = []
-            for one, other in zip(batch["shingles"], batch["others"]):
-                one, other = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
-                meets = all(np.isin(prefix(one, table, k, percent), prefix(other, table, k, percent)).any() for k in range(1, ORDERS))
-                shared.append(len(np.intersect1d(one, other, assume_unique=True)) if meets else 0)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["n"], batch["m"], pa.array(shared, pa.int64())], ["a", "b", "n", "m", "shared"])
-
-    one = sets.select(F.col("node").alias("a"), "n", "shingles")
-    other = sets.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("shingles").alias("others"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "n", "m", "shingles", "others").mapInArrow(compare, "a long, b long, n long, m long, shared long")
+            start = 0
+            while start < len(batch):
+                held, size, row = [], 0, start
+                while row < len(batch) and (row == start or size < COMPARED_BYTES):
+                    held += [unpack(batch["packed"][row].as_buffer()), unpack(batch["packed_"][row].as_buffer())]
+                    size, row = size + len(held[-1]) + len(held[-2]), row + 1
+                sets = sets_of(np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held)]), width)
+                pairs = list(zip(sets[::2], sets[1::2]))
+                shared = [len(np.intersect1d(one, other, assume_unique=True)) if meets(one, other) else 0 for one, other in pairs]
+                columns = [[len(one) for one, _ in pairs], [len(other) for _, other in pairs], shared]
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(start, row - start) for c in "ab"), *(pa.array(c, pa.int64()) for c in columns)], ["a", "b", "n", "m", "shared"])
+                start = row
+
+    one = texts.select(F.col("node").alias("a"), "packed")
+    other = texts.select(F.col("node").alias("b"), F.col("packed").alias("packed_"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "packed", "packed_").mapInArrow(compare, "a long, b long, n long, m long, shared long")
 
 
 def group_near_copies(
@@ -120,19 +141,17 @@ def group_near_copies(
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(frequency_classes(docs, text, width))
     marked = saved(_marked(docs, doc_id, text, width, percent, classes), "near-copies")
-    rows = marked.where("n > 0").select("node", "n", F.posexplode("tokens").alias("i", "token"))
-    # With a partner at least as large, the smaller set shares one of even fewer tokens.
-    early = F.col("i") * (100 + percent) <= F.col("n") * (100 - percent)
-    shared = rows.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.max(early).alias("early")).where("least != most and early").select("token", "least")
-    met = saved(rows.join(shared, "token").distinct(), "near-copies")
-
-    sets = saved(_sets_of_nodes(docs, doc_id, text, width, classes, marked, met), "near-copies")
+    rows = marked.where("n > 0").select("node", F.col("n").cast("int").alias("n"), F.posexplode("tokens").alias("i", "token"))
+    alike = Window.partitionBy("token")
+    ends = [F.min("node").over(alike).alias("least"), F.max("node").over(alike).alias("most"), F.max(_early(percent)).over(alike).alias("early")]
+    met = saved(rows.select("*", *ends).where("least != most and early").select("token", "node", "n", "i", "least").distinct(), "near-copies")
+    texts = saved(_texts_of_nodes(docs, doc_id, text, width, classes, marked, met), "near-copies")
     close = F.col("shared") * (100 + percent) >= percent * (F.col("n") + F.col("m"))
 
-    stars = saved(_compared(met.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), sets, percent, classes), "near-copies")
+    stars = saved(_compared(met.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), texts, width, percent, classes), "near-copies")
     links = stars.where(close).select("a", "b")
     groups = connected_components(links)
-    more = saved(_compared(_open_pairs(met, stars, groups, percent), sets, percent, classes).where(close).select("a", "b"), "near-copies")
+    more = saved(_compared(_open_pairs(met, stars, groups, percent), texts, width, percent, classes).where(close).select("a", "b"), "near-copies")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
@@ -141,31 +160,39 @@ def group_near_copies(
     return placed.join(names, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _sets_of_nodes(docs: DataFrame, doc_id: str, text: str, width: int, classes, marked: DataFrame, met: DataFrame) -> DataFrame:
-    """(node, n, shingles) for the nodes that met another, read again from one text of each."""
+def _early(percent: int, i: str = "i", n: str = "n") -> Column:
+    """Whether a token stands early enough in a set to be the first that a similar set, at least as large, shares."""
+    return F.col(i) * (100 + percent) <= F.col(n) * (100 - percent)
+
+
+def _texts_of_nodes(docs: DataFrame, doc_id: str, text: str, width: int, classes, marked: DataFrame, met: DataFrame) -> DataFrame:
+    """(node, packed): one compressed text of each node that met another; sets are several times as large."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = classes.value
+        table, pack, seen = classes.value, zstandard.ZstdCompressor(level=1).compress, set()
         for batch in batches:
             for _, data, offsets in text_slices(batch, "text"):
-                sets = [s for s in sets_of(data, offsets, width) if len(s)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([node_of(s, table) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                ], ["node", "n", "shingles"])
+                found = {node_of(s, table): (a, b) for s, a, b in zip(sets_of(data, offsets, width), offsets[:-1].tolist(), offsets[1:].tolist()) if len(s)}
+                new = [node for node in found if node not in seen]
+                seen.update(new)
+                packed = [pack(data[slice(*found[node])].tobytes()) for node in new]
+                yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array(packed, pa.binary())], ["node", "packed"])
 
     wanted = met.select("node").distinct()
     ids = marked.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("wanted_id")).select("wanted_id").distinct()
     own = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    found = own.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text").mapInArrow(read, "node long, n long, shingles binary")
-    return found.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles")).join(wanted, "node", "left_semi")
+    found = own.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text").mapInArrow(read, "node long, packed binary")
+    # Rows that share an id may bring a node again, or one that met no other.
+    return found.dropDuplicates(["node"]).join(wanted, "node", "left_semi")
 
 
 def _open_pairs(met: DataFrame, stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a token and may be similar, but are in different groups so far.
 
-    Most documents of a token are in the group of its least node; only the others are paired.
-    A pair is left out when its token stands too late in either set for enough to follow, or
-    when the distances of both to the least node differ by more than similar sets can.
+    Most documents of a token are in the group of its least node; only the others are paired
+    with all.  The smaller set must have the token early.  A pair is left out when its token
+    stands too late in either set for enough to follow, or when the distances of both to the
+    least node differ by more than similar sets can.
     """
     distance = stars.where("shared > 0").select(F.col("a").alias("node"), F.col("b").alias("least"), (1 - F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))).alias("far"))
     main = groups.select(F.col("node").alias("least"), F.col("component").alias("main"))
@@ -173,10 +200,16 @@ def _open_pairs(met: DataFrame, stars: DataFrame, groups: DataFrame, percent: in
         "token", "node", "n", "i", F.when(F.col("node") == F.col("least"), 0.0).otherwise(F.col("far")).alias("far"),
         F.coalesce("component", "node").alias("component"), F.coalesce("main", "least").alias("main"),
     )
-    other = own.where("component != main").select("token", *[F.col(c).alias(f"{c}_") for c in ("node", "n", "i", "far", "component")])
+    outside = F.col("component") != F.col("main")
     enough = F.least(F.col("n") - F.col("i"), F.col("n_") - F.col("i_")) * (100 + percent) >= percent * (F.col("n") + F.col("n_"))
     near = F.coalesce(F.abs(F.col("far") - F.col("far_")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    return own.join(other, "token").where((F.col("component") != F.col("component_")) & enough & near).select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")).distinct()
+
+    def pairs(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        other = larger.select("token", *[F.col(c).alias(f"{c}_") for c in ("node", "n", "i", "far", "component")])
+        met = smaller.where(_early(percent)).join(other, "token").where((F.col("n") <= F.col("n_")) & (F.col("component") != F.col("component_")) & enough & near)
+        return met.select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b"))
+
+    return pairs(own, own.where(outside)).union(pairs(own.where(outside), own)).distinct()
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:

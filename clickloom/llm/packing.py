@@ -33,7 +33,7 @@ from clickloom.llm.words import text_slices
 CAPACITY, END_ID = 1024, 2
 #: How byte-level vocabularies split a text before they merge.  Runs of blanks at the end come first, as they need no search.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A long run of blanks before a word.  The split has an edge before its last blank anyway, and would search the run in vain.
 _LONG_BLANKS = re.compile(f"[{_WHITE}]{{10000,}}(?=[^{_WHITE}])")
 

@@ -29,7 +29,9 @@ NBEST = 5
 #: Words whose segmentations a task remembers.
 HELD_WORDS = 100_000
 #: Text segmented at once; words that repeat in it are segmented once.
-ENCODED_BYTES = 1 << 20
+ENCODED_BYTES = 1 << 18
+#: Pieces decoded at once.
+DECODED_PIECES = 1 << 18
 ENCODED = "pieces array<int>, piece_score double, nbest array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>"
 
 
@@ -302,6 +304,16 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose lists have about ``most`` items in all; a longer list is a run of its own."""
+    ends = np.asarray(batch[column].offsets, dtype=np.int64)
+    row = 0
+    while row < len(batch):
+        to = max(row + 1, int(np.searchsorted(ends, ends[row] + most, side="right")) - 1)
+        yield batch.slice(row, to - row)
+        row = to
+
+
 def decode(encoded: DataFrame, model_file: str | None = None, pieces: str = "pieces", into: str = "decoded") -> DataFrame:
     """Add the text that the pieces spell.  Null pieces give null, unknown ids nothing."""
     v = Vocabulary.load(model_file or default_model())
@@ -313,7 +325,7 @@ def decode(encoded: DataFrame, model_file: str | None = None, pieces: str = "pie
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, ends = table.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, pieces, DECODED_PIECES)):
             lists = batch[pieces]
             ids = np.clip(lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False), -1, len(ends) - 2)
             size = ends[ids + 1] - ends[ids]

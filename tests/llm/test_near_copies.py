@@ -2,10 +2,13 @@
 
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.llm.components import connected_components
+from clickloom.llm import near_copies
 from clickloom.llm.near_copies import group_near_copies, keep_one_of_each
 
 
@@ -71,3 +74,14 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, node string")
     assert sorted(keep_one_of_each(docs).collect(), key=str) == sorted((r for r in docs.collect() if r["doc_id"] != 3), key=str)
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_many_texts_behind_one_passage(spark):
+    """Made-up texts: one passage of 40 words and five words of their own, too few to link, in 40,000 documents."""
+    passage = F.lit(" ".join(f"w{i}" for i in range(40)))
+    own = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(4)), lambda k: F.concat(F.lit("o"), F.xxhash64("id", k).cast("string"))), " ")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", passage, own).alias("text"))
+    began = time.monotonic()
+    found = near_copies.group_near_copies(docs)
+    assert found.where("doc_id != component_id").isEmpty()
+    assert time.monotonic() - began < 60
