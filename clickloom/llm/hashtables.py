@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 PARTS = 64
@@ -21,18 +22,18 @@ def count_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.n
     size = 1 << bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.uint32)
+        total, pack = np.zeros(size, dtype=np.uint32), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for own in hashes(batch):
                 places, n = np.unique(own & np.uint64(size - 1), return_counts=True)
                 total[places] += n.astype(np.uint32)
         parts = np.split(np.minimum(total, 255).astype(np.uint8), PARTS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([pack(x.tobytes()) for x in parts], pa.binary())], ["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(size // PARTS, dtype=np.uint64)
         for x in table["counts"]:
-            total += np.frombuffer(x.as_buffer(), np.uint8)
+            total += np.frombuffer(zstandard.decompress(x.as_buffer()), np.uint8)
         return pa.table({"part": table["part"][:1], "counts": pa.array([finish(total).tobytes()], pa.binary())})
 
     rows = df.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()

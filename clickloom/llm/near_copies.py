@@ -26,7 +26,9 @@ SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
 #: Token orders that must all give a shared prefix token.
 ORDERS = 3
 #: Size of the table of shingle counts, as a power of two.
-COUNTER_BITS = 22
+COUNTER_BITS = 23
+#: Longs in the bitmap that tells how much of a set another one lacks at least.
+MARK_LONGS = 32
 #: Nodes whose sets a task remembers, so that copies beside each other are looked up once.
 SEEN_NODES = 1_000_000
 #: Bytes of text whose sets are compared at once.
@@ -73,10 +75,17 @@ def node_of(shingles: np.ndarray, classes: np.ndarray) -> int:
     return (int(name) >> 5) | (max(0, 15 - usual) << 59)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each value of a small hash of the shingles."""
+    bits = np.zeros(64 * MARK_LONGS, dtype=np.uint8)
+    bits[mixed(shingles, 9) % np.uint64(len(bits))] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _marked(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, classes) -> DataFrame:
-    """(doc_id, node, n, tokens): the set's name, size and prefix under the first order.
+    """(doc_id, node, n, tokens, marks): the set's name, size, prefix under the first order and bitmap.
 
-    Copies of a text in the same task have no tokens, as those of one stand for all.
+    Copies of a text in the same task have no tokens and marks, as those of one stand for all.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +94,9 @@ def _marked(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, c
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = sets_of(data, offsets, width)
                 nodes = [node_of(s, table) for s in sets]
-                tokens = []
+                tokens, marks = [], []
                 for node, own in zip(nodes, sets):
+                    marks.append(None if node in seen else bitmap(own))
                     tokens.append(prefix(own[:0] if node in seen else own, table, 0, percent).view(np.int64))
                     seen.add(node)
                 if len(seen) > SEEN_NODES:
@@ -94,11 +104,11 @@ def _marked(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, c
                 ends = np.cumsum([0, *map(len, tokens)])
                 yield pa.RecordBatch.from_arrays([
                     rows.column(rows.schema.get_field_index("doc_id")), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens))),
-                ], ["doc_id", "node", "n", "tokens"])
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens))), pa.array(marks, pa.list_(pa.int64())),
+                ], ["doc_id", "node", "n", "tokens", "marks"])
 
     own = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    return own.mapInArrow(mark, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, node long, n long, tokens array<long>")
+    return own.mapInArrow(mark, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, node long, n long, tokens array<long>, marks array<long>")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, classes) -> DataFrame:
@@ -145,13 +155,17 @@ def group_near_copies(
     alike = Window.partitionBy("token")
     ends = [F.min("node").over(alike).alias("least"), F.max("node").over(alike).alias("most"), F.max(_early(percent)).over(alike).alias("early")]
     met = saved(rows.select("*", *ends).where("least != most and early").select("token", "node", "n", "i", "least").distinct(), "near-copies")
-    texts = saved(_texts_of_nodes(docs, doc_id, text, width, classes, marked, met), "near-copies")
-    close = F.col("shared") * (100 + percent) >= percent * (F.col("n") + F.col("m"))
+    nodes = saved(marked.where("marks is not null").join(met.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "n", "marks"), "near-copies")
 
-    stars = saved(_compared(met.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), texts, width, percent, classes), "near-copies")
-    links = stars.where(close).select("a", "b")
+    def similar(pairs: DataFrame) -> DataFrame:
+        likely = saved(_likely(pairs, nodes, percent), "near-copies")
+        texts = saved(_texts_of_nodes(docs, doc_id, text, width, classes, marked, likely), "near-copies")
+        close = F.col("shared") * (100 + percent) >= percent * (F.col("n") + F.col("m"))
+        return saved(_compared(likely, texts, width, percent, classes).where(close).select("a", "b"), "near-copies")
+
+    links = similar(met.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct())
     groups = connected_components(links)
-    more = saved(_compared(_open_pairs(met, stars, groups, percent), texts, width, percent, classes).where(close).select("a", "b"), "near-copies")
+    more = similar(_open_pairs(met, groups, percent))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
@@ -165,8 +179,20 @@ def _early(percent: int, i: str = "i", n: str = "n") -> Column:
     return F.col(i) * (100 + percent) <= F.col(n) * (100 - percent)
 
 
-def _texts_of_nodes(docs: DataFrame, doc_id: str, text: str, width: int, classes, marked: DataFrame, met: DataFrame) -> DataFrame:
-    """(node, packed): one compressed text of each node that met another; sets are several times as large."""
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bitmaps allow enough in common.
+
+    Each bit that only one set has stands for a shingle that the other lacks, so no similar pair is left out.
+    """
+    lacks = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda total, bits: total + bits)
+    one = nodes.toDF("a", "n", "marks")
+    other = nodes.toDF("b", "m", "marks_")
+    most = F.least(F.col("n") - lacks("marks", "marks_"), F.col("m") - lacks("marks_", "marks"))
+    return pairs.join(one, "a").join(other, "b").where(most * (100 + percent) >= percent * (F.col("n") + F.col("m"))).select("a", "b")
+
+
+def _texts_of_nodes(docs: DataFrame, doc_id: str, text: str, width: int, classes, marked: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(node, packed): one compressed text of each node in a pair; sets are several times as large."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, pack, seen = classes.value, zstandard.ZstdCompressor(level=1).compress, set()
@@ -178,35 +204,31 @@ def _texts_of_nodes(docs: DataFrame, doc_id: str, text: str, width: int, classes
                 packed = [pack(data[slice(*found[node])].tobytes()) for node in new]
                 yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array(packed, pa.binary())], ["node", "packed"])
 
-    wanted = met.select("node").distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = marked.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("wanted_id")).select("wanted_id").distinct()
     own = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     found = own.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text").mapInArrow(read, "node long, packed binary")
-    # Rows that share an id may bring a node again, or one that met no other.
+    # Rows that share an id may bring a node again, or one that is in no pair.
     return found.dropDuplicates(["node"]).join(wanted, "node", "left_semi")
 
 
-def _open_pairs(met: DataFrame, stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a token and may be similar, but are in different groups so far.
 
     Most documents of a token are in the group of its least node; only the others are paired
     with all.  The smaller set must have the token early.  A pair is left out when its token
-    stands too late in either set for enough to follow, or when the distances of both to the
-    least node differ by more than similar sets can.
+    stands too late in either set for enough to follow.
     """
-    distance = stars.where("shared > 0").select(F.col("a").alias("node"), F.col("b").alias("least"), (1 - F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))).alias("far"))
     main = groups.select(F.col("node").alias("least"), F.col("component").alias("main"))
-    own = met.join(distance, ["node", "least"], "left").join(groups, "node", "left").join(main, "least", "left").select(
-        "token", "node", "n", "i", F.when(F.col("node") == F.col("least"), 0.0).otherwise(F.col("far")).alias("far"),
-        F.coalesce("component", "node").alias("component"), F.coalesce("main", "least").alias("main"),
+    own = met.join(groups, "node", "left").join(main, "least", "left").select(
+        "token", "node", "n", "i", F.coalesce("component", "node").alias("component"), F.coalesce("main", "least").alias("main")
     )
     outside = F.col("component") != F.col("main")
     enough = F.least(F.col("n") - F.col("i"), F.col("n_") - F.col("i_")) * (100 + percent) >= percent * (F.col("n") + F.col("n_"))
-    near = F.coalesce(F.abs(F.col("far") - F.col("far_")) <= 1 - percent / 100 + 1e-9, F.lit(True))
 
     def pairs(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        other = larger.select("token", *[F.col(c).alias(f"{c}_") for c in ("node", "n", "i", "far", "component")])
-        met = smaller.where(_early(percent)).join(other, "token").where((F.col("n") <= F.col("n_")) & (F.col("component") != F.col("component_")) & enough & near)
+        other = larger.select("token", *[F.col(c).alias(f"{c}_") for c in ("node", "n", "i", "component")])
+        met = smaller.where(_early(percent)).join(other, "token").where((F.col("n") <= F.col("n_")) & (F.col("component") != F.col("component_")) & enough)
         return met.select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b"))
 
     return pairs(own, own.where(outside)).union(pairs(own.where(outside), own)).distinct()
