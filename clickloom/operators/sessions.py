@@ -44,7 +44,21 @@ def sessionize(
         grouped = timed.groupBy(*keys, F.session_window("event_time", gap).alias("visit"))
     else:
         slim = timed.select(*keys, "event_id", "client_timestamp", "event_type", "page_url")
-        grouped = _visit_starts(slim, list(keys), duration_ms(gap), bucket_ms).groupBy(*keys, "visit_start")
+        parts = with_visit_parts(slim, list(keys), duration_ms(gap), bucket_ms).groupBy(*PART).agg(
+            F.min("client_timestamp").alias("first"),
+            F.max("client_timestamp").alias("last"),
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(_is(PURCHASE)).alias("purchases"),
+            F.collect_list(page).alias("pages"),
+        )
+        visits = joined_parts(parts, duration_ms(gap)).groupBy(KEY, "visit").agg(
+            F.min("first").alias("__first"),
+            F.max("last").alias("__last"),
+            F.sum("n").alias("__n"),
+            F.sum("purchases").alias("__purchases"),
+            F.flatten(F.collect_list("pages")).alias("__pages"),
+        )
+        return _visit_rows(visits.select(*[F.col(f"{KEY}.{k}").alias(k) for k in keys], "*"), keys)
     agg = grouped.agg(
         F.min("client_timestamp").alias("__first"),
         F.max("client_timestamp").alias("__last"),
@@ -52,7 +66,11 @@ def sessionize(
         F.count_if(_is(PURCHASE)).alias("__purchases"),
         F.collect_list(page).alias("__pages"),
     )
-    return agg.select(
+    return _visit_rows(agg, keys)
+
+
+def _visit_rows(visits: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return visits.select(
         *keys,
         F.timestamp_millis("__first").alias("session_start_ts"),
         F.floor((F.col("__last") - F.col("__first")) / F.lit(1000)).cast("int").alias("session_duration_sec"),
@@ -62,53 +80,37 @@ def sessionize(
     )
 
 
-def _visit_starts(timed: DataFrame, keys: list[str], gap_ms: int, bucket_ms: int = 3_600_000) -> DataFrame:
-    """Tag each event with the start time of its visit, without sorting a whole key in one task.
+#: Columns that tell the parts of visits apart: key, hour and start of the part.
+PART = (KEY, BUCKET, "__part")
+
+
+def with_visit_parts(timed: DataFrame, keys: list[str], gap_ms: int, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Tag each event with the part of a visit that it belongs to within its hour of event time.
 
-    A row starts a visit when the key's previous row (by event time, event id) is
-    missing or more than ``gap_ms`` earlier; its visit start is the latest start at
-    or before it.  Rows are ordered per (key, hour of event time): within an hour,
-    every row but the first knows its previous row, so its own start flag and the
-    latest start so far are local.  Each hour's first row, and rows before any
-    local start, need the key's earlier hours; those come from a one-row-per-hour
-    summary (first and last time, latest local start), where a lag decides whether
-    the hour's first row starts a visit and a running max carries the latest
-    start forward.  A key holding a large share of all events is therefore spread
-    over as many tasks as it has hours.
+    Rows are ordered per (key, hour), so a key that holds a large share of all events is
+    spread over as many tasks as it has hours.  A part starts where the previous row of the hour
+    is missing or more than ``gap_ms`` earlier.  ``joined_parts`` puts visits together again.
     """
     t = F.col("client_timestamp")
     rows = keyed(timed, keys, F.floor(t / F.lit(bucket_ms)))
     within = Window.partitionBy(KEY, BUCKET).orderBy("client_timestamp", "event_id")
+    before = rows.withColumn("__before", F.lag("client_timestamp").over(within))
+    starts = F.when(F.col("__before").isNull() | (t - F.col("__before") > F.lit(gap_ms)), t)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("client_timestamp").over(within)
-    local = rows.withColumn("__prev", prev).withColumn(
-        "__local_start",
-        F.when(F.col("__prev").isNotNull() & (t - F.col("__prev") > F.lit(gap_ms)), t),
-    ).withColumn("__latest_local", F.max("__local_start").over(so_far))
-    summary = local.groupBy(KEY, BUCKET).agg(
-        F.min("client_timestamp").alias("__first"),
-        F.max("client_timestamp").alias("__last"),
-        F.max("__local_start").alias("__bucket_local"),
-    )
-    by_bucket = Window.partitionBy(KEY).orderBy(BUCKET)
-    first_starts = summary.withColumn("__prev_last", F.lag("__last").over(by_bucket)).withColumn(
-        "__first_start",
-        F.when(
-            F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") > F.lit(gap_ms)),
-            F.col("__first"),
-        ),
-    )
-    carried = first_starts.select(
-        KEY,
-        BUCKET,
-        "__first_start",
-        F.max(F.coalesce("__bucket_local", "__first_start"))
-        .over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("__carry"),
-    )
-    joined = local.join(carried, [KEY, BUCKET], "left")
-    visit_start = F.coalesce("__latest_local", "__first_start", "__carry")
-    return joined.select(*timed.columns, visit_start.alias("visit_start"))
+    return before.withColumn("__part", F.max(starts).over(so_far))
+
+
+def joined_parts(parts: DataFrame, gap_ms: int) -> DataFrame:
+    """Number the visits of each key: parts at most ``gap_ms`` apart, by ``first`` and ``last``, share ``visit``.
+
+    The parts may come from events of one hour or be whole visits found earlier; a key has
+    only a few of them, whatever the number of its events.
+    """
+    by_start = Window.partitionBy(KEY).orderBy("first", "last")
+    reached = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("__reached").isNull() | (F.col("first") - F.col("__reached") > F.lit(gap_ms)), F.col("first"))
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.withColumn("__reached", reached).withColumn("visit", F.max(starts).over(so_far)).drop("__reached")
 
 
 def session_features(df: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def _upsert_job(spark: SparkSession, tables_dir: str, name: str, build, keys: li
     folders = StreamFolders.fresh(spark, name)
     events = stream_click_events(spark, tables_dir)
     query_df = build(events)
-    q = serving.upsert_stream(query_df, folders.sink(), folders.checkpoint())
+    q = serving.upsert_stream(query_df, folders.sink(), folders.checkpoint(), keys)
     await_all(q)
     cols = query_df.columns
     current = serving.read_current(spark, folders.sink(), keys, schema=query_df.schema)
@@ -195,8 +195,9 @@ def enriched_topic_product_counts(spark: SparkSession, tables_dir: str) -> DataF
     stored = read_event_stream(spark, "parquet", {"path": folders.sink()}, schema)
     events = enrich.exclude_bots(decode_encoded(stored, _ENRICHED_OUT))
     counts = metrics.product_counts(events, watermark=jobs.WATERMARK)
-    await_all(serving.upsert_stream(counts, folders.sink("counts"), folders.checkpoint("counts")))
-    return serving.read_current(spark, folders.sink("counts"), ["product_id", "window_start"], schema=counts.schema).select(*counts.columns)
+    keys = ["product_id", "window_start"]
+    await_all(serving.upsert_stream(counts, folders.sink("counts"), folders.checkpoint("counts"), keys))
+    return serving.read_current(spark, folders.sink("counts"), keys, schema=counts.schema).select(*counts.columns)
 
 
 def enriched_topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

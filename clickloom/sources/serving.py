@@ -35,15 +35,25 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+#: Batches after which a running job folds its serving table.
+FOLD_EVERY = 50
+
+
 def upsert_stream(
-    df: DataFrame, path: str, checkpoint: str, output_mode: str = "update", trigger: dict | None = None
+    df: DataFrame, path: str, checkpoint: str, keys: list[str], output_mode: str = "update", trigger: dict | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Run ``df`` (a streaming aggregate) into the serving table at ``path``."""
-    writer = (
-        df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, path))
-    )
+    """Run ``df`` (a streaming aggregate) into the serving table at ``path`` with one row per ``keys``.
+
+    Every ``fold_every`` batches the table is folded into a snapshot while the stream runs, so a
+    read takes the same time however long the job has been running.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, path)
+        fold(batch.sparkSession, path, keys, batch_id, fold_every)
+
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -98,6 +108,12 @@ def snapshot(spark: SparkSession, path: str, keys: list[str], schema=None) -> in
     return int(upto)
 
 
+def fold(spark: SparkSession, path: str, keys: list[str], batch_id: int, every: int = FOLD_EVERY) -> None:
+    """Take a snapshot after every ``every``-th batch."""
+    if (batch_id + 1) % every == 0:
+        snapshot(spark, path, keys)
+
+
 def write_sessions_by_user(sessions: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Completed visits laid out as the sessions-by-user table: by user, newest visit first.
 

@@ -16,6 +16,8 @@ from clickloom.operators import dedup, enrich, intake, lateness, sessions
 from clickloom.sources import serving
 from clickloom.sources.topic import decode_events
 from clickloom.schema import ENRICHED_COLUMNS
+from clickloom.functions.time import duration_ms
+from clickloom.streaming import state
 
 WATERMARK = "5 minutes"
 
@@ -100,16 +102,14 @@ def route_late_events(events: DataFrame, timely_sink: str, late_sink: str, check
     return timely, late
 
 
-def track_sessions(events: DataFrame, store: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def track_sessions(events: DataFrame, store: str, checkpoint: str, trigger=None, watermark: str = WATERMARK) -> StreamingQuery:
     """Live session features upserted into a session store keyed by (user, session, start).
 
-    Readers of the store apply the 2-hour expiry with ``serving.live_sessions``-style
-    filters on last_activity_timestamp; final rows replace the open ones of a visit.
+    Bots and repeats are kept; rows without event time are left out.  Readers of the store
+    apply the 2-hour expiry with ``serving.read_live_store``; final rows replace the open ones of a visit.
     """
-    from clickloom.streaming.state import track_active_sessions
-
-    rows = track_active_sessions(events, watermark=WATERMARK)
-    return serving.upsert_stream(rows, store, checkpoint, output_mode="append", trigger=trigger)
+    track = lambda batch, batch_id: state.track_batch(batch, batch_id, store, duration_ms(watermark))
+    return _start(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(track), trigger)
 
 
 def write_updates(df: DataFrame, checkpoint: str, fmt: str = "console", query_name: str | None = None, trigger=None):

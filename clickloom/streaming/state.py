@@ -1,221 +1,109 @@
 """Live session tracking: features while a visit is open, a final row when it times out.
 
-Keyed state per (user_id, session_id) holds the open visits of that key as
-mergeable summaries (interval, counts, category counts, latest search and cart
-events).  A micro-batch may bring events of several visits, out of order, or an
-event that bridges two open visits; new events are folded in by sorting all
-summaries by start and merging neighbours at most one gap apart.  A visit is
-final once the event-time watermark passes its last event plus the gap; the
-event-time timeout wakes the key up for that even when no new events arrive.
-
-This is the one operator that runs Python on executors: Spark has no built-in
-stateful operator that emits open sessions, and ``session_window`` only emits
-closed ones.
+Each micro-batch is reduced to parts of visits by built-in aggregates, and these are joined
+with the visits that were open before.  Open visits are mergeable summaries (interval, counts
+per category, latest search and cart events) in a table beside the session store, one folder
+per batch.  A batch reads the folder of the batch before it and writes its own, so a batch
+that is tried again, or a restart from the checkpoint, gives the same result.  Events may come out of
+order, and one may join two open visits.  A visit is final once the watermark, the newest event time
+less the allowed delay, passes its last event plus the gap.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickloom.functions import event_time, payload_value
+from clickloom.functions import payload_value
+from clickloom.operators.ordered import KEY
+from clickloom.operators.sessions import CART_ADD, PART, PURCHASE, SEARCH, joined_parts, with_visit_parts
+from clickloom.sources import serving
 
 GAP_MS = 1_800_000
+KEYS = ["user_id", "session_id", "session_start_ts"]
 
-# Ship this module's functions to the Python workers by value, so executors run the
-# state function without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# What the state function emits; the visit start leaves Python as epoch ms and becomes a
-# timestamp in Spark, which keeps the per-key pandas frames cheap to build.
-STATE_OUTPUT_SCHEMA = (
-    "user_id string, session_id string, session_start_ms bigint, event_count int, is_purchased boolean, "
-    "last_activity_timestamp bigint, affinity_category string, last_search string, cart_status string, "
-    "is_final boolean"
-)
 OUTPUT_SCHEMA = (
     "user_id string, session_id string, session_start_ts timestamp, event_count int, is_purchased boolean, "
     "last_activity_timestamp bigint, affinity_category string, last_search string, cart_status string, "
     "is_final boolean"
 )
-STATE_SCHEMA = "open_sessions string"
-
-
-def _text(v):
-    return None if v is None or v != v else str(v)
-
-
-def _summaries(pdf: pd.DataFrame) -> list[dict]:
-    """One summary per event of a batch (merged later)."""
-    out = []
-    for ts, eid, etype, cat, query in zip(
-        pdf["client_timestamp"].tolist(),
-        pdf["event_id"].tolist(),
-        pdf["event_type"].tolist(),
-        pdf["category"].tolist(),
-        pdf["search_query"].tolist(),
-    ):
-        ts, eid, etype, cat = int(ts), _text(eid), _text(etype), _text(cat)
-        out.append(
-            {
-                "start": ts,
-                "end": ts,
-                "n": 1,
-                "purchased": etype == "checkout",
-                "cats": {} if cat is None else {cat: 1},
-                "search": [ts, eid, _text(query)] if etype == "search" else None,
-                "cart": [ts, eid, etype] if etype in ("add_to_cart", "checkout") else None,
-            }
-        )
-    return out
-
-
-def _retired(start: int) -> dict:
-    """A row without events, which takes the place of an entry that no visit has any more."""
-    return {"start": start, "end": start, "n": 0, "purchased": False, "cats": {}, "search": None, "cart": None}
-
-
-def _later(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a if (a[0], a[1] or "") >= (b[0], b[1] or "") else b
-
-
-def _merge(a: dict, b: dict) -> dict:
-    cats = dict(a["cats"])
-    for k, v in b["cats"].items():
-        cats[k] = cats.get(k, 0) + v
-    return {
-        "start": min(a["start"], b["start"]),
-        "end": max(a["end"], b["end"]),
-        "n": a["n"] + b["n"],
-        "purchased": a["purchased"] or b["purchased"],
-        "cats": cats,
-        "search": _later(a["search"], b["search"]),
-        "cart": _later(a["cart"], b["cart"]),
-    }
-
-
-def merge_sessions(summaries: list[dict], gap_ms: int = GAP_MS) -> list[dict]:
-    """Merge summaries whose intervals are at most ``gap_ms`` apart."""
-    merged: list[dict] = []
-    for s in sorted(summaries, key=lambda x: x["start"]):
-        if merged and s["start"] - merged[-1]["end"] <= gap_ms:
-            merged[-1] = _merge(merged[-1], s)
-        else:
-            merged.append(s)
-    return merged
-
-
-_COLUMNS = (
-    "user_id",
-    "session_id",
-    "session_start_ms",
-    "event_count",
-    "is_purchased",
-    "last_activity_timestamp",
-    "affinity_category",
-    "last_search",
-    "cart_status",
-    "is_final",
-)
 
 
-def _rows(key, sessions: list[tuple[dict, bool]]) -> pd.DataFrame:
-    """Output rows for (summary, is_final) pairs of one key, built column by column."""
-    cols: dict[str, list] = {c: [] for c in _COLUMNS}
-    for s, final in sessions:
-        cats = s["cats"]
-        affinity = min(cats.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0] if cats else None
-        cart = s["cart"][2] if s["cart"] else None
-        cols["user_id"].append(key[0])
-        cols["session_id"].append(key[1])
-        cols["session_start_ms"].append(s["start"])
-        cols["event_count"].append(s["n"])
-        cols["is_purchased"].append(s["purchased"])
-        cols["last_activity_timestamp"].append(s["end"])
-        cols["affinity_category"].append(affinity)
-        cols["last_search"].append(s["search"][2] if s["search"] else None)
-        cols["cart_status"].append("checked_out" if cart == "checkout" else "active" if cart == "add_to_cart" else "empty")
-        cols["is_final"].append(final)
-    return pd.DataFrame(cols)
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, gap_ms: int = GAP_MS) -> Iterator[pd.DataFrame]:
-    open_sessions = json.loads(state.get[0]) if state.exists else []
-    told = {s["start"] for s in open_sessions}
-    changed = False
-    if not state.hasTimedOut:
-        for pdf in batches:
-            if len(pdf):
-                open_sessions.extend(_summaries(pdf))
-                changed = True
-        open_sessions = merge_sessions(open_sessions, gap_ms)
-    watermark = state.getCurrentWatermarkMs()
-    closed = [s for s in open_sessions if s["end"] + gap_ms < watermark]
-    still_open = [s for s in open_sessions if s["end"] + gap_ms >= watermark]
-    rows = [(s, True) for s in closed]
-    # A visit that starts earlier now, or was joined to another, leaves its old entry behind.
-    rows += [(_retired(start), False) for start in sorted(told - {s["start"] for s in open_sessions})]
-    if changed:
-        rows += [(s, False) for s in still_open]
-    if still_open:
-        state.update((json.dumps(still_open),))
-        state.setTimeoutTimestamp(max(min(s["end"] for s in still_open) + gap_ms + 1, watermark + 1))
-    else:
-        state.remove()
-    if rows:
-        yield _rows(key, rows)
-
-
-def track_active_sessions(events: DataFrame, watermark: str = "5 minutes", gap_ms: int = GAP_MS) -> DataFrame:
-    """Feature rows per visit: updates while it is open (is_final false) and one final row.
-
-    ``events`` is a streaming DataFrame of raw events; rows without event time are
-    left out, bots and repeats are kept.
-    """
-    rows = (
-        events.where(F.col("client_timestamp").isNotNull())
-        .select(
-            "user_id",
-            "session_id",
-            "event_id",
-            "event_type",
-            "client_timestamp",
-            payload_value("category").alias("category"),
-            payload_value("search_query").alias("search_query"),
-            event_time("client_timestamp").alias("event_time"),
-        )
-        .withWatermark("event_time", watermark)
-    )
+def _summed(rows: DataFrame, by: tuple[str, ...], told: tuple = (), all_told: tuple = ()) -> DataFrame:
+    """Rows of (category, n) and visit attributes as one row per ``by``, with its categories in a list."""
+    attributes = [F.min("first").alias("first"), *[F.max(c).alias(c) for c in ("last", "purchased", "search", "cart", "changed")]]
+    per_category = rows.groupBy(*by, "category").agg(F.sum("n").alias("n"), *attributes, *told)
+    return per_category.groupBy(*by).agg(F.collect_list(F.struct("category", "n")).alias("categories"), *attributes, *all_told)
+
 
-    def update(key, batches, state):
-        return _update(key, batches, state, gap_ms)
+def update_visits(events: DataFrame, before: DataFrame | None, since_ms: int | None, gap_ms: int = GAP_MS) -> DataFrame:
+    """Visits after a batch of events: those in ``before`` and new ones, joined where the events join them.
 
-    out = rows.groupBy("user_id", "session_id").applyInPandasWithState(
-        update, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    Events without event time or older than ``since_ms`` are left out.  ``told`` lists the starts
+    under which a visit was published; ``changed`` tells whether the batch added to it.
+    """
+    t = F.col("client_timestamp")
+    timed = events.where(t.isNotNull() if since_ms is None else t >= since_ms).select(
+        "user_id", "session_id", "event_id", "event_type", "client_timestamp",
+        payload_value("category").alias("category"), payload_value("search_query").alias("query"),
+    )
+    at = ["client_timestamp", "event_id"]
+    single = with_visit_parts(timed, ["user_id", "session_id"], gap_ms).select(
+        *PART, "category", F.lit(1).cast("long").alias("n"), t.alias("first"), t.alias("last"),
+        F.coalesce(F.col("event_type") == PURCHASE, F.lit(False)).alias("purchased"),
+        F.when(F.col("event_type") == SEARCH, F.struct(*at, "query")).alias("search"),
+        F.when(F.col("event_type").isin(CART_ADD, PURCHASE), F.struct(*at, "event_type")).alias("cart"),
+        F.lit(True).alias("changed"),
+    )
+    parts = _summed(single, PART).drop(*PART[1:]).withColumn("told", F.lit(None).cast("long"))
+    if before is not None:
+        parts = parts.unionByName(before.withColumns({"told": F.col("first"), "changed": F.lit(False)}))
+    starts = F.collect_set("told").alias("told"), F.array_distinct(F.flatten(F.collect_list("told"))).alias("told")
+    return _summed(joined_parts(parts, gap_ms).select("*", F.inline("categories")), (KEY, "visit"), *[(s,) for s in starts]).drop("visit")
+
+
+def feature_rows(visits: DataFrame, watermark_ms: int, gap_ms: int = GAP_MS) -> DataFrame:
+    """Store rows of the visits that changed or are final, and empty ones for starts that moved."""
+    n = F.aggregate("categories", F.lit(0).cast("long"), lambda total, c: total + c["n"])
+    known = F.filter("categories", lambda c: c["category"].isNotNull())
+    affinity = F.array_min(F.transform(known, lambda c: F.struct((-c["n"]).alias("rank"), c["category"].alias("category"))))
+    cart = F.col("cart.event_type")
+    final = F.col("last") + gap_ms < watermark_ms
+    key = [F.col(f"{KEY}.user_id").alias("user_id"), F.col(f"{KEY}.session_id").alias("session_id")]
+    rows = visits.where(F.col("changed") | final).select(
+        *key, F.timestamp_millis("first").alias("session_start_ts"), n.cast("int").alias("event_count"), F.col("purchased").alias("is_purchased"),
+        F.col("last").alias("last_activity_timestamp"), affinity["category"].alias("affinity_category"), F.col("search.query").alias("last_search"),
+        F.when(cart == PURCHASE, "checked_out").when(cart == CART_ADD, "active").otherwise("empty").alias("cart_status"), final.alias("is_final"),
     )
-    return out.select(
-        "user_id",
-        "session_id",
-        F.timestamp_millis("session_start_ms").alias("session_start_ts"),
-        "event_count",
-        "is_purchased",
-        "last_activity_timestamp",
-        "affinity_category",
-        "last_search",
-        "cart_status",
-        "is_final",
+    moved = visits.select(*key, "first", F.explode("told").alias("start")).where("start != first").select(
+        "user_id", "session_id", F.timestamp_millis("start").alias("session_start_ts"), F.lit(0).alias("event_count"),
+        F.lit(False).alias("is_purchased"), F.col("start").alias("last_activity_timestamp"), *[F.lit(None).cast("string").alias(c) for c in ("affinity_category", "last_search")],
+        F.lit("empty").alias("cart_status"), F.lit(False).alias("is_final"),
     )
+    return rows.unionByName(moved)
+
+
+def track_batch(events: DataFrame, batch_id: int, store: str, delay_ms: int, gap_ms: int = GAP_MS) -> None:
+    """Fold one micro-batch into the session store at ``store``."""
+    spark = events.sparkSession
+    folder = lambda name, n: f"{store.rstrip('/')}/{name}/batch_id={n}"
+    since, before = None, None
+    if batch_id > 0:
+        since = spark.read.parquet(folder("watermark", batch_id - 1)).first()["watermark_ms"]
+        before = spark.read.parquet(folder("visits", batch_id - 1)).drop("told", "changed")
+        if since is not None:
+            before = before.where(F.col("last") + gap_ms >= since)
+    update_visits(events, before, since, gap_ms).write.mode("overwrite").parquet(folder("visits", batch_id))
+    visits = spark.read.parquet(folder("visits", batch_id))
+    newest = visits.agg(F.max("last")).first()[0]
+    watermark = max((t for t in (since, newest and newest - delay_ms) if t is not None), default=None)
+    serving.write_batch(feature_rows(visits, watermark or 0, gap_ms), batch_id, store)
+    serving.fold(spark, store, KEYS, batch_id)
+    _write_watermark(spark, watermark, folder("watermark", batch_id))
+
+
+def _write_watermark(spark: SparkSession, watermark: int | None, path: str) -> None:
+    spark.createDataFrame([(watermark,)], "watermark_ms long").write.mode("overwrite").parquet(path)
 
 
 def final_features(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from clickloom.plans import streams
 from clickloom.schema import EVENT_SCHEMA
 from clickloom.sources import serving
 from clickloom.sources.tables import read_click_events, read_table
+from clickloom.streaming import jobs, state
 from clickloom.streaming.runner import await_all
-from clickloom.streaming.state import OUTPUT_SCHEMA, track_active_sessions
+from clickloom.streaming.state import OUTPUT_SCHEMA
 
 KEYS = ["user_id", "session_id", "session_start_ts"]
 MINUTE, HOUR = 60_000, 3_600_000
@@ -22,8 +23,7 @@ def test_store_holds_one_entry_for_each_visit(spark, scratch):
         """Made-up events that arrive together; each call resumes the stream where it stopped."""
         rows = [(f"e{t}{u}", u, "s", "page_view", START + t * MINUTE, None, None, None, None, {}) for u, t in events]
         spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(folder)
-        visits = track_active_sessions(spark.readStream.schema(EVENT_SCHEMA).parquet(folder), watermark="1 hour")
-        await_all(serving.upsert_stream(visits, store, checkpoint, output_mode="append"))
+        await_all(jobs.track_sessions(spark.readStream.schema(EVENT_SCHEMA).parquet(folder), store, checkpoint, watermark="1 hour"))
 
     def live(as_of):
         schema = spark.createDataFrame([], OUTPUT_SCHEMA).schema
@@ -38,6 +38,27 @@ def test_store_holds_one_entry_for_each_visit(spark, scratch):
     assert live(START + 20 * MINUTE + 2 * HOUR - 1) == [("a", 20, 2), ("b", 40, 3)]
 
 
+def test_tracker_restarts_and_retries_batches(spark, scratch, sf_small):
+    """Events that arrive in three parts, with one batch run twice, end as the visits of all of them."""
+    events = read_click_events(spark, sf_small).where("client_timestamp is not null")
+    cuts = events.selectExpr("percentile(client_timestamp, array(0.3, 0.6))").first()[0]
+    part = F.when(F.col("client_timestamp") < cuts[0], 0).when(F.col("client_timestamp") < cuts[1], 1).otherwise(2)
+    store, delay = f"{scratch}/store", 24 * HOUR
+    for batch_id in (0, 1, 1, 2):
+        state.track_batch(events.where(part == batch_id), batch_id, store, delay)
+    schema = spark.createDataFrame([], OUTPUT_SCHEMA).schema
+    rows = serving.read_current(spark, store, KEYS, schema=schema).where("event_count > 0")
+    want = sessions.sessionize(events).select(*KEYS, "event_count", "is_purchased")
+    got = rows.select(*want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert 0 < rows.where("is_final").count() < rows.count()
+
+
+def test_tracker_reads_events_once_without_python(spark, sf_small):
+    plan = state.update_visits(read_click_events(spark, sf_small), None, None)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Python" not in plan and "Pandas" not in plan
+
+
 def test_enriched_topic_counts_equal_raw_topic_counts(spark, sf_small):
     want = streams.topic_to_product_counts(spark, sf_small)
     got = streams.enriched_topic_product_counts(spark, sf_small)

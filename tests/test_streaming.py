@@ -40,7 +40,7 @@ def test_late_rows_follow_the_previous_watermark(spark, scratch):
     for rows in batches:
         _add_file(spark, tables, rows)
     # One file per micro-batch, in one run.
-    await_all(serving.upsert_stream(counted(stream_click_events(spark, tables, max_files_per_trigger=1)), table, ckpt))
+    await_all(serving.upsert_stream(counted(stream_click_events(spark, tables, max_files_per_trigger=1)), table, ckpt, KEYS))
     # 3630 and the first 60 count; in the last batch 60 and 3290 are behind the watermark, 3310 is not.
     assert _counts(spark, table) == {3600.0: 1, 60.0: 1, 3300.0: 1}
 
@@ -58,7 +58,7 @@ def test_restart_equals_uninterrupted_run(spark, scratch, sf_small):
         for i, part in enumerate(parts):
             _add_file(spark, tables, part)
             if stop_between or i == len(parts) - 1:
-                await_all(serving.upsert_stream(counted(stream_click_events(spark, tables)), table, ckpt))
+                await_all(serving.upsert_stream(counted(stream_click_events(spark, tables)), table, ckpt, KEYS))
         return sorted(serving.read_current(spark, table, KEYS).collect(), key=repr)
 
     restarted = run("restarted", True)
@@ -215,3 +215,17 @@ def test_snapshot_keeps_reads_equal(spark, scratch, sf_small):
         (F.col("page_views_count") > 0) | (F.col("purchases_count") > 0) | (F.col("adds_to_cart_count") > 0)
     )
     assert len(after) == written.count()
+
+
+def test_running_job_folds_its_batches(spark, scratch):
+    """Reads skip folded batches: the table stays whole when their files hold nothing any more."""
+    tables, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    for minute in range(5):
+        _add_file(spark, tables, [_row(f"e{minute}", 60 * minute), _row(f"f{minute}", 60)])
+    await_all(serving.upsert_stream(counted(stream_click_events(spark, tables, max_files_per_trigger=1)), table, ckpt, KEYS, fold_every=2))
+    want = _counts(spark, table)
+    assert want == {0.0: 1, 60.0: 6, 120.0: 1, 180.0: 1, 240.0: 1}
+    schema = spark.read.parquet(f"{table}/data/batch_id=0").schema
+    for batch in range(4):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table}/data/batch_id={batch}")
+    assert _counts(spark, table) == want
