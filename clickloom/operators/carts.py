@@ -32,7 +32,7 @@ def carts_by_checkout(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFram
         payload_value("sku").alias("product_id"),
         integer_text(payload_value("quantity"), "bigint").alias("quantity"),
         decimal_text(payload_value("price")).alias("price"),
-    ).dropDuplicates(["event_id"])
+    ).distinct()
     checkout = F.when(F.col("event_type") == PURCHASE, F.struct("client_timestamp", "event_id"))
     marked = with_running(
         rows, SESSION, ["client_timestamp", "event_id"], [("bought_by", checkout, "min")],

@@ -322,9 +322,10 @@ def category_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     v = first view of the category in the session; a = first cart add of the
     category at or after v; a checkout counts when one happens at or after a,
-    i.e. when the session's last checkout is at or after a.  Each step is one
-    aggregate per (session, category) or per session; the single join is
-    many-to-one onto those aggregates.
+    i.e. when the session's last checkout is at or after a.  Rows are ordered only within
+    an hour of a session and category, and leave one row with the hour's first view, first add
+    and first add after a view.  These rows merge into a, so the only join is between
+    aggregates.
     """
     df = human_events(events).where(F.col("session_id").isNotNull())
     cat = catalog_categories(catalog)
@@ -333,25 +334,22 @@ def category_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("category_id", F.coalesce(payload_value("category"), F.col("catalog_category")))
         .select("session_id", "category_id", "event_type", "client_timestamp")
     )
-    categorized = df.where(F.col("category_id").isNotNull() & (_is(VIEW) | _is(CART_ADD)))
-    firsts = categorized.groupBy("session_id", "category_id").agg(
-        F.min(F.when(_is(VIEW), F.col("client_timestamp"))).alias("v")
-    ).where(F.col("v").isNotNull())
-    adds = categorized.where(_is(CART_ADD)).select(
-        "session_id", "category_id", F.col("client_timestamp").alias("t")
-    )
-    first_add = (
-        adds.join(firsts, ["session_id", "category_id"])
-        .where(F.col("t") >= F.col("v"))
-        .groupBy("session_id", "category_id")
-        .agg(F.min("t").alias("a"))
+    t = F.col("client_timestamp")
+    key = ["session_id", "category_id"]
+    categorized = df.where(F.col("category_id").isNotNull() & (_is(VIEW) | _is(CART_ADD))).withColumn("hour", F.floor(t / F.lit(HOUR_MS)))
+    # A view comes before an add of the same time.
+    so_far = Window.partitionBy(*key, "hour").orderBy(t, _is(CART_ADD)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    viewed = F.min(F.when(_is(VIEW), t)).over(so_far).isNotNull()
+    hours = categorized.withColumn("viewed", viewed).groupBy(*key, "hour").agg(
+        F.min(F.when(_is(VIEW), t)).alias("view"),
+        F.min(F.when(_is(CART_ADD), t)).alias("add"),
+        F.min(F.when(_is(CART_ADD) & F.col("viewed"), t)).alias("add_after_view"),
     )
+    earlier = Window.partitionBy(*key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    add = F.when(F.min("view").over(earlier).isNotNull(), F.col("add")).otherwise(F.col("add_after_view"))
+    steps = hours.withColumn("a", add).groupBy(*key).agg(F.min("view").alias("v"), F.min("a").alias("a")).where("v is not null")
     last_checkout = df.where(_is(PURCHASE)).groupBy("session_id").agg(F.max("client_timestamp").alias("k_max"))
-    steps = (
-        firsts.join(first_add, ["session_id", "category_id"], "left")
-        .join(last_checkout, ["session_id"], "left")
-    )
-    return steps.groupBy("category_id").agg(
+    return steps.join(last_checkout, ["session_id"], "left").groupBy("category_id").agg(
         F.count(F.lit(1)).alias("sessions_viewed"),
         F.count(F.col("a")).alias("sessions_added"),
         F.count_if(F.col("k_max") >= F.col("a")).alias("sessions_checked_out"),

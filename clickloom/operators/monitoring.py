@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import millis_to_timestamp
 from clickloom.operators.joins import bounded_broadcast
 from clickloom.operators.metrics import tumbling_window
+from clickloom.operators.ordered import BUCKET, KEY, keyed
 
 PERCENTILES = (0.5, 0.95, 0.99)
 
@@ -41,25 +42,27 @@ def _delays(df: DataFrame) -> DataFrame:
     )
 
 
-def latency_percentiles(df: DataFrame, size_ms: int = 3_600_000) -> DataFrame:
+def latency_percentiles(df: DataFrame, size_ms: int = 3_600_000, cell_ms: int = 4_096) -> DataFrame:
     """Exact P50/P95/P99 of arrival delay per window of arrival time.
 
     The value at 0-based position p*(n-1) of the sorted gaps, interpolated linearly.
-    Gaps are first counted per (window, gap value), so the ordered pass runs over
-    distinct values with their counts, not over every event.
+    Gaps are counted per value and then per cell of ``cell_ms``.  The cells of a window tell
+    which of them hold the wanted positions, and only the values in those are ordered, each
+    cell by itself; so no task sorts a whole window.
     """
     d = _delays(df).select(
         F.floor(F.unix_millis("arrival_time") / F.lit(size_ms)).alias("slot"),
         "gap",
     )
-    counted = d.groupBy("slot", "gap").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("slot").orderBy("gap")
-    cum = counted.select(
-        "slot",
-        "gap",
-        F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
-        F.sum("c").over(Window.partitionBy("slot")).alias("n"),
+    counted = d.groupBy("slot", "gap").agg(F.count(F.lit(1)).alias("c")).withColumn("cell", F.floor(F.col("gap") / F.lit(cell_ms)))
+    by_cell = Window.partitionBy("slot").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = counted.groupBy("slot", "cell").agg(F.sum("c").alias("held")).select(
+        "slot", "cell", "held", F.coalesce(F.sum("held").over(by_cell), F.lit(0)).alias("before"), F.sum("held").over(Window.partitionBy("slot")).alias("n")
     )
+    places = F.array(*[side(F.lit(p) * (F.col("n") - 1)) for p in PERCENTILES for side in (F.floor, F.ceil)])
+    wanted = cells.where(F.exists(places, lambda i: (i >= F.col("before")) & (i < F.col("before") + F.col("held"))))
+    within = Window.partitionBy("slot", "cell").orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counted.join(wanted, ["slot", "cell"]).select("slot", "gap", (F.col("before") + F.sum("c").over(within)).alias("upto"), "n")
     aggs = [F.max("n").alias("events")]
     for p in PERCENTILES:
         pos = F.lit(p) * (F.col("n") - 1)
@@ -123,31 +126,37 @@ def flag_high_rate_sessions(
     )
 
 
-def sustained_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
+def sustained_alerts(samples: DataFrame, rules: DataFrame, bucket_s: int = 3_600) -> DataFrame:
     """Runs of consecutive samples above a rule's threshold lasting at least its hold time.
 
     A series is (metric, instance, topic_partition).  Within a series and rule,
     samples are ordered by time; a running count of samples at or below the
-    threshold numbers the runs, and each run is one group.  Rules are a small,
-    fixed table joined by metric.
+    threshold numbers the runs.  Samples are ordered per ``bucket_s`` of time and reduced to
+    runs there; the counts of earlier buckets then give runs that go on the same number, so no
+    task orders a whole series.  Rules are a small, fixed table joined by metric.
     """
     s = samples.where(F.col("sample_value").isNotNull())
     r = rules.select("alert", F.col("metric").alias("rule_metric"), "threshold", "hold_seconds")
     joined = s.join(bounded_broadcast(r, max_rows=100_000), s["metric"] == r["rule_metric"])
     series = ["alert", "metric", "instance", "topic_partition"]
-    order = Window.partitionBy(*series).orderBy("ts", "sample_value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     above = F.col("sample_value") > F.col("threshold")
-    runs = joined.withColumn("run", F.sum(F.when(above, 0).otherwise(1)).over(order)).where(above)
-    grouped = runs.groupBy(*series, "run").agg(
+    order = Window.partitionBy(KEY, BUCKET).orderBy("ts", "sample_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = keyed(joined, series, F.floor(F.unix_seconds("ts") / F.lit(bucket_s))).withColumn("run", F.sum(F.when(above, 0).otherwise(1)).over(order))
+    earlier = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    breaks = local.groupBy(KEY, BUCKET).agg(F.max("run").alias("breaks")).select(KEY, BUCKET, F.coalesce(F.sum("breaks").over(earlier), F.lit(0)).alias("before"))
+    parts = local.where(above).groupBy(KEY, BUCKET, "run").agg(
         F.min("ts").alias("run_start"),
         F.max("ts").alias("run_end"),
         F.count(F.lit(1)).alias("samples"),
         F.max("sample_value").alias("peak"),
         F.first("hold_seconds").alias("hold_seconds"),
     )
-    held = (F.unix_micros("run_end") - F.unix_micros("run_start")) >= F.col("hold_seconds").cast("bigint") * 1_000_000
-    return grouped.where(held).select(
-        "alert", "metric", "instance", "topic_partition", "run_start", "run_end", "samples", "peak"
+    grouped = parts.join(breaks, [KEY, BUCKET]).groupBy(KEY, (F.col("before") + F.col("run")).alias("run")).agg(
+        F.min("run_start").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("samples").alias("samples"),
+        F.max("peak").alias("peak"),
+        F.first("hold_seconds").alias("hold_seconds"),
     )
+    held = (F.unix_micros("run_end") - F.unix_micros("run_start")) >= F.col("hold_seconds").cast("bigint") * 1_000_000
+    return grouped.where(held).select(*[F.col(f"{KEY}.{c}").alias(c) for c in series], "run_start", "run_end", "samples", "peak")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import audience, carts, dedup, enrich, lateness, metrics, monitoring, searches, serving, sessions
 from clickloom.sources.tables import read_click_events, read_table, store
+from clickloom.functions import payload_value
 from clickloom.functions.time import utc_millis
 from clickloom.session import run_folder
 from clickloom.sources.serving import write_sessions_by_user
@@ -113,14 +114,15 @@ def deduplicated_product_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """Per-minute product counts with each event id counted once.
 
     Copies of an event are identical rows, so the human and event-time filters and
-    the column choice run before the duplicate removal, which then shuffles only
-    the counted rows' event id, type, time and sku.
+    the column choice run first, and one row of each set of equal scalars is kept.
     """
-    sku_only = F.create_map(F.lit("sku"), F.col("payload")["sku"]).alias("payload")
     counted = metrics.human_events(read_click_events(spark, tables_dir)).select(
-        "event_id", "event_type", "client_timestamp", "user_agent", sku_only
+        "event_id", "event_type", "client_timestamp", payload_value("sku").alias("sku")
     )
-    return metrics.product_counts(dedup.deduplicate_events(counted))
+    once = counted.distinct().select(
+        "event_type", "client_timestamp", F.lit(None).cast("string").alias("user_agent"), F.create_map(F.lit("sku"), F.col("sku")).alias("payload")
+    )
+    return metrics.product_counts(once)
 
 
 # ---- sessions -------------------------------------------------------------------------
