@@ -27,7 +27,7 @@ LEAST_LENGTH, LEAST_COUNT = 7, 2
 #: How much more frequent a word must be to count as the right form of another.
 FORM_RATIO = 10
 #: Words that one task searches, and error places that it looks at together.
-SHARD_WORDS, PLACES = 50_000, 500_000
+SHARD_WORDS, PLACES = 20_000, 100_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 200_000
 
