@@ -1,6 +1,6 @@
 """An n-gram language model as a trie of Elias-Fano levels, trained and read in parallel.
 
-Level 1 holds the hashes of all training words with their counts.  Each further level holds,
+Level 1 holds the hashes of all training words with running totals of their counts.  Each further level holds,
 for every n-gram of the level before, all words seen after it, as numbers that grow along the
 level; a word is looked up by successor search relative to its context.  Probabilities are
 discounted and interpolated with shorter contexts, and kept in two bytes.
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import zstandard
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +54,18 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass
 class Part:
-    """One range of a level: nodes from ``first`` on, for contexts or hashes from ``begin`` on."""
+    """One range of a level: nodes from ``first`` on, for contexts or hashes from ``begin`` on.
+
+    ``starts`` holds where the nodes of each context begin; in the first level, the total count
+    of the words before each word.
+    """
 
     begin: int
     first: int
     nodes: EliasFano
+    starts: EliasFano
     values: np.ndarray
-    starts: EliasFano | None = None
-    backoff: np.ndarray | None = None
+    backoff: np.ndarray
 
 
 class Levels:
@@ -89,7 +94,7 @@ class Levels:
             at, found = at[there], found[there]
             same = part.nodes.get(found) == keys[at] - np.uint64(part.begin)
             number[at[same]] = found[same] + part.first
-            count[at[same]] = part.values[found[same]]
+            count[at[same]] = part.starts.get(found[same] + 1) - part.starts.get(found[same])
         return number[back], count[back]
 
     def after(self, level: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,12 +135,10 @@ def _mapped(name: str, key: int) -> list:
     data = np.memmap(path, dtype=np.uint64, mode="r")
     sizes = data[:4].astype(np.int64)
     nodes, starts, values, backoff = np.split(data[4 : 4 + sizes.sum()], np.cumsum(sizes)[:-1])
-    if not len(starts):
-        return [EliasFano(nodes), values.view(np.uint32)]
-    return [EliasFano(nodes), values.view(np.uint16), EliasFano(starts), backoff.view(np.uint16)]
+    return [EliasFano(nodes), EliasFano(starts), values.view(np.uint16), backoff.view(np.uint16)]
 
 
-def _joined(nodes: np.ndarray, values: np.ndarray, starts: np.ndarray | None = None, backoff: np.ndarray | None = None) -> bytes:
+def _joined(nodes: np.ndarray, starts: np.ndarray, values: np.ndarray | None = None, backoff: np.ndarray | None = None) -> bytes:
     def words(x: np.ndarray | None) -> np.ndarray:
         raw = b"" if x is None else x.tobytes()
         return np.frombuffer(raw + bytes(-len(raw) % 8), dtype=np.uint64)
@@ -144,6 +147,15 @@ def _joined(nodes: np.ndarray, values: np.ndarray, starts: np.ndarray | None = N
     return np.concatenate([np.array([len(x) for x in arrays], dtype=np.uint64), *arrays]).tobytes()
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Mostly small numbers, compressed with their first bytes together, then the second ones, and so on."""
+    return zstandard.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _restored(data: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     if counts is None:
         return np.unique(keys, return_counts=True)
@@ -195,8 +207,8 @@ def _grow(docs: DataFrame, text: str, model: Model, parts: int) -> Model:
             own, starts = np.unique(part, return_index=True)
             sums = [_counted(x) for x in np.split(key, starts[1:])] if len(own) else []
             return pa.RecordBatch.from_arrays([
-                pa.array(own.astype(np.int32)), pa.array([k.astype(np.uint64).tobytes() for k, _ in sums], pa.binary()),
-                pa.array([c.astype(np.uint32).tobytes() for _, c in sums], pa.binary()),
+                pa.array(own.astype(np.int32)), pa.array([_squeezed(np.diff(k, prepend=np.uint64(0))) for k, _ in sums], pa.binary()),
+                pa.array([_squeezed(c) for _, c in sums], pa.binary()),
             ], ["part", "keys", "counts"])
 
         for batch in batches:
@@ -210,12 +222,12 @@ def _grow(docs: DataFrame, text: str, model: Model, parts: int) -> Model:
 
     def build(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]])
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]]).astype(np.int64)
+        keys = np.concatenate([np.cumsum(_restored(x), dtype=np.uint64) for x in table["keys"]])
+        counts = np.concatenate([_restored(x) for x in table["counts"]]).astype(np.int64)
         keys, counts = _counted(keys, counts)
         total = int(counts.sum())
         if not depth:
-            data = _joined(EliasFano.encode(keys), np.minimum(counts, 2**32 - 1).astype(np.uint32))
+            data = _joined(EliasFano.encode(keys), EliasFano.encode(np.concatenate([[0], np.cumsum(counts)])))
         else:
             context, word = (keys // np.uint64(n_words + 1)).astype(np.int64), (keys % np.uint64(n_words + 1)).astype(np.int64)
             size = min(width, contexts - part * width)
@@ -228,7 +240,7 @@ def _grow(docs: DataFrame, text: str, model: Model, parts: int) -> Model:
             last = np.flatnonzero(np.diff(context, append=-1))
             base = np.cumsum(word[last] + 1) - (word[last] + 1)
             values = word + 1 + np.repeat(base, np.diff(last, prepend=-1))
-            keys, data = values, _joined(EliasFano.encode(values), code, EliasFano.encode(starts), np.floor(np.clip(1 - given, 0, 1) * 65535).astype(np.uint16))
+            keys, data = values, _joined(EliasFano.encode(values), EliasFano.encode(starts), code, np.floor(np.clip(1 - given, 0, 1) * 65535).astype(np.uint16))
         return pa.table({"part": pa.array([part], pa.int32()), "nodes": pa.array([len(keys)], pa.int64()), "total": pa.array([total], pa.int64()), "data": pa.array([data], pa.binary())})
 
     counted = docs.select(f"`{text}`").mapInArrow(count, "part int, keys binary, counts binary")

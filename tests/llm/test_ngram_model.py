@@ -6,10 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickloom.llm.eliasfano import EliasFano
-from clickloom.llm.ngram_model import DISCOUNT, KEPT_COUNT, score, train
+from clickloom.llm.ngram_model import DISCOUNT, KEPT_COUNT, _restored, _squeezed, score, train
 
 
 @pytest.mark.parametrize("n, top", [(0, 1), (1, 1), (1, 2**62), (5, 3), (1000, 50), (1000, 10**6), (70000, 2**62), (64, 64)])
@@ -81,3 +82,10 @@ def test_empty_tables(spark):
     one = spark.createDataFrame([("some text", "mine")], "text string, score string")
     assert score(one, train(none)).select("n_tokens", "n_known", "score").first() == (3, 0, 0.0)
     assert score(none, train(one)).count() == 0
+
+
+def test_counts_beyond_four_bytes_are_kept():
+    counts = np.array([1, 2**33, 7], dtype=np.uint64)
+    totals = EliasFano(EliasFano.encode(np.concatenate([[0], np.cumsum(counts)])))
+    assert (totals.get(np.arange(1, 4)) - totals.get(np.arange(3)) == counts).all()
+    assert (_restored(pa.scalar(_squeezed(counts))) == counts).all()
