@@ -1,7 +1,9 @@
 """Results of corpus jobs over stored tables with odd rows, against plain Python versions."""
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -87,3 +89,18 @@ def test_personal_data(spark, odd_dir, documents):
         counts = Counter(kind for _, _, kind, _ in spans)
         want[key, *(counts[k] for k in FORMS), digest(",".join(f"{kind}:{a}:{b}" for a, _, kind, b in sorted(spans)))] += 1
     assert rows(jobs.document_personal_data(spark, odd_dir), "doc_id", *(f"n_{k}" for k in FORMS), "base_sha256") == want
+
+
+def test_probabilities(spark, odd_dir, documents):
+    tokens = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", text.translate(SMALL)), None]
+    held = lambda key: zlib.crc32(str(key).encode()) % 7 == 2
+    counts = Counter(t for key, text in documents if key is not None and not held(key) for t in tokens(text))
+    total = sum(counts.values())
+    want = sorted(
+        (key, held(key), len(own), sum(counts[t] > 0 for t in own), total, sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        for key, own in ((key, tokens(text)) for key, text in documents if key is not None)
+    )
+    found = jobs.document_probabilities(spark, odd_dir).where("doc_id is not null")
+    got = sorted(tuple(r) for r in found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score").collect())
+    assert [r[:5] for r in got] == [r[:5] for r in want]
+    assert [r[5] for r in got] == pytest.approx([r[5] for r in want])
