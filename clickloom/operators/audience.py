@@ -75,3 +75,17 @@ def audience_reach(visitors: DataFrame, days: tuple[int, ...] = (1, 3, 7)) -> Da
     ends = F.explode(F.sequence(F.col("event_date"), F.least(F.date_add("event_date", F.col("days") - 1), "last")))
     periods = daily.join(F.broadcast(last)).select("*", spans).select("country_code", "part", "ids", "days", ends.alias("period_end"))
     return count_ids(periods, ["period_end", "days", "country_code"], "users")
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen on each day, how many were seen again on each later day.
+
+    Human events are reduced to one row per user and day first, so a user is never more
+    rows than the events span days.
+    """
+    human = human_only(events.where(F.col("client_timestamp").isNotNull() & (F.col("user_id") != "")))
+    days = human.select("user_id", utc_date().alias("day")).distinct()
+    seen = days.withColumn("first_date", F.min("day").over(Window.partitionBy("user_id")))
+    counted = seen.groupBy("first_date", F.date_diff("day", "first_date").alias("days_later")).agg(F.count(F.lit(1)).alias("users"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("first_date"))
+    return counted.withColumn("cohort_users", cohort).withColumn("retention", F.col("users") / F.col("cohort_users"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import decimal_text, integer_text, payload_value
 from clickloom.functions.totals import money, units
 from clickloom.operators.enrich import human_only
+from clickloom.operators.joins import bounded_broadcast
 from clickloom.operators.ordered import with_running
 
 CART_ADD, PURCHASE = "add_to_cart", "checkout"
@@ -99,14 +100,37 @@ def pair_counts(items: DataFrame, basket: list[str], item: str, block: int = 256
     return met.select(sides.alias("s"), "together").select("s.item", "s.other", "together")
 
 
-def carted_together(events: DataFrame, k: int = 10) -> DataFrame:
-    """For each product, the ``k`` products most often carted in the same sessions.
+def product_partners(items: DataFrame, k: int = 10) -> DataFrame:
+    """For each product of ``baskets`` rows, the ``k`` products most often carted in the same sessions.
 
     Ties go to the smaller product id.  Only ``k`` candidates per product and task are shuffled.
     """
     best = Window.partitionBy("item").orderBy(F.col("together").desc(), F.col("other").asc())
-    ranked = pair_counts(baskets(events), SESSION, "product_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = pair_counts(items, SESSION, "product_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select(
         F.col("item").alias("product_id"), F.col("rank").cast("int").alias("rank"),
         F.col("other").alias("other_product_id"), F.col("together").alias("sessions_together"),
     )
+
+
+def carted_together(events: DataFrame, k: int = 10) -> DataFrame:
+    """``product_partners`` of all human sessions."""
+    return product_partners(baskets(events), k)
+
+
+def user_recommendations(items: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """For each user of ``baskets`` rows, the ``k`` products in stock that go best with what they carted.
+
+    A product's score adds up its sessions together with each of the user's products that has
+    it among its ten partners.  Products that the user carted before are left out; ties go to
+    the smaller product id.
+    """
+    stocked = bounded_broadcast(catalog.where("units_in_stock > 0").select(F.col("product_id").alias("other_product_id")).distinct())
+    partners = product_partners(items).join(stocked, "other_product_id", "left_semi").drop("rank")
+    owned = items.where("user_id != ''").select("user_id", "product_id").distinct()
+    offered = owned.join(partners, "product_id").select("user_id", F.col("other_product_id").alias("product_id"), F.col("sessions_together").alias("score"))
+    # Owned products join as rows of their own, so that one aggregate both scores and rules out.
+    told = offered.withColumn("owned", F.lit(False)).unionByName(owned.select("*", F.lit(0).cast("bigint").alias("score"), F.lit(True).alias("owned")))
+    scored = told.groupBy("user_id", "product_id").agg(F.sum("score").alias("score"), F.max("owned").alias("owned")).where("not owned")
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
+    return scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).select("user_id", "rank", "product_id", "score")

@@ -26,13 +26,13 @@ def deduplicate_events(df: DataFrame, watermark: str | None = None) -> DataFrame
     return df.dropDuplicates(["event_id"])
 
 
-def deduplicate_checkouts(df: DataFrame, within_ms: int = 10_000, bucket_ms: int = HOUR_MS) -> DataFrame:
+def deduplicate_checkouts(df: DataFrame, within_ms: int = 10_000, bucket_ms: int = HOUR_MS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Checkouts that do not repeat the session's previous checkout value within ``within_ms``.
 
     Checkouts of a session are ordered by (client_timestamp, event_id); one is a
     repeat when the immediately preceding checkout has the same cart_value text
     and is at most ``within_ms`` earlier.  Copies of one event are repeats of each
-    other, so they are collapsed first.
+    other, so they are collapsed first.  ``keep`` names further columns to return.
     """
     checkouts = (
         df.where(
@@ -40,7 +40,7 @@ def deduplicate_checkouts(df: DataFrame, within_ms: int = 10_000, bucket_ms: int
             & F.col("session_id").isNotNull()
             & F.col("client_timestamp").isNotNull()
         )
-        .select("event_id", "session_id", "user_id", "client_timestamp", payload_value("cart_value").alias("cart_value"))
+        .select("event_id", "session_id", "user_id", "client_timestamp", payload_value("cart_value").alias("cart_value"), *keep)
         .dropDuplicates(["event_id"])
     )
     ordered = with_previous(
@@ -57,5 +57,5 @@ def deduplicate_checkouts(df: DataFrame, within_ms: int = 10_000, bucket_ms: int
         & ((F.col("client_timestamp") - F.col("prev_client_timestamp")) <= F.lit(within_ms))
     )
     return ordered.where(~F.coalesce(repeat, F.lit(False))).select(
-        "event_id", "session_id", "user_id", "client_timestamp", "cart_value"
+        "event_id", "session_id", "user_id", "client_timestamp", "cart_value", *keep
     )

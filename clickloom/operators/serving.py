@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions import cache_flag, cache_integer, payload_value
+from clickloom.functions import cache_flag, cache_integer, integer_text, payload_value
 from clickloom.operators.enrich import human_only
 from clickloom.operators.joins import catalog_categories
+from clickloom.operators.sessions import session_features
 
 CACHE_PREFIX = "session:"
 UNKNOWN_USER = "unknown"
@@ -61,6 +62,36 @@ def live_sessions(cache: DataFrame, as_of: Column, ttl_ms: int = 7_200_000) -> D
     )
 
 
+def audit_session_cache(cache: DataFrame, events: DataFrame, as_of: Column, ttl_ms: int = 7_200_000) -> DataFrame:
+    """Compare each cached session with the features of the events that had arrived at ``as_of``.
+
+    One row per session that is cached or live.  status is ``missing`` (live, not cached), ``orphan``
+    (cached, without events), ``expired`` (cached, not live), ``wrong`` (live, with the differing fields in
+    wrong_fields) or ``correct``.
+    """
+    fields = F.col("fields")
+    cached = cache.where(F.col("cache_key").startswith(CACHE_PREFIX)).select(
+        F.substring(F.col("cache_key"), len(CACHE_PREFIX) + 1, 1 << 30).alias("session_id"),
+        F.struct(
+            fields.getItem("affinity_category").alias("affinity_category"),
+            integer_text(fields.getItem("event_count"), "bigint").alias("event_count"),
+            cache_flag(fields.getItem("is_purchased")).alias("is_purchased"),
+            integer_text(fields.getItem("last_activity_timestamp"), "bigint").alias("last_activity_timestamp"),
+            fields.getItem("user_id").alias("user_id"),
+        ).alias("cached"),
+    )
+    names = cached.schema["cached"].dataType.fieldNames()
+    expected = session_features(events.where(F.col("server_timestamp") < F.unix_millis(as_of))).select("session_id", F.struct(*names).alias("expected"))
+    live = F.unix_millis(as_of) - F.col("expected.last_activity_timestamp") < F.lit(ttl_ms)
+    differs = F.array_compact(F.array(*[F.when(~F.col(f"cached.{n}").eqNullSafe(F.col(f"expected.{n}")), F.lit(n)) for n in names]))
+    status = (
+        F.when(F.col("cached").isNull(), "missing").when(F.col("expected").isNull(), "orphan").when(~live, "expired")
+        .when(F.size(differs) > 0, "wrong").otherwise("correct")
+    )
+    found = cached.join(expected, "session_id", "full").where(F.col("cached").isNotNull() | live).withColumn("status", status)
+    return found.select("session_id", "status", F.when(F.col("status") == "wrong", differs).otherwise(F.array().cast("array<string>")).alias("wrong_fields"))
+
+
 def _score(event_type: Column) -> Column:
     expr = None
     for t, w in SCORE_WEIGHTS.items():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators import audience, carts, dedup, enrich, lateness, metrics, monitoring, searches, serving, sessions
+from clickloom.operators import accounts, audience, carts, customers, dedup, enrich, lateness, metrics, monitoring, propensity, searches, serving, sessions
 from clickloom.sources.tables import read_click_events, read_table, store
 from clickloom.functions import payload_value
 from clickloom.functions.time import utc_millis
@@ -64,6 +64,7 @@ def inventory_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
 TRENDING_AS_OF = "2026-03-08T12:00:00Z"
 LIVE_AS_OF = "2026-03-09T00:00:00Z"
 HISTORY_BEFORE = "2026-03-05T00:00:00Z"
+TRAINED_UNTIL = "2026-03-07T00:00:00Z"
 
 
 def _ts(text: str):
@@ -200,6 +201,19 @@ def serve_live_session_features(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def audit_session_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, orphaned, expired and wrong entries of the session cache at the reporting instant."""
+    return serving.audit_session_cache(read_table(spark, tables_dir, "session_cache"), read_click_events(spark, tables_dir), _ts(LIVE_AS_OF))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of a checkout within 30 minutes for each live lookup since the model was trained."""
+    events, requests = read_click_events(spark, tables_dir), read_table(spark, tables_dir, "lookup_requests")
+    model = f"{run_folder(spark, 'purchase_propensity')}/model"
+    propensity.train_propensity(events, requests, _ts(TRAINED_UNTIL), model)
+    return propensity.purchase_propensity(events, requests.where(F.col("requested_at") >= _ts(TRAINED_UNTIL)), model)
+
+
 def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three products by weighted engagement in the hour before the reporting instant."""
     return serving.trending_products(
@@ -311,3 +325,24 @@ def daily_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audience_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per country over one, three and seven days up to each day."""
     return audience.audience_reach(_daily_visitors(spark, tables_dir, "audience_reach"))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's new users that came back on each later day."""
+    return audience.user_retention(read_click_events(spark, tables_dir))
+
+
+def user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products in stock for each user, by what was carted together with theirs."""
+    items = store(carts.baskets(read_click_events(spark, tables_dir)), "user_recommendations", "baskets")
+    return carts.user_recommendations(items, read_table(spark, tables_dir, "product_catalog"))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in fifths by how recently, how often and for how much they bought."""
+    return customers.customer_segments(store(customers.customer_orders(read_click_events(spark, tables_dir)), "customer_segments", "customers"))
+
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts that share network addresses, directly or through others."""
+    return accounts.linked_accounts(store(accounts.account_addresses(read_click_events(spark, tables_dir)), "linked_accounts", "addresses"))
