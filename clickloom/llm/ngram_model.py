@@ -1,12 +1,14 @@
 """An n-gram language model as a trie of Elias-Fano levels, trained and read in parallel.
 
-Level 1 holds the hashes of all training words with running totals of their counts.  Each further level holds,
-for every n-gram of the level before, all words seen after it, as numbers that grow along the
-level; a word is looked up by successor search relative to its context.  Probabilities are
-discounted and interpolated with shorter contexts, and kept in two bytes.
-
-A level is built in parts, one for each range of contexts.  Parts are files in the shared
-folder of the cluster; executors fetch them once and map them into memory.
+The words of the training texts are numbered in the order of their hashes and come with running
+totals of their counts; executors map this table into memory.  Longer n-grams are cut into parts by the
+word before the last one, so that each part holds all that is known after its words.  A part has
+a level of contexts for each length, and for each context the words seen after it, as numbers that
+grow along the level; both are looked up by successor search relative to what comes before.
+Probabilities are discounted and interpolated with shorter contexts, and kept in two bytes.
+
+Texts are scored where the parts are: every token is sent with its context to the part that
+covers it, so no task reads more than one part at a time.
 """
 
 from __future__ import annotations
@@ -24,15 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.eliasfano import EliasFano
-from clickloom.llm.frames import saved, with_text_columns
+from clickloom.llm.frames import saved, without
 from clickloom.llm.words import LOWER, NOT_BLANK, RangeHash, text_slices, word_spans
 
 ORDER = 3
-#: An n-gram of two or more words is kept from this count on; this much of each count is
-#: left to words not seen after the context.
-KEPT_COUNT, DISCOUNT = 1, 0.75
-#: Tokens counted in a task before it passes its counts on.
-HELD_TOKENS = 6_000_000
+#: This much of each count is left to words not seen after the context.
+DISCOUNT = 0.75
+#: Tokens that a task holds before it passes them on, and training tokens in a part.
+HELD_TOKENS, PART_TOKENS = 2_000_000, 2_000_000
 #: Steps of a stored log10 probability; two bytes reach down to 1e-16, enough for a word seen
 #: once after a context seen 10^15 times.
 STEPS = 4096
@@ -52,79 +53,107 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return tokens, rows
 
 
+def _joined(arrays: list[np.ndarray]) -> bytes:
+    """Arrays as one byte string, each from a multiple of eight bytes on, after their sizes."""
+    raw = [a.tobytes() for a in arrays]
+    sizes = np.array([len(raw), *[-(-len(r) // 8) for r in raw]], dtype=np.uint64)
+    return b"".join([sizes.tobytes(), *[r + bytes(-len(r) % 8) for r in raw]])
+
+
+def _parted(data: np.ndarray) -> list[np.ndarray]:
+    n = int(data[0])
+    return np.split(data[1 + n :], np.cumsum(data[1 : n + 1].astype(np.int64)))[:n]
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Mostly small numbers, compressed with their first bytes together, then the second ones, and so on."""
+    return zstandard.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _restored(data: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
+def _grouped(columns: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows in order, and the sum of their counts."""
+    rank = np.zeros(len(columns[0]), dtype=np.int64)
+    for c in columns:
+        # Ranks are below the number of rows, so they leave room for the next column.
+        _, first, rank = np.unique(rank * (int(c.max(initial=0)) + 1) + c, return_index=True, return_inverse=True)
+    return [c[first] for c in columns], np.bincount(rank, counts, len(first)).astype(np.int64)
+
+
 @dataclass
-class Part:
-    """One range of a level: nodes from ``first`` on, for contexts or hashes from ``begin`` on.
+class Vocabulary:
+    """Where the word table is: per part its key, the words and tokens before it, and its file."""
+
+    parts: list[tuple[int, int, int, str]]
+    width: int
+    words: int
+    tokens: int
 
-    ``starts`` holds where the nodes of each context begin; in the first level, the total count
-    of the words before each word.
-    """
 
-    begin: int
-    first: int
-    nodes: EliasFano
-    starts: EliasFano
-    values: np.ndarray
-    backoff: np.ndarray
+@dataclass
+class Model:
+    """A trained model: its words, and the parts of its longer n-grams as (part, data) rows."""
 
+    vocabulary: Vocabulary
+    order: int
+    step: int
+    grams: DataFrame
+
+    @property
+    def words(self) -> int:
+        return self.vocabulary.words
+
+    @property
+    def tokens(self) -> int:
+        return self.vocabulary.tokens
 
-class Levels:
-    """The trie as far as it is built, mapped into memory where a task reads it."""
 
-    def __init__(self, levels: list[tuple[int, int, list[tuple[int, int, str]]]]):
-        self.levels = [(width, sorted((k, first, *_mapped(name, k)) for k, first, name in parts)) for width, _, parts in levels]
-        self.sizes = [n for _, n, _ in levels]
-        self.parts = [[Part(k * width, first, *own) for k, first, *own in parts] for width, parts in self.levels]
+class Words:
+    """The word table, mapped into memory; words are numbered from 1, and 0 is any other word."""
 
-    def _by_part(self, level: int, keys: np.ndarray) -> Iterator[tuple[Part, np.ndarray]]:
-        """Parts and the places of the keys they cover; ``keys`` are sorted."""
-        parts = self.parts[level]
-        edges = np.searchsorted(keys, np.array([p.begin for p in parts], dtype=np.uint64))
-        for part, a, b in zip(parts, edges, [*edges[1:], len(keys)]):
-            if a < b:
-                yield part, np.arange(a, b)
+    def __init__(self, vocabulary: Vocabulary):
+        self.parts = [[EliasFano(x) for x in _mapped(name, key)] for key, _, _, name in vocabulary.parts]
+        self.begins = np.array([key * vocabulary.width for key, *_ in vocabulary.parts], dtype=np.uint64)
+        self.firsts = np.array([first for _, first, _, _ in vocabulary.parts], dtype=np.int64)
+        self.before = np.array([before for _, _, before, _ in vocabulary.parts], dtype=np.int64)
 
-    def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number (or -1) and training count of each word."""
+    def _covered(self, keys: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, slice]]:
+        edges = [*np.searchsorted(keys, begins), len(keys)]
+        return ((i, slice(a, b)) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
         keys, back = np.unique(hashes, return_inverse=True)
-        number, count = np.full(len(keys), -1, dtype=np.int64), np.zeros(len(keys), dtype=np.int64)
-        for part, at in self._by_part(0, keys):
-            found = part.nodes.successor(keys[at] - np.uint64(part.begin))
-            there = found < part.nodes.n
-            at, found = at[there], found[there]
-            same = part.nodes.get(found) == keys[at] - np.uint64(part.begin)
-            number[at[same]] = found[same] + part.first
-            count[at[same]] = part.starts.get(found[same] + 1) - part.starts.get(found[same])
-        return number[back], count[back]
-
-    def after(self, level: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Node (or -1), stored probability and backoff weight of words after contexts."""
-        node, p, weight = np.full(len(words), -1, dtype=np.int64), np.zeros(len(words)), np.ones(len(words))
-        order = np.argsort(contexts)
-        order = order[np.searchsorted(contexts, 0, sorter=order) :]
-        for part, at in self._by_part(level, contexts[order].astype(np.uint64)):
-            at = order[at]
-            own = contexts[at] - part.begin
-            # Pointers are read once for each context.
-            new = np.diff(own, prepend=-1) > 0
-            each, which = own[new], np.cumsum(new) - 1
-            start, stop = part.starts.get(each).astype(np.int64), part.starts.get(each + 1).astype(np.int64)
-            base = np.where(start > 0, part.nodes.get(np.maximum(start - 1, 0)), np.uint64(0)) if part.nodes.n else start.astype(np.uint64)
-            weight[at] = (part.backoff[each] / 65535)[which]
-            some = (words[at] >= 0) & (start < stop)[which]
-            at, which = at[some], which[some]
-            wanted = base[which] + words[at].astype(np.uint64) + np.uint64(1)
-            found = part.nodes.successor(wanted)
-            inside = found < stop[which]
-            at, found, wanted = at[inside], found[inside], wanted[inside]
-            same = part.nodes.get(found) == wanted
-            node[at[same]] = found[same] + part.first
-            p[at[same]] = 10.0 ** (part.values[found[same]] / -STEPS)
-        return node, p, weight
-
-
-def _mapped(name: str, key: int) -> list:
-    """The arrays of one part, from the file that Spark brought to this machine."""
+        number = np.zeros(len(keys), dtype=np.int64)
+        for i, at in self._covered(keys, self.begins):
+            nodes, own = self.parts[i][0], keys[at] - self.begins[i]
+            found = nodes.successor(own)
+            there = np.minimum(found, nodes.n - 1)
+            number[at] = np.where((found < nodes.n) & (nodes.get(there) == own), there + self.firsts[i] + 1, 0)
+        return number[back]
+
+    def totals(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The training tokens of all words before each word, and of the word itself."""
+        keys, back = np.unique(numbers, return_inverse=True)
+        before, count = np.zeros((2, len(keys)), dtype=np.int64)
+        for i, at in self._covered(keys, self.firsts + 1):
+            own = keys[at] - self.firsts[i] - 1
+            start, stop = (self.parts[i][1].get(x).astype(np.int64) for x in (own, own + 1))
+            before[at], count[at] = start + self.before[i], stop - start
+        return before[back], count[back]
+
+
+def _mapped(name: str, key: int) -> list[np.ndarray]:
+    """The arrays of one part of the word table, from the file that Spark brought to this machine."""
     source = SparkFiles.get(name)
     path = f"{source}.{key}.bin"
     if not os.path.exists(path):
@@ -132,160 +161,171 @@ def _mapped(name: str, key: int) -> list:
         with open(f"{path}.{os.getpid()}", "wb") as out:
             out.write(table["data"][0].as_buffer())
         os.replace(f"{path}.{os.getpid()}", path)
-    data = np.memmap(path, dtype=np.uint64, mode="r")
-    sizes = data[:4].astype(np.int64)
-    nodes, starts, values, backoff = np.split(data[4 : 4 + sizes.sum()], np.cumsum(sizes)[:-1])
-    return [EliasFano(nodes), EliasFano(starts), values.view(np.uint16), backoff.view(np.uint16)]
-
+    return _parted(np.memmap(path, dtype=np.uint64, mode="r"))
+
+
+class Children:
+    """For each parent a growing list of words, all in one sequence that grows from parent to parent."""
+
+    def __init__(self, nodes: np.ndarray, starts: np.ndarray):
+        self.nodes, self.starts = EliasFano(nodes), EliasFano(starts)
+
+    @staticmethod
+    def encode(parents: np.ndarray, words: np.ndarray, n: int) -> list[np.ndarray]:
+        last = np.flatnonzero(np.diff(parents, append=-1))
+        base = np.cumsum(words[last]) - words[last]
+        return [EliasFano.encode(words + np.repeat(base, np.diff(last, prepend=-1))), EliasFano.encode(np.searchsorted(parents, np.arange(n + 1)))]
+
+    def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Place of each word (from 1) below its parent, or -1."""
+        place = np.full(len(words), -1, dtype=np.int64)
+        at = np.flatnonzero((parents >= 0) & (words > 0))
+        if not self.nodes.n or not len(at):
+            return place
+        # Pointers are read once for each run of equal parents.
+        new = _runs(parents[at])
+        each, which = parents[at][new], np.cumsum(new) - 1
+        start, stop = (self.starts.get(x).astype(np.int64) for x in (each, each + 1))
+        base = np.where(start > 0, self.nodes.get(np.maximum(start - 1, 0)), np.uint64(0))
+        wanted = base[which] + words[at].astype(np.uint64)
+        found = self.nodes.successor(wanted)
+        inside = found < stop[which]
+        at, found, wanted = at[inside], found[inside], wanted[inside]
+        same = self.nodes.get(found) == wanted
+        place[at[same]] = found[same]
+        return place
+
+
+class Grams:
+    """One part of the trie, read in place from its bytes."""
+
+    def __init__(self, data: np.ndarray):
+        own = _parted(data)
+        self.levels = [(Children(*own[i : i + 2]), Children(*own[i + 2 : i + 4]), *(x.view(np.uint16) for x in own[i + 4 : i + 6])) for i in range(0, len(own), 6)]
+
+    @staticmethod
+    def encode(columns: list[np.ndarray], counts: np.ndarray) -> bytes:
+        """From n-grams in order: their contexts from the nearest word to the farthest, then the last word."""
+        out, parent, n = [], np.zeros(len(counts), dtype=np.int64), 1
+        for k in range(len(columns) - 1):
+            # At the start of a text there is no farther word.
+            some = columns[k] > 0
+            columns, counts, parent = [c[some] for c in columns], counts[some], parent[some]
+            new = _runs(parent, columns[k])
+            out += Children.encode(parent[new], columns[k][new], n)
+            parent, n = np.cumsum(new) - 1, int(new.sum())
+            (context, word), seen = _grouped([parent, columns[-1]], counts)
+            share = (seen - DISCOUNT) / np.bincount(context, seen, n)[context]
+            code = np.minimum(65535, np.ceil(-np.log10(share) * STEPS)).astype(np.uint16)
+            given = np.bincount(context, 10.0 ** (-code.astype(float) / STEPS), n)
+            out += [*Children.encode(context, word, n), code, np.floor(np.clip(1 - given, 0, 1) * 65535).astype(np.uint16)]
+        return _joined(out)
+
+    def interpolated(self, columns: list[np.ndarray], p: np.ndarray) -> np.ndarray:
+        """Probability of the last words after their contexts, given their own probability ``p``."""
+        context = np.zeros(len(p), dtype=np.int64)
+        for (contexts, words, code, backoff), before in zip(self.levels, columns):
+            context = contexts.find(context, before)
+            place = words.find(context, columns[-1])
+            known, seen = np.flatnonzero(context >= 0), np.flatnonzero(place >= 0)
+            p = p.copy()
+            p[known] *= backoff[context[known]] / 65535
+            p[seen] += 10.0 ** (code[place[seen]] / -STEPS)
+        return p
+
+
+def _contexts(words: np.ndarray, rows: np.ndarray, end: int, order: int) -> list[np.ndarray]:
+    """For every token the words before it, nearest first, and its own word; 0 where a text has none."""
+    columns = [words]
+    for first in [end, *[0] * (order - 2)]:
+        before = np.empty_like(words)
+        before[1:] = columns[-1][:-1]
+        before[rows[:-1]] = first
+        columns.append(before)
+    return [*columns[1:], words]
+
+
+def _learn_words(docs: DataFrame, text: str, parts: int) -> Vocabulary:
+    width = -(-(1 << 63) // parts)
 
-def _joined(nodes: np.ndarray, starts: np.ndarray, values: np.ndarray | None = None, backoff: np.ndarray | None = None) -> bytes:
-    def words(x: np.ndarray | None) -> np.ndarray:
-        raw = b"" if x is None else x.tobytes()
-        return np.frombuffer(raw + bytes(-len(raw) % 8), dtype=np.uint64)
-
-    arrays = [words(nodes), words(starts), words(values), words(backoff)]
-    return np.concatenate([np.array([len(x) for x in arrays], dtype=np.uint64), *arrays]).tobytes()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _held((tokens_of(data, offsets)[:1] for batch in batches for _, data, offsets in text_slices(batch, text))):
+            keys, counts = np.unique(tokens[0], return_counts=True)
+            yield from _rows((keys // np.uint64(width)).astype(np.int64), [keys % np.uint64(width), counts])
 
+    def build(table: pa.Table) -> pa.Table:
+        part, (keys, counts) = table["part"][0].as_py(), _columns(table)
+        keys, back = np.unique(keys, return_inverse=True)
+        totals = np.zeros(len(keys) + 1, dtype=np.int64)
+        np.add.at(totals, back + 1, counts.astype(np.int64))
+        data = _joined([EliasFano.encode(keys), EliasFano.encode(np.cumsum(totals))])
+        return pa.table({"part": pa.array([part], pa.int32()), "words": pa.array([len(keys)], pa.int64()), "tokens": pa.array([totals.sum()], pa.int64()), "data": pa.array([data], pa.binary())})
+
+    counted = docs.select(f"`{text}`").mapInArrow(count, "part int, body array<binary>")
+    built = saved(counted.groupBy("part").applyInArrow(build, "part int, words long, tokens long, data binary"), "ngram-words")
+    for path in built.inputFiles():
+        docs.sparkSession.sparkContext.addFile(path)
+    own, words, tokens = [], 0, 0
+    for r in built.select("part", "words", "tokens", F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file")).orderBy("part").collect():
+        own.append((r["part"], words, tokens, r["file"]))
+        words, tokens = words + r["words"], tokens + r["tokens"]
+    return Vocabulary(own, width, words, tokens)
 
-def _squeezed(numbers: np.ndarray) -> bytes:
-    """Mostly small numbers, compressed with their first bytes together, then the second ones, and so on."""
-    return zstandard.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
 
+def _held(pieces: Iterator[tuple[np.ndarray, ...] | list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The same columns in fewer, longer pieces."""
+    held: list = []
+    for piece in pieces:
+        held.append(piece)
+        if sum(len(x[0]) for x in held) >= HELD_TOKENS:
+            yield [np.concatenate(c) for c in zip(*held)]
+            held = []
+    if held:
+        yield [np.concatenate(c) for c in zip(*held)]
 
-def _restored(data: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
+def _rows(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Columns cut by part, which must be in order."""
+    starts = np.flatnonzero(_runs(part))
+    for own, *cut in zip(part[starts], *[np.split(c, starts[1:]) for c in columns]):
+        yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([[_squeezed(c) for c in cut]], pa.list_(pa.binary()))], ["part", "body"])
 
-def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    if counts is None:
-        return np.unique(keys, return_counts=True)
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
+def _columns(table: pa.Table) -> list[np.ndarray]:
+    return [np.concatenate(c) for c in zip(*[[_restored(x) for x in body.values] for body in table["body"]])]
 
-@dataclass
-class Model:
-    """A trained model: where its levels are, and the size of its training text."""
 
-    levels: list[tuple[int, int, list[tuple[int, int, str]]]]
-    tokens: int
+def train(docs: DataFrame, text: str = "text", order: int = ORDER, parts: int | None = None) -> Model:
+    """Learn from all texts n-grams of up to ``order`` words, at least 2.
 
-    @property
-    def words(self) -> int:
-        return self.levels[0][1]
-
-
-def _grow(docs: DataFrame, text: str, model: Model, parts: int) -> Model:
-    """Count the next longer n-grams of the texts and add them as a level."""
-    levels, depth = model.levels, len(model.levels)
-    contexts = levels[-1][1] if depth else 1 << 63
-    width = max(1, -(-contexts // parts))
-    n_words = model.words if depth else 0
-
-    def keys_of(trie: Levels | None, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Part and key of every n-gram to count."""
-        if trie is None:
-            part = tokens // np.uint64(width)
-            return part, tokens - part * np.uint64(width)
-        context, word, shorter = _places(trie, tokens, rows, depth)
-        # An n-gram is seen no more often than its last words; if those are not kept, it is counted as one with others.
-        word = np.where(shorter >= 0, word, n_words)
-        there = context >= 0
-        part = (context[there] // width).astype(np.uint64)
-        return part, (context[there] % width).astype(np.uint64) * np.uint64(n_words + 1) + word[there].astype(np.uint64)
+    ``parts`` splits the words and the longer n-grams; by default, words have as many parts as there are
+    shuffle partitions, and n-grams one for each ``PART_TOKENS`` tokens.
+    """
+    vocabulary = _learn_words(docs, text, parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    step = max(1, -(-vocabulary.tokens // parts) if parts else PART_TOKENS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Levels(levels) if depth else None
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def passed_on() -> pa.RecordBatch:
-            part, key = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(part, kind="stable")
-            part, key = part[order], key[order]
-            own, starts = np.unique(part, return_index=True)
-            sums = [_counted(x) for x in np.split(key, starts[1:])] if len(own) else []
-            return pa.RecordBatch.from_arrays([
-                pa.array(own.astype(np.int32)), pa.array([_squeezed(np.diff(k, prepend=np.uint64(0))) for k, _ in sums], pa.binary()),
-                pa.array([_squeezed(c) for _, c in sums], pa.binary()),
-            ], ["part", "keys", "counts"])
+        table = Words(vocabulary)
+        end = table.numbers(np.array([END]))[0]
 
-        for batch in batches:
-            for _, data, offsets in text_slices(batch, text):
-                held.append(keys_of(trie, *tokens_of(data, offsets)))
-                if sum(len(k) for _, k in held) >= HELD_TOKENS:
-                    yield passed_on()
-                    held = []
-        if held:
-            yield passed_on()
+        def pieces() -> Iterator[list[np.ndarray]]:
+            for batch in batches:
+                for _, data, offsets in text_slices(batch, text):
+                    tokens, rows = tokens_of(data, offsets)
+                    yield _contexts(table.numbers(tokens), rows, end, order)
 
-    def build(table: pa.Table) -> pa.Table:
-        part = table["part"][0].as_py()
-        keys = np.concatenate([np.cumsum(_restored(x), dtype=np.uint64) for x in table["keys"]])
-        counts = np.concatenate([_restored(x) for x in table["counts"]]).astype(np.int64)
-        keys, counts = _counted(keys, counts)
-        total = int(counts.sum())
-        if not depth:
-            data = _joined(EliasFano.encode(keys), EliasFano.encode(np.concatenate([[0], np.cumsum(counts)])))
-        else:
-            context, word = (keys // np.uint64(n_words + 1)).astype(np.int64), (keys % np.uint64(n_words + 1)).astype(np.int64)
-            size = min(width, contexts - part * width)
-            seen = np.bincount(context, counts, size)
-            kept = (counts >= KEPT_COUNT) & (word < n_words)
-            context, word, counts = context[kept], word[kept], counts[kept]
-            code = np.minimum(65535, np.ceil(-np.log10((counts - DISCOUNT) / seen[context]) * STEPS)).astype(np.uint16)
-            given = np.bincount(context, 10.0 ** (-code.astype(float) / STEPS), size)
-            starts = np.searchsorted(context, np.arange(size + 1))
-            last = np.flatnonzero(np.diff(context, append=-1))
-            base = np.cumsum(word[last] + 1) - (word[last] + 1)
-            values = word + 1 + np.repeat(base, np.diff(last, prepend=-1))
-            keys, data = values, _joined(EliasFano.encode(values), EliasFano.encode(starts), code, np.floor(np.clip(1 - given, 0, 1) * 65535).astype(np.uint16))
-        return pa.table({"part": pa.array([part], pa.int32()), "nodes": pa.array([len(keys)], pa.int64()), "total": pa.array([total], pa.int64()), "data": pa.array([data], pa.binary())})
-
-    counted = docs.select(f"`{text}`").mapInArrow(count, "part int, keys binary, counts binary")
-    built = saved(counted.groupBy("part").applyInArrow(build, "part int, nodes long, total long, data binary"), "ngram-level")
-    spark = docs.sparkSession
-    for path in built.inputFiles():
-        spark.sparkContext.addFile(path)
-    sizes = built.select("part", "nodes", "total", F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file")).orderBy("part").collect()
-    first, own = 0, []
-    for r in sizes:
-        own.append((r["part"], first, r["file"]))
-        first += r["nodes"]
-    return Model([*levels, (width, first, own)], model.tokens if depth else sum(r["total"] for r in sizes))
-
-
-def _places(trie: Levels, tokens: np.ndarray, rows: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token its context of ``depth`` words and its word number, and the node (or -1)
-    of the ``depth`` words that end with it."""
-    words, _ = trie.words(tokens)
-    end, _ = trie.words(np.array([END]))
-    node = words
-    context = _moved(node, rows, end[0])
-    for level in range(1, depth):
-        node, _, _ = trie.after(level, context, words)
-        context = _moved(node, rows, -1)
-    return context, words, node
-
-
-def _moved(nodes: np.ndarray, rows: np.ndarray, first: int) -> np.ndarray:
-    """For every token the node of the token before it, and ``first`` where a row begins."""
-    out = np.empty_like(nodes)
-    out[1:] = nodes[:-1]
-    out[rows[:-1]] = first
-    return out
+        for columns in _held(pieces()):
+            columns, counts = _grouped(columns)
+            yield from _rows(table.totals(columns[0])[0] // step, [*columns, counts])
 
+    def build(table: pa.Table) -> pa.Table:
+        *columns, counts = (c.astype(np.int64) for c in _columns(table))
+        return pa.table({"part": table["part"][:1], "data": pa.array([Grams.encode(*_grouped(columns, counts))], pa.binary())})
 
-def train(docs: DataFrame, text: str = "text", order: int = ORDER, parts: int | None = None) -> Model:
-    """Learn from all texts.  ``parts`` (default: the shuffle partitions) splits each level."""
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = Model([], 0)
-    for _ in range(order):
-        model = _grow(docs, text, model, parts)
-        if not model.levels[-1][1]:
-            break
-    return model
+    counted = docs.select(f"`{text}`").mapInArrow(count, "part int, body array<binary>")
+    n = -(-vocabulary.tokens // step) or 1
+    grams = counted.repartitionById(n, "part").groupBy("part").applyInArrow(build, "part int, data binary")
+    return Model(vocabulary, order, step, saved(grams, "ngram-parts"))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -295,28 +335,59 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     null or empty text is just an end.  base_score is the log10 probability under add-one
     word counts alone, score under the whole model.  Words never seen in training share the
     probability of one unseen word.  A model of no text gives every text log probability 0.
+
+    Sums come back by the digest of a text.  Copies of one text add up there, and the sum is shared
+    among them.
     """
-    levels, total = model.levels, model.tokens + (model.words + 1 if model.levels else 1)
-
-    def start():
-        trie = Levels(levels)
-
-        def step(_: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-            tokens, rows = tokens_of(data, offsets)
-            words, counts = trie.words(tokens)
-            p = (counts + 1) / total
-            base = np.add.reduceat(np.log10(p), rows[:-1])
-            end, _ = trie.words(np.array([END]))
-            context = _moved(words, rows, end[0])
-            for level in range(1, len(levels)):
-                node, seen, weight = trie.after(level, context, words)
-                p = seen + weight * p
-                context = _moved(node, rows, -1)
-            return [
-                pa.array(np.diff(rows).astype(np.int64)), pa.array(np.add.reduceat((counts > 0).astype(np.int64), rows[:-1])),
-                pa.array(base), pa.array(np.add.reduceat(np.log10(p), rows[:-1])),
-            ]
-
-        return step
-
-    return with_text_columns(docs, text, "n_tokens long, n_known long, base_score double, score double", start)
+    vocabulary, order, step = model.vocabulary, model.order, model.step
+    total = model.tokens + (model.words + 1 if model.words else 1)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Words(vocabulary)
+        end = table.numbers(np.array([END]))[0]
+        for batch in batches:
+            for texts, data, offsets in text_slices(batch, "text"):
+                tokens, rows = tokens_of(data, offsets)
+                ids = np.array(texts["id"].to_pylist(), dtype="S32").view(np.uint64).reshape(-1, 4)
+                row, last = np.repeat(np.arange(len(ids)), np.diff(rows)), np.zeros(len(tokens), dtype=np.int64)
+                last[rows[1:] - 1] = 1
+                columns = [row, last, *_contexts(table.numbers(tokens), rows, end, order)]
+                order_ = np.argsort(columns[2], kind="stable")
+                columns = [c[order_] for c in columns]
+                part = table.totals(columns[2])[0] // step
+                starts = np.flatnonzero(_runs(part))
+                for own, row, *cut in zip(part[starts], *[np.split(c, starts[1:]) for c in columns]):
+                    there, row = np.unique(row, return_inverse=True)
+                    body = [ids[there].tobytes(), *[_squeezed(c) for c in (row, *cut)]]
+                    yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([body], pa.list_(pa.binary()))], ["part", "body"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, grams = Words(vocabulary), None
+        for batch in batches:
+            for data, body in zip(batch["data"], batch["body"]):
+                if data.is_valid:
+                    grams = Grams(np.frombuffer(data.as_buffer(), dtype=np.uint64))
+                    continue
+                ids = np.frombuffer(body.values[0].as_buffer(), dtype="S32")
+                row, last, *columns = (_restored(x).astype(np.int64) for x in body.values[1:])
+                counts = table.totals(columns[-1])[1]
+                base = (counts + 1) / total
+                p = grams.interpolated(columns, base) if grams else base
+                whole = lambda x: pa.array(np.bincount(row, x, len(ids)).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids.astype(str)), whole(last), whole(None), whole(counts > 0),
+                    pa.array(np.bincount(row, np.log10(base), len(ids))), pa.array(np.bincount(row, np.log10(p), len(ids))),
+                ], ["id", "copies", "n_tokens", "n_known", "base_score", "score"])
+
+    found = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    sent = docs.select(F.md5(found).alias("id"), found.alias("text")).mapInArrow(send, "part int, body array<binary>")
+    known = model.grams.select("part", "data", F.lit(None).cast("array<binary>").alias("body"))
+    n = -(-model.tokens // step) or 1
+    # The part itself comes before the tokens that ask for it.
+    met = known.unionByName(sent, allowMissingColumns=True).repartitionById(n, "part").sortWithinPartitions(F.col("data").isNull())
+    sums = met.mapInArrow(add_up, "id string, copies long, n_tokens long, n_known long, base_score double, score double")
+    added = ["n_tokens", "n_known", "base_score", "score"]
+    share = lambda c: (F.sum(c) / F.sum("copies")).cast("double" if c.endswith("score") else "long").alias(c)
+    scores = sums.groupBy("id").agg(*[share(c) for c in added])
+    kept = without(docs, [c for c in added if c != text])
+    return kept.join(scores, F.md5(F.coalesce(kept[f"`{text}`"], F.lit(""))) == scores["id"]).select(*[kept[f"`{c}`"] for c in kept.columns], *[scores[c] for c in added])

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from clickloom.llm.eliasfano import EliasFano
-from clickloom.llm.ngram_model import DISCOUNT, KEPT_COUNT, _restored, _squeezed, score, train
+from clickloom.llm.ngram_model import DISCOUNT, _restored, _squeezed, score, train
 
 
 @pytest.mark.parametrize("n, top", [(0, 1), (1, 1), (1, 2**62), (5, 3), (1000, 50), (1000, 10**6), (70000, 2**62), (64, 64)])
@@ -44,10 +44,10 @@ def plain_scores(learned, text, order):
         base += math.log10(p)
         for k in range(1, order):
             context = tuple(own[i - k : i])
-            if i - k < 0 or context not in after or (k > 1 and after[context[:-1]][context[-1]] < KEPT_COUNT):
+            if i - k < 0 or context not in after:
                 break
             seen = sum(after[context].values())
-            kept = {w: (c - DISCOUNT) / seen for w, c in after[context].items() if c >= KEPT_COUNT}
+            kept = {w: (c - DISCOUNT) / seen for w, c in after[context].items()}
             p = kept.get(own[i], 0.0) + (1 - sum(kept.values())) * p
         total += math.log10(p)
     return len(own) - 1, sum(words[t] > 0 for t in own[1:]), base, total
