@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from clickloom.llm.eliasfano import EliasFano
-from clickloom.llm.ngram_model import DISCOUNT, _restored, _squeezed, score, train
+from clickloom.llm.ngram_model import DISCOUNT, _restored, _squeezed, answers, score, train
 
 
 @pytest.mark.parametrize("n, top", [(0, 1), (1, 1), (1, 2**62), (5, 3), (1000, 50), (1000, 10**6), (70000, 2**62), (64, 64)])
@@ -19,6 +19,7 @@ def test_sequences_give_values_and_successors(n, top):
     values = np.sort(rng.integers(0, top, n)).astype(np.uint64)
     packed = EliasFano(EliasFano.encode(values))
     assert (packed.get(np.arange(n)) == values).all()
+    assert (packed.values() == values).all()
     wanted = np.concatenate([values, values + np.uint64(1), rng.integers(0, top + 5, 500).astype(np.uint64), np.array([0, 2**62 + 9], np.uint64)])
     assert (packed.successor(wanted) == np.searchsorted(values, wanted)).all()
 
@@ -77,6 +78,16 @@ def test_word_pairs_and_triples_seen_once_count(spark):
     assert triple > pair + 0.1 and pair > none + 0.1
 
 
+def test_answers_come_back_by_block_and_not_by_text(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(30)) for _ in range(2000)]
+    docs = spark.createDataFrame([(t,) for t in texts + texts[:500]], "text string").coalesce(1)
+    model = train(docs, parts=9)
+    assert score(docs, model).count() == 2500
+    # One row for each part, and one for the texts themselves.
+    assert answers(docs, model).count() <= 10
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "text string")
     one = spark.createDataFrame([("some text", "mine")], "text string, score string")
