@@ -8,7 +8,6 @@ requested range, and compaction rewrites dates into few large files at a new pat
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,19 +85,16 @@ def compact_archive(
 ) -> None:
     """Rewrite archived dates into few large files at ``target``; ``source`` is left untouched.
 
-    Rows are range-partitioned by (event_date, event time), so each task writes a
-    contiguous slice of one or two dates and each date ends up in about
-    rows / rows_per_file files, however large the date is.
+    The source is read once, however many files it has.  Rows are gathered by date in the shuffle,
+    which joins small dates and splits large ones as their sizes turn out, so no date has to fit in one task.
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("compaction writes to a new path")
     df = read_archive(spark, source)
     if dates:
         df = df.where(F.col("event_date").isin(list(dates)))
-    rows = df.count()
-    parts = max(1, math.ceil(rows / rows_per_file))
     (
-        df.repartitionByRange(parts, "event_date", "client_timestamp", "event_id")
+        df.hint("rebalance", "event_date")
         .sortWithinPartitions("event_date", "client_timestamp")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", str(rows_per_file))

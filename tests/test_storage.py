@@ -59,3 +59,15 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch, sf_small):
     assert sorted(archive.read_archive(spark, target).collect(), key=repr) == before
     with pytest.raises(ValueError):
         archive.compact_archive(spark, source, source)
+
+
+def test_compaction_reads_its_source_once(spark, scratch):
+    source, target = f"{scratch}/fragmented", f"{scratch}/compacted"
+    archive.write_archive(_rows(spark).repartition(5), source, max_records_per_file=1)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("compaction", "compaction")
+    archive.compact_archive(spark, source, target)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One job gathers the rows by date, one writes them.
+    assert len(tracker.getJobIdsForGroup("compaction")) == 2
+    assert archive.read_archive(spark, target).count() == 5
