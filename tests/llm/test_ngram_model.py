@@ -3,12 +3,14 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickloom.llm import ngram_model
 from clickloom.llm.eliasfano import EliasFano
 from clickloom.llm.ngram_model import DISCOUNT, _restored, _squeezed, answers, score, train
 
@@ -88,6 +90,36 @@ def test_answers_come_back_by_block_and_not_by_text(spark):
     assert answers(docs, model).count() <= 10
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_parts_share_what_follows_a_very_frequent_word(spark, order):
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(3000)}"
+    texts = [" ".join(f"{word()} the {word()}" for _ in range(40)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string").repartition(3)
+    model = train(docs, order=order, parts=24)
+    sizes = [len(r["data"]) for r in model.grams.collect()]
+    assert max(sizes) < sum(sizes) / 5
+    held = [*texts[:5], "w1 the w2 the w3", "the the"]
+    got = score(spark.createDataFrame(list(enumerate(held)), "i long, text string"), model).orderBy("i").collect()
+    for r, x in zip(got, held, strict=True):
+        n, _, _, total = plain_scores(texts, x, order)
+        assert r["score"] == pytest.approx(total, abs=0.01 * n)
+
+
+def test_a_part_is_added_up_without_holding_all_its_pieces():
+    rng = np.random.default_rng(4)
+    grams = np.sort(rng.integers(1, 1 << 20, 50_000))
+    piece = [_squeezed(x) for x in (grams, grams % 1000 + 1, grams % 77 + 1, np.ones(len(grams)))]
+    bodies = pa.chunked_array([pa.array([piece] * 100, pa.list_(pa.binary()))])
+    tracemalloc.start()
+    columns, counts = ngram_model._added_up(bodies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (columns[0] == np.unique(grams)).all() and counts.sum() == 100 * len(grams)
+    # All pieces unpacked would take 80 MB at four bytes a number.
+    assert peak < 50e6
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "text string")
     one = spark.createDataFrame([("some text", "mine")], "text string, score string")
