@@ -59,6 +59,18 @@ def test_removed_bytes_equal_brute_force(spark):
     check_removal(spark, made_texts(2, 90) + made_texts(3, 5) * 2 + [None, "a long tail " * 9000])
 
 
+def test_passages_of_over_50_words_stay_if_they_are_under_400_bytes(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(4)) for _ in range(n))
+    # 60 words are 299 bytes, 80 words 399 and 100 words 499; each passage stands between different words.
+    repeated = [words(n) for n in (60, 80, 100)]
+    texts = [f"{words(90)}{i}/{p}/{i + 5}{words(90)}" for i, p in enumerate(repeated * 2)]
+    check_removal(spark, texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    # The slash on either side is repeated too.
+    assert [r["n_removed"] for r in remove_repeats(docs).orderBy("doc_id").collect()] == [0, 401, 501] * 2
+
+
 def test_passage_in_many_surroundings_is_not_sorted_in_one_task(spark, monkeypatch):
     together = repeats._sorted_together
 
